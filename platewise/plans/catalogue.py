@@ -133,3 +133,19 @@ FROM insumos
 def ingredient_category_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock category of each ingredient from its name by ordered keyword rules."""
     return ingredient_category_table(Tables(spark, base_dir).insumos)
+
+
+PORTION_COST_SQL = """
+WITH l AS (SELECT r.plato_id, round(i.costo_unitario * r.cantidad *
+             CASE WHEN r.unidad = 'g' AND i.unidad = 'kg' THEN 0.001
+                  WHEN r.unidad = 'kg' AND i.unidad = 'kg' THEN 1.0
+                  WHEN r.unidad = 'ml' AND i.unidad = 'lt' THEN 0.001
+                  WHEN r.unidad = 'lt' AND i.unidad = 'lt' THEN 1.0
+                  WHEN r.unidad = 'unidad' AND i.unidad = 'unidad' THEN 1.0
+                  WHEN r.unidad = 'ml' AND i.unidad = 'kg' AND i.nombre = 'limon' THEN 0.001
+             END, 4) AS c
+           FROM recetas_detalle r LEFT JOIN insumos i ON i.id_insumo = r.insumo_id)
+SELECT p.id_plato, p.nombre, round(coalesce(sum(l.c), 0), 4) AS costo_porcion,
+       count(l.c) AS n_lineas, count(l.plato_id) - count(l.c) AS n_rechazadas
+FROM platos p LEFT JOIN l ON l.plato_id = p.id_plato GROUP BY p.id_plato, p.nombre
+"""

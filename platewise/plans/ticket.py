@@ -175,7 +175,7 @@ def top_days_global(global_daily: DataFrame) -> DataFrame:
 
 TICKET_TOP_DAYS_GLOBAL_SQL = "WITH " + _SQL_GLOBAL + """,
 h AS (SELECT dia_semana, sum(2 * stp // k) AS hs, count(*) AS n_dias FROM g GROUP BY dia_semana),
-r AS (SELECT dia_semana, ((hs + n_dias) // (2 * n_dias)) / 100.0 AS ticket_promedio, n_dias
+r AS (SELECT dia_semana, sign(hs) * ((abs(hs) + n_dias) // (2 * n_dias)) / 100.0 AS ticket_promedio, n_dias
       FROM h)
 SELECT dia_semana, ticket_promedio, n_dias,
        CAST(row_number() OVER (ORDER BY ticket_promedio DESC,
@@ -381,3 +381,62 @@ def channel_report(daily: DataFrame) -> DataFrame:
     return out.select("modalidad", "n_dias", "ticket_medio",
                       F.when(F.col("n_dias") > 1, F.col("ticket_std")).alias("ticket_std"),
                       "ticket_min", "ticket_max", "cv_medio", steady.alias("mas_estable"))
+
+
+# --- ticket_quantiles_approx -------------------------------------------------------------
+
+def ticket_quantiles(ventas: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per (month, channel): tickets and approximate quartiles and 90th percentile of totals.
+
+    ``percentile_approx`` keeps a bounded sketch per group (rank error about 1 / accuracy of
+    the group size), so hot months and channels cost no more memory than small ones.
+    """
+    from platewise.functions.dates import month_key
+
+    t = ticket_rows(ventas).select(month_key("fecha").alias("mes"), "modalidad",
+                                   from_cents("total_c").alias("total"))
+    q = t.groupBy("mes", "modalidad").agg(
+        F.count("*").alias("n_tickets"),
+        F.percentile_approx("total", [0.25, 0.5, 0.75, 0.9], accuracy).alias("q"))
+    return q.select("mes", "modalidad", "n_tickets", *[F.col("q")[i].alias(n) for i, n in
+                                                         enumerate(["q25", "q50", "q75", "q90"])])
+
+
+def ticket_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of ticket totals per month and channel."""
+    return ticket_quantiles(Tables(spark, base_dir).ventas)
+
+
+TICKET_CONCLUSION_SQL = "WITH " + _SQL_GLOBAL + """,
+st AS (SELECT modalidad, dia_semana,
+              round(CASE WHEN avg(tp_c / 100.0) <> 0
+                         THEN 100.0 * stddev_samp(tp_c / 100.0) / avg(tp_c / 100.0) END, 1) AS cv
+       FROM dd GROUP BY 1, 2),
+h AS (SELECT dia_semana, sum(2 * stp // k) AS hs, count(*) AS n FROM g GROUP BY dia_semana),
+b AS (SELECT dia_semana, sign(hs) * ((abs(hs) + n) // (2 * n)) / 100.0 AS tk FROM h
+      ORDER BY tk DESC, list_position(['Mon','Tue','Wed','Thu','Fri','Sat','Sun'], dia_semana)
+      LIMIT 1),
+c AS (SELECT avg(CASE WHEN modalidad = 'local' THEN cv END) AS cv_local,
+             avg(CASE WHEN modalidad = 'pension' THEN cv END) AS cv_pension FROM st)
+SELECT cv_local, cv_pension,
+       CASE WHEN cv_pension < cv_local THEN 'pension' ELSE 'local' END AS modalidad_estable,
+       b.dia_semana AS mejor_dia, b.tk AS ticket_mejor_dia
+FROM c, b
+"""
+
+TICKET_REPORT_SQL = "WITH " + _SQL_DAILY + """,
+lv AS (SELECT modalidad, count(*) AS n_dias, avg(tp_c / 100.0) AS ticket_medio,
+              stddev_samp(tp_c / 100.0) AS ticket_std, min(tp_c / 100.0) AS ticket_min,
+              max(tp_c / 100.0) AS ticket_max FROM dd GROUP BY modalidad),
+wd AS (SELECT modalidad, CASE WHEN count(*) > 1 AND avg(tp_c / 100.0) <> 0
+                              THEN 100.0 * stddev_samp(tp_c / 100.0) / avg(tp_c / 100.0) END AS cv
+       FROM dd GROUP BY modalidad, dia_semana),
+cv AS (SELECT modalidad, avg(cv) AS cv_medio FROM wd GROUP BY modalidad),
+j AS (SELECT lv.*, cv.cv_medio FROM lv LEFT JOIN cv USING (modalidad)),
+p AS (SELECT coalesce(max(CASE WHEN modalidad = 'pension' THEN cv_medio END)
+                      < max(CASE WHEN modalidad = 'local' THEN cv_medio END), false) AS ps FROM j)
+SELECT modalidad, n_dias, ticket_medio, ticket_std, ticket_min, ticket_max, cv_medio,
+       CASE WHEN modalidad = 'pension' THEN ps WHEN modalidad = 'local' THEN NOT ps ELSE false END
+       AS mas_estable
+FROM j, p
+"""

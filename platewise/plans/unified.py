@@ -104,7 +104,8 @@ def daily_kpi_table(t: Tables, lines: DataFrame) -> DataFrame:
 _SQL_DAILY_KPIS = """
 dk AS (SELECT fecha, lower(trim(modalidad)) AS modalidad, count(*) AS num_clientes,
               sum(CAST(round(total * 100) AS BIGINT)) / 100.0 AS ventas_totales_dia,
-              ((2 * sum(CAST(round(ticket_promedio * 1000000) AS BIGINT))
+              sign(sum(CAST(round(ticket_promedio * 1000000) AS BIGINT)))
+              * ((2 * abs(sum(CAST(round(ticket_promedio * 1000000) AS BIGINT)))
                 + count(ticket_promedio) * 10000) // (2 * count(ticket_promedio) * 10000)) / 100.0
               AS ticket_promedio_dia
        FROM tickets GROUP BY 1, 2),
@@ -225,7 +226,8 @@ def ticket_histogram(tickets: DataFrame, bins: int = 20) -> DataFrame:
 
 
 HISTOGRAM_TICKET_SQL = """
-WITH d AS (SELECT ((2 * sum(CAST(round(ticket_promedio * 1000000) AS BIGINT))
+WITH d AS (SELECT sign(sum(CAST(round(ticket_promedio * 1000000) AS BIGINT)))
+                  * ((2 * abs(sum(CAST(round(ticket_promedio * 1000000) AS BIGINT)))
                     + count(ticket_promedio) * 10000) // (2 * count(ticket_promedio) * 10000)) / 100.0
                   AS v
            FROM tickets GROUP BY fecha, lower(trim(modalidad))),
