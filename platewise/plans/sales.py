@@ -18,11 +18,13 @@ from platewise.sources.tables import Tables
 def distinct_lines(ventas: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row per ``id_venta`` with the columns in ``cols`` (all when None).
 
-    Projecting first means only the needed columns cross the shuffle on ``id_venta``.
+    Rows sharing a line id are exact copies, so ``distinct`` over a projection that includes
+    the id keeps one row per id. Projecting first means only the needed columns cross the
+    shuffle, and the distinct runs as a hash aggregate (no sort).
     """
     cols = cols or ventas.columns
     keep = ["id_venta"] + [c for c in cols if c != "id_venta"]
-    return ventas.select(*keep).dropDuplicates(["id_venta"])
+    return ventas.select(*keep).distinct()
 
 
 def dish_names(platos: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def distinct_dish_lines(ventas: DataFrame, platos: DataFrame, cols: list[str]) -
     if "item" not in keep:
         keep.append("item")
     dishes = ventas.select(*keep).join(dish_names(platos), "item", "left_semi")
-    return dishes.dropDuplicates(["id_venta"]).select(*keep)
+    return dishes.select(*keep).distinct()
 
 
 # --- line_margin -------------------------------------------------------------------------

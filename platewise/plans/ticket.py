@@ -45,11 +45,12 @@ def snap6(x: float | None) -> float | None:
 def ticket_rows(ventas: DataFrame) -> DataFrame:
     """One row per (fecha, ticket_id): total in cents, channel, weekday and distinct lines.
 
-    Lines are clustered once by ``ticket_id``; the de-duplication by line id and the ticket
-    roll-up then both run inside that clustering, so the lines cross one shuffle only.
+    Lines are clustered once by ``ticket_id``; the de-duplication (copies are equal in every
+    column, so ``distinct`` keeps one row per line id) and the ticket roll-up then both run
+    inside that clustering, so the lines cross one shuffle only.
     """
     lines = ventas.select("id_venta", "ticket_id", "fecha", "modalidad", "monto_linea")
-    distinct = lines.repartition("ticket_id").dropDuplicates(["ticket_id", "id_venta"])
+    distinct = lines.repartition("ticket_id").distinct()
     return distinct.groupBy("fecha", "ticket_id").agg(
         F.sum(cents("monto_linea")).alias("total_c"),
         F.max("modalidad").alias("modalidad"),
