@@ -10,8 +10,9 @@ and the sum and sum of squares of every target. Cumulative sums over the bins of
 table give the statistics of every candidate split; the best split per node maximises the
 decrease of impurity, where impurity is the mean over targets of the per-target variance
 (targets are not rescaled). Both children must keep ``min_leaf`` training rows. The driver
-only receives one row per open node, so memory stays bounded by the tree size whatever the
-data size. Predictions are a nested ``CASE WHEN`` column (whole-stage codegen, no UDF).
+only receives that histogram (open nodes × features × bins rows), so its memory is bounded by
+the tree and bin sizes whatever the data size. Predictions are a nested ``CASE WHEN``
+column (whole-stage codegen, no UDF).
 
 Rows with a null feature value go to the right child (``x <= threshold`` is not true).
 """
@@ -20,9 +21,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
+
 from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -161,15 +164,6 @@ def candidate_thresholds(data: DataFrame, cols: list[str], max_bins: int) -> lis
     return [out[c] for c in cols]
 
 
-def _sse(n: Column, sums: list[Column], sumsq: list[Column]) -> Column:
-    k = len(sums)
-    total = None
-    for s, q in zip(sums, sumsq):
-        term = q - s * s / n
-        total = term if total is None else total + term
-    return total / F.lit(float(k))
-
-
 def fit_tree(df: DataFrame, features: list[tuple[str, Column]], targets: list[str],
              max_depth: int, min_leaf: int, max_bins: int = 64,
              rel_min_gain: float = 1e-12) -> TreeModel:
@@ -215,75 +209,78 @@ def _route_bins(model: TreeModel, node_id: int, bcols: list[str]) -> Column:
 
 def _grow(model: TreeModel, binned: DataFrame, thresholds: list[list[float]], bcols, ycols,
           max_depth: int, min_leaf: int, rel_min_gain: float) -> None:
+    """Grow the tree level by level.
+
+    Per level one Spark job aggregates the rows of the open nodes into per-(node, feature,
+    bin) statistics. That histogram has at most open nodes × features × bins rows whatever
+    the data size, and the split search over it (prefix sums over the bins of each feature)
+    runs on the driver.
+    """
     kt = len(ycols)
-    n_thr = F.create_map(*[x for i, th in enumerate(thresholds)
-                           for x in (F.lit(i), F.lit(len(th)))])
+    n_thr = [len(th) for th in thresholds]
     open_nodes = [0]
     next_id = 1
     depth = 0
     while open_nodes:
         route = _route_bins(model, 0, bcols) if model.nodes else F.lit(0)
-        cells = binned.select(
-            route.alias("node"),
+        routed = binned.select(route.alias("node"), *bcols, *ycols) \
+            .filter(F.col("node").isin(open_nodes))
+        cells = routed.select(
+            "node",
             F.explode(F.array(*[F.struct(F.lit(i).alias("feat"), F.col(b).alias("bin"))
                                 for i, b in enumerate(bcols)])).alias("fb"),
             *ycols)
-        cells = cells.filter(F.col("node").isin(open_nodes))
         stats = cells.groupBy("node", F.col("fb.feat").alias("feat"), F.col("fb.bin").alias("bin")) \
             .agg(F.count("*").alias("c"),
                  *[F.sum(y).alias(f"s{k}") for k, y in enumerate(ycols)],
                  *[F.sum(F.col(y) * F.col(y)).alias(f"q{k}") for k, y in enumerate(ycols)])
-        cum = Window.partitionBy("node", "feat").orderBy("bin") \
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        tot = Window.partitionBy("node", "feat")
-        cols = {"cl": F.sum("c").over(cum), "ct": F.sum("c").over(tot)}
-        for k in range(kt):
-            cols[f"sl{k}"] = F.sum(f"s{k}").over(cum)
-            cols[f"ql{k}"] = F.sum(f"q{k}").over(cum)
-            cols[f"st{k}"] = F.sum(f"s{k}").over(tot)
-            cols[f"qt{k}"] = F.sum(f"q{k}").over(tot)
-        st = stats.select("node", "feat", "bin", *[v.alias(k) for k, v in cols.items()])
-        cr = F.col("ct") - F.col("cl")
-        sse_t = _sse(F.col("ct"), [F.col(f"st{k}") for k in range(kt)],
-                     [F.col(f"qt{k}") for k in range(kt)])
-        sse_l = _sse(F.col("cl"), [F.col(f"sl{k}") for k in range(kt)],
-                     [F.col(f"ql{k}") for k in range(kt)])
-        sse_r = _sse(cr, [F.col(f"st{k}") - F.col(f"sl{k}") for k in range(kt)],
-                     [F.col(f"qt{k}") - F.col(f"ql{k}") for k in range(kt)])
-        valid = (F.col("bin") < n_thr[F.col("feat")]) & (F.col("cl") >= min_leaf) & \
-            (cr >= min_leaf)
-        scored = st.select("*", F.when(valid, sse_t - sse_l - sse_r).alias("gain"),
-                           sse_t.alias("sse_t"))
-        best_w = Window.partitionBy("node").orderBy(F.col("gain").desc_nulls_last(), "feat", "bin")
-        best = scored.withColumn("_rk", F.row_number().over(best_w)).filter(F.col("_rk") == 1) \
-            .drop("_rk").collect()
-        by_node = {r["node"]: r for r in best}
+        hist: dict[tuple[int, int], list] = {}
+        for r in stats.collect():
+            hist.setdefault((r["node"], r["feat"]), []).append(
+                (r["bin"], [float(r["c"])] + [r[f"s{k}"] for k in range(kt)]
+                 + [r[f"q{k}"] for k in range(kt)]))
+        best: dict[int, tuple] = {}
+        totals: dict[int, np.ndarray] = {}
+        for (nid, feat) in sorted(hist):
+            entries = sorted(hist[(nid, feat)], key=lambda e: e[0])
+            bins = np.array([e[0] for e in entries])
+            cum = np.cumsum(np.array([e[1] for e in entries], dtype=float), axis=0)
+            tot = cum[-1]
+            totals[nid] = tot
+            left, right = cum, tot[None, :] - cum
+            gains = _sse_np(tot[None, :], kt) - _sse_np(left, kt) - _sse_np(right, kt)
+            ok = (bins < n_thr[feat]) & (left[:, 0] >= min_leaf) & (right[:, 0] >= min_leaf)
+            if not ok.any():
+                continue
+            gains = np.where(ok, gains, -np.inf)
+            i = int(np.argmax(gains))
+            if nid not in best or gains[i] > best[nid][0]:
+                best[nid] = (float(gains[i]), feat, int(bins[i]), left[i], tot)
         new_open = []
         for nid in sorted(open_nodes):
-            r = by_node.get(nid)
-            if r is None:
+            if nid not in totals:
                 continue
+            tot = totals[nid]
             if nid not in model.nodes:
-                model.nodes[nid] = Node(nid, None, 0, int(r["ct"]),
-                                        [r[f"st{k}"] for k in range(kt)],
-                                        [r[f"qt{k}"] for k in range(kt)])
+                model.nodes[nid] = Node(nid, None, 0, int(tot[0]), list(tot[1:1 + kt]),
+                                        list(tot[1 + kt:]))
             node = model.nodes[nid]
-            gain = r["gain"]
-            if depth >= max_depth or gain is None or \
-                    gain <= rel_min_gain * max(abs(r["sse_t"]), 1e-300):
+            if depth >= max_depth or nid not in best:
+                continue
+            gain, f, b, left, _ = best[nid]
+            sse_parent = float(_sse_np(tot[None, :], kt)[0])
+            if gain <= rel_min_gain * max(abs(sse_parent), 1e-300):
                 continue
-            f, b = int(r["feat"]), int(r["bin"])
-            node.feature, node.bin, node.threshold, node.gain = f, b, thresholds[f][b], float(gain)
-            left = Node(next_id, nid, depth + 1, int(r["cl"]),
-                        [r[f"sl{k}"] for k in range(kt)], [r[f"ql{k}"] for k in range(kt)])
-            right = Node(next_id + 1, nid, depth + 1, int(r["ct"] - r["cl"]),
-                         [r[f"st{k}"] - r[f"sl{k}"] for k in range(kt)],
-                         [r[f"qt{k}"] - r[f"ql{k}"] for k in range(kt)])
-            node.left, node.right = left.id, right.id
-            model.nodes[left.id] = left
-            model.nodes[right.id] = right
-            next_id += 2
-            for child in (left, right):
+            right = tot - left
+            node.feature, node.bin, node.threshold, node.gain = f, b, thresholds[f][b], gain
+            children = []
+            for stats_vec in (left, right):
+                children.append(Node(next_id, nid, depth + 1, int(round(stats_vec[0])),
+                                     list(stats_vec[1:1 + kt]), list(stats_vec[1 + kt:])))
+                next_id += 1
+            node.left, node.right = children[0].id, children[1].id
+            for child in children:
+                model.nodes[child.id] = child
                 if child.depth < max_depth and child.n >= 2 * min_leaf:
                     new_open.append(child.id)
         if not model.nodes:
@@ -292,6 +289,17 @@ def _grow(model: TreeModel, binned: DataFrame, thresholds: list[list[float]], bc
         depth += 1
 
 
+def _sse_np(m: np.ndarray, kt: int) -> np.ndarray:
+    """Mean over targets of the within-node sum of squared deviations, per row of stats."""
+    n = m[:, 0]
+    safe = np.where(n > 0, n, 1.0)
+    total = np.zeros(len(m))
+    for k in range(kt):
+        s, q = m[:, 1 + k], m[:, 1 + kt + k]
+        total += np.where(n > 0, q - s * s / safe, 0.0)
+    return total / kt
+
+
 def node_table(spark: SparkSession, model: TreeModel, value_names: list[str]) -> DataFrame:
     """The tree as rows: nodo, padre, profundidad, variable, umbral, n, values, importancia,
     regla."""

@@ -20,6 +20,7 @@ from platewise.operators.topk import top_k
 from platewise.plans.catalogue import recipe_lines_checked
 from platewise.plans.inventory import monthly_stock
 from platewise.plans.sales import distinct_dish_lines
+from platewise.sources.sinks import materialize
 from platewise.sources.tables import Tables
 
 # Rotation classes, fastest first, and the purchasing advice for each.
@@ -242,6 +243,7 @@ def rotation_classes(prof: DataFrame, k: int = 3, restarts: int = 20, seed: int
 
     Clusters are named alta, media, baja by descending mean rotation of their ingredients.
     """
+    prof = materialize(prof, "rotation_profile")
     z = standardize(prof)
     data = prof.join(z, "id_insumo")
     model, assembled = fit_kmeans_restarts(data, [c for _, c in PROFILE_FEATURES], k=k,

@@ -32,3 +32,16 @@ def write_text_lines(df: DataFrame, column: str, path: str) -> None:
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared checkpoint root and read it back.
+
+    Used where a plan is read several times (model fits): the input is computed once, and
+    the lineage is cut at a table every executor can read after a lost executor.
+    """
+    from platewise.session import checkpoint_root, new_run_dir
+
+    spark = df.sparkSession
+    path = new_run_dir(spark, name, root=f"{checkpoint_root(spark)}/tables")
+    return write_parquet(df, path)
