@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.dates import month_key
+from platewise.plans.catalogue import recipe_lines_checked
+from platewise.plans.sales import distinct_dish_lines
 from platewise.functions.numeric import cents, from_cents
 from platewise.operators.topk import last_per_key
 from platewise.sources.tables import Tables
@@ -142,3 +144,131 @@ SELECT id, fecha, id_local, insumo, id_insumo, categoria, costo_unitario, stock_
        consumo, stock_fin FROM r WHERE rn = 1
 """
 
+
+
+# --- ingredient_stockout_risk ------------------------------------------------------------
+
+# Weeks per month used to turn a monthly consumption into a weekly one.
+WEEKS_PER_MONTH = 52.0 / 12.0
+# Weeks of cover below which an ingredient is critical, and below which its cover is low.
+CRITICAL_WEEKS = 1.0
+LOW_WEEKS = 2.0
+
+
+def branch_consumption(ventas: DataFrame, platos: DataFrame, recetas: DataFrame,
+                       insumos: DataFrame) -> DataFrame:
+    """Per (id_local, id_insumo): consumption in base units over the branch's sales months.
+
+    Dish lines are summed to (branch, month, dish) before the recipe explosion, so the join
+    with the bill of materials touches branches × months × dishes rows. Recipe lines of an
+    unknown ingredient or with an incompatible unit add nothing. ``meses_con_venta`` counts
+    the months in which the branch sold any dish.
+    """
+    lines = distinct_dish_lines(ventas, platos, ["fecha", "id_local", "item", "cantidad"])
+    units = lines.groupBy("id_local", month_key("fecha").alias("mes"), "item").agg(
+        F.sum(F.col("cantidad").cast("long")).alias("unidades"))
+    dishes = platos.select(F.col("nombre").alias("item"), "id_plato")
+    units = units.join(dishes, "item")
+    months = units.groupBy("id_local").agg(F.countDistinct("mes").alias("meses_con_venta"))
+    bom = recipe_lines_checked(recetas, insumos) \
+        .filter(F.col("insumo").isNotNull() & F.col("factor").isNotNull()) \
+        .select(F.col("plato_id").alias("id_plato"), F.col("insumo_id").alias("id_insumo"),
+                (F.col("cantidad") * F.col("factor")).alias("q"))
+    used = units.join(bom, "id_plato").groupBy("id_local", "id_insumo").agg(
+        F.sum(F.col("unidades") * F.col("q")).alias("consumo_total"))
+    return used.join(months, used["id_local"].eqNullSafe(months["id_local"])) \
+        .select(used["id_local"], "id_insumo", "consumo_total", "meses_con_venta")
+
+
+def latest_counts(inventario: DataFrame, insumos: DataFrame) -> DataFrame:
+    """Per (id_local, id_insumo): the closing stock of its latest count with a stock figure.
+
+    Latest by fecha, ties by the larger id, then the larger stock; counts naming no catalogued ingredient are left
+    out, as are counts without a closing stock.
+    """
+    names = insumos.select(F.col("nombre").alias("insumo"), "id_insumo")
+    stock = F.col("stock_fin")
+    counts = inventario.filter(stock.isNotNull() & ~F.isnan(stock)) \
+        .select("id_local", "insumo", "fecha", "id", "stock_fin").join(names, "insumo")
+    last = counts.groupBy("id_local", "id_insumo").agg(
+        F.max_by(F.struct("fecha", "stock_fin"), F.struct("fecha", "id", "stock_fin"))
+        .alias("_last"))
+    return last.select("id_local", "id_insumo", F.col("_last.fecha").alias("fecha_conteo"),
+                       F.col("_last.stock_fin").alias("stock_actual"))
+
+
+def stock_cover(consumption: DataFrame, counts: DataFrame, insumos: DataFrame) -> DataFrame:
+    """Weeks of stock left per (branch, ingredient) at the average weekly consumption.
+
+    Every pair with a count or a consumption appears. ``riesgo`` is ``critico`` below one week
+    of cover, ``bajo`` below two, ``ok`` otherwise; ``sin_consumo`` when the ingredient is
+    not used and ``sin_conteo`` when it has no count.
+    """
+    ing = insumos.select("id_insumo", F.col("nombre").alias("insumo"), "unidad")
+    both = counts.join(consumption, ["id_local", "id_insumo"], "full").join(ing, "id_insumo")
+    monthly = F.col("consumo_total") / F.col("meses_con_venta")
+    weekly = F.col("consumo_mensual_prom") / F.lit(WEEKS_PER_MONTH)
+    cover = F.when(F.col("consumo_semanal_prom") > 0,
+                   F.col("stock_actual") / F.col("consumo_semanal_prom"))
+    risk = (F.when(F.col("stock_actual").isNull(), F.lit("sin_conteo"))
+            .when(F.col("semanas_cobertura").isNull(), F.lit("sin_consumo"))
+            .when(F.col("semanas_cobertura") < CRITICAL_WEEKS, F.lit("critico"))
+            .when(F.col("semanas_cobertura") < LOW_WEEKS, F.lit("bajo"))
+            .otherwise(F.lit("ok")))
+    out = both.select("id_local", "id_insumo", "insumo", "unidad", "fecha_conteo",
+                      "stock_actual", "meses_con_venta", monthly.alias("consumo_mensual_prom"))
+    out = out.withColumn("consumo_semanal_prom", weekly)
+    out = out.withColumn("semanas_cobertura", cover)
+    return out.withColumn("riesgo", risk)
+
+
+INGREDIENT_STOCKOUT_RISK_SQL = """
+WITH v AS (SELECT DISTINCT id_venta, fecha, id_local, item, cantidad FROM ventas
+           WHERE item IN (SELECT nombre FROM platos)),
+u AS (SELECT v.id_local, strftime(v.fecha, '%Y-%m') AS mes, p.id_plato, sum(v.cantidad) AS unidades
+      FROM v JOIN platos p ON v.item = p.nombre GROUP BY 1, 2, 3),
+m AS (SELECT id_local, count(DISTINCT mes) AS meses_con_venta FROM u GROUP BY 1),
+r AS (SELECT r.plato_id, i.id_insumo, r.cantidad *
+             CASE WHEN r.unidad = 'g' AND i.unidad = 'kg' THEN 0.001
+                  WHEN r.unidad = 'kg' AND i.unidad = 'kg' THEN 1.0
+                  WHEN r.unidad = 'ml' AND i.unidad = 'lt' THEN 0.001
+                  WHEN r.unidad = 'lt' AND i.unidad = 'lt' THEN 1.0
+                  WHEN r.unidad = 'unidad' AND i.unidad = 'unidad' THEN 1.0
+                  WHEN r.unidad = 'ml' AND i.unidad = 'kg' AND i.nombre = 'limon' THEN 0.001
+             END AS q
+      FROM recetas_detalle r JOIN insumos i ON i.id_insumo = r.insumo_id),
+c AS (SELECT u.id_local, r.id_insumo, sum(u.unidades * r.q) AS consumo_total, m.meses_con_venta
+      FROM u JOIN r ON r.plato_id = u.id_plato JOIN m ON m.id_local IS NOT DISTINCT FROM u.id_local
+      WHERE r.q IS NOT NULL GROUP BY 1, 2, 4),
+k AS (SELECT d.id_local, i.id_insumo, d.fecha, d.stock_fin,
+             row_number() OVER (PARTITION BY d.id_local, i.id_insumo ORDER BY d.fecha DESC, d.id DESC,
+                                d.stock_fin DESC) AS rn
+      FROM inventario_diario d JOIN insumos i ON d.insumo = i.nombre
+      WHERE d.stock_fin IS NOT NULL AND NOT isnan(d.stock_fin)),
+b AS (SELECT coalesce(k.id_local, c.id_local) AS id_local,
+             coalesce(k.id_insumo, c.id_insumo) AS id_insumo,
+             k.fecha AS fecha_conteo, k.stock_fin AS stock_actual, c.meses_con_venta,
+             c.consumo_total / c.meses_con_venta AS consumo_mensual_prom
+      FROM (SELECT * FROM k WHERE rn = 1) k
+      FULL JOIN c ON k.id_local = c.id_local AND k.id_insumo = c.id_insumo),
+w AS (SELECT b.id_local, b.id_insumo, i.nombre AS insumo, i.unidad, b.fecha_conteo,
+             b.stock_actual, b.meses_con_venta, b.consumo_mensual_prom,
+             b.consumo_mensual_prom / (52.0 / 12.0) AS consumo_semanal_prom
+      FROM b JOIN insumos i ON i.id_insumo = b.id_insumo),
+x AS (SELECT *, CASE WHEN consumo_semanal_prom > 0 THEN stock_actual / consumo_semanal_prom END
+               AS semanas_cobertura FROM w)
+SELECT *, CASE WHEN stock_actual IS NULL THEN 'sin_conteo'
+               WHEN semanas_cobertura IS NULL THEN 'sin_consumo'
+               WHEN semanas_cobertura < 1 THEN 'critico'
+               WHEN semanas_cobertura < 2 THEN 'bajo'
+               ELSE 'ok' END AS riesgo
+FROM x
+"""
+
+
+def ingredient_stockout_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weeks of stock left per branch and ingredient, from its latest count and its average
+    monthly consumption in base units."""
+    t = Tables(spark, base_dir)
+    cons = branch_consumption(t.ventas, t.platos, t.recetas_detalle, t.insumos)
+    return stock_cover(cons, latest_counts(t.inventario_diario, t.insumos), t.insumos)

@@ -7,10 +7,10 @@ Money is summed in whole cents, so the daily and per-dish figures are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.dates import weekday_abbrev
+from platewise.functions.dates import month_key, weekday_abbrev
 from platewise.functions.numeric import cents, from_cents, safe_div
 from platewise.operators.linear import LinearModel, fit_min_norm
 from platewise.operators.split import held_out
@@ -221,3 +221,72 @@ def dish_kpi_table(dishes: DataFrame) -> DataFrame:
                          "costo_total", "margen_unitario", "precio_prom_por_ud",
                          "costo_prom_por_ud", "n_obs", "residual_prom",
                          suggested_price().alias("precio_sugerido"))
+
+
+# --- dish_margin_trend -------------------------------------------------------------------
+
+def monthly_margin_trend(daily: DataFrame) -> DataFrame:
+    """Per (month, dish): units, sales and margin, and the change of the unit margin against
+    the dish's previous month with sales.
+
+    The daily rows are rolled up to months first, so the window that looks back one month
+    runs over months × dishes rows, never over sale lines. The unit margin is one division of
+    whole cents by units, so equal unit margins are equal doubles; whether it fell is decided
+    exactly by cross-multiplying cents and units as integers.
+    """
+    m = daily.groupBy(month_key("fecha").alias("mes"), F.col("item").alias("tipo_plato")).agg(
+        F.sum("cantidad_vendida").alias("cantidad_vendida"),
+        F.sum(cents("ventas_totales")).alias("v_c"),
+        F.sum(cents("margen_ganancia")).alias("m_c"))
+    w = Window.partitionBy("tipo_plato").orderBy("mes")
+    q = F.col("cantidad_vendida")
+    unit = safe_div(F.col("m_c"), q * 100)
+    monthly = m.select("mes", "tipo_plato", "cantidad_vendida", "m_c",
+                       from_cents("v_c").alias("ventas_totales"),
+                       from_cents("m_c").alias("margen_total"), unit.alias("margen_unitario"),
+                       F.lag("mes").over(w).alias("mes_anterior"),
+                       F.lag(unit).over(w).alias("margen_unitario_anterior"),
+                       F.lag("m_c").over(w).alias("_pm"), F.lag(q).over(w).alias("_pq"))
+    exact = "decimal(38,0)"
+    fell = (F.col("m_c").cast(exact) * F.col("_pq").cast(exact)
+            < F.col("_pm").cast(exact) * q.cast(exact))
+    both = (q != 0) & (F.col("_pq") != 0)
+    change = F.col("margen_unitario") - F.col("margen_unitario_anterior")
+    return monthly.select(
+        "mes", "tipo_plato", "cantidad_vendida", "ventas_totales", "margen_total",
+        "margen_unitario", "mes_anterior", "margen_unitario_anterior",
+        change.alias("cambio_unitario"),
+        safe_div(change * 100.0, F.abs(F.col("margen_unitario_anterior"))).alias("cambio_pct"),
+        F.when(both, fell).alias("erosiona"))
+
+
+DISH_MARGIN_TREND_SQL = "WITH " + _SQL_DAILY + """,
+mm AS (SELECT strftime(fecha, '%Y-%m') AS mes, item AS tipo_plato,
+              sum(cantidad_vendida) AS cantidad_vendida,
+              sum(CAST(round(ventas_totales * 100) AS BIGINT)) AS v_c,
+              sum(CAST(round(margen_ganancia * 100) AS BIGINT)) AS m_c
+       FROM md GROUP BY 1, 2),
+u AS (SELECT mes, tipo_plato, cantidad_vendida, m_c, v_c / 100.0 AS ventas_totales,
+             m_c / 100.0 AS margen_total,
+             CASE WHEN cantidad_vendida <> 0 THEN CAST(m_c AS DOUBLE) / (cantidad_vendida * 100)
+             END AS margen_unitario
+      FROM mm),
+p AS (SELECT *, lag(mes) OVER w AS mes_anterior, lag(margen_unitario) OVER w
+               AS margen_unitario_anterior, lag(m_c) OVER w AS pm, lag(cantidad_vendida) OVER w AS pq
+      FROM u WINDOW w AS (PARTITION BY tipo_plato ORDER BY mes))
+SELECT mes, tipo_plato, cantidad_vendida, ventas_totales, margen_total, margen_unitario,
+       mes_anterior, margen_unitario_anterior,
+       margen_unitario - margen_unitario_anterior AS cambio_unitario,
+       CASE WHEN abs(margen_unitario_anterior) <> 0
+            THEN (margen_unitario - margen_unitario_anterior) * 100.0
+                 / abs(margen_unitario_anterior) END AS cambio_pct,
+       CASE WHEN cantidad_vendida <> 0 AND pq <> 0
+            THEN CAST(m_c AS HUGEINT) * pq < CAST(pm AS HUGEINT) * cantidad_vendida END AS erosiona
+FROM p
+"""
+
+
+def dish_margin_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly margin per dish with its month-over-month change, to spot eroding dishes."""
+    t = Tables(spark, base_dir)
+    return monthly_margin_trend(daily_dish_rows(t.ventas, t.platos))

@@ -240,3 +240,62 @@ def test_monthly_pre_aggregation_equals_daily_explosion(spark, data_root):
     b = {(r.id_insumo, r.mes): r.c for r in naive.collect()}
     assert a.keys() == b.keys()
     assert all(abs(a[k] - b[k]) <= 1e-9 * max(1.0, abs(b[k])) for k in a)
+
+
+def test_unit_margin_trend_is_exact_across_months(spark, tables):
+    feb, mar, apr = dt.date(2024, 2, 5), dt.date(2024, 3, 4), dt.date(2024, 4, 1)
+    t = tables(
+        platos=[(1, "arroz", "arroz", 11.0, 6.89), (2, "sopa", "sopa", 8.0, 3.0)],
+        ventas=[sale(1, 10, D1, "arroz", 67, 737.0, 461.63),      # 275.37 / 67 = 4.11
+                sale(2, 11, feb, "arroz", 43, 473.0, 296.27),     # 176.73 / 43 = 4.11
+                sale(2, 11, feb, "arroz", 43, 473.0, 296.27),     # exact copy
+                sale(3, 12, mar, "arroz", 3, 33.0, 20.68),        # 12.32 / 3 < 4.11
+                sale(4, 13, apr, "arroz", 0, 0.0, 0.0),           # a month with no units
+                sale(5, 14, D1, "sopa", 2, 16.0, 6.0)])
+    rows = {(r.mes, r.tipo_plato): r for r in
+            margin.monthly_margin_trend(margin.daily_dish_rows(t.ventas, t.platos)).collect()}
+    jan, feb_r = rows[("2024-01", "arroz")], rows[("2024-02", "arroz")]
+    assert jan.mes_anterior is None and jan.erosiona is None
+    assert feb_r.cantidad_vendida == 43 and feb_r.margen_total == 176.73
+    assert feb_r.margen_unitario == jan.margen_unitario == 4.11
+    assert feb_r.cambio_unitario == 0.0 and feb_r.erosiona is False
+    mar_r = rows[("2024-03", "arroz")]
+    assert mar_r.erosiona is True and mar_r.cambio_unitario < 0
+    apr_r = rows[("2024-04", "arroz")]
+    assert apr_r.margen_unitario is None and apr_r.erosiona is None
+    assert rows[("2024-01", "sopa")].mes_anterior is None
+
+
+def test_stock_cover_uses_latest_count_and_base_units(spark, tables):
+    jan15 = dt.date(2024, 1, 15)
+    nan = float("nan")
+    t = tables(
+        platos=[(1, "arroz", "arroz", 10.0, 4.0)],
+        insumos=[(1, "arroz_blanco", "kg", 3.0), (2, "aceite", "lt", 5.0),
+                 (3, "sal", "kg", 1.0), (4, "oregano", "kg", 9.0)],
+        recetas_detalle=[(1, 1, 1, 130.0, "g"), (2, 1, 2, 10.0, "ml"),
+                         (3, 1, 3, 1.0, "unidad")],                # incompatible unit: ignored
+        ventas=[sale(1, 10, D1, "arroz", 100, 1000.0, 400.0),
+                sale(2, 11, dt.date(2024, 2, 1), "arroz", 100, 1000.0, 400.0)],
+        inventario_diario=[
+            (1, D1, 1, "arroz_blanco", None, 3.0, 50.0, 0.0, 1.0, 49.0),
+            (2, jan15, 1, "arroz_blanco", None, 3.0, 49.0, 0.0, 1.0, 2.0),   # latest count
+            (3, jan15, 1, "aceite", None, 5.0, 9.0, 0.0, 1.0, nan),           # no closing stock
+            (4, D1, 1, "aceite", None, 5.0, 9.0, 0.0, 1.0, 8.0),
+            (5, jan15, 1, "oregano", None, 9.0, 2.0, 0.0, 0.0, 2.0),
+            (6, jan15, 1, "canela", None, 9.0, 2.0, 0.0, 0.0, 2.0)])          # not catalogued
+    cons = inventory.branch_consumption(t.ventas, t.platos, t.recetas_detalle, t.insumos)
+    out = {r.insumo: r for r in inventory.stock_cover(
+        cons, inventory.latest_counts(t.inventario_diario, t.insumos), t.insumos).collect()}
+    assert set(out) == {"arroz_blanco", "aceite", "oregano"}   # sal: neither count nor use
+    rice = out["arroz_blanco"]
+    assert rice.stock_actual == 2.0 and rice.fecha_conteo == jan15
+    assert rice.meses_con_venta == 2
+    assert rice.consumo_mensual_prom == pytest.approx(13.0)        # 100 × 0.13 kg per month
+    assert rice.semanas_cobertura == pytest.approx(2.0 / (13.0 * 12 / 52))
+    assert rice.riesgo == "critico"
+    oil = out["aceite"]
+    assert oil.stock_actual == 8.0 and oil.consumo_mensual_prom == pytest.approx(1.0)
+    assert oil.riesgo == "ok"
+    assert out["oregano"].riesgo == "sin_consumo"
+    assert "sal" not in out

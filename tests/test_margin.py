@@ -15,6 +15,8 @@ CASES = [
     ("margin_by_dish", margin.margin_by_dish, margin.MARGIN_BY_DISH_SQL, ["tipo_plato"]),
     ("margin_top", margin.margin_top, margin.MARGIN_TOP_SQL, ["rango"]),
     ("margin_bottom", margin.margin_bottom, margin.MARGIN_BOTTOM_SQL, ["rango"]),
+    ("dish_margin_trend", margin.dish_margin_trend, margin.DISH_MARGIN_TREND_SQL,
+     ["mes", "tipo_plato"]),
 ]
 
 

@@ -39,6 +39,8 @@ CASES = [
     ("rotation_month_detail", rotation.rotation_month_detail, rotation.ROTATION_MONTH_DETAIL_SQL,
      ["rango"]),
     ("rotation_header", rotation.rotation_header, rotation.ROTATION_HEADER_SQL, None),
+    ("ingredient_stockout_risk", inventory.ingredient_stockout_risk,
+     inventory.INGREDIENT_STOCKOUT_RISK_SQL, ["id_local", "id_insumo"]),
 ]
 
 
