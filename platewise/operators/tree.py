@@ -147,23 +147,43 @@ def candidate_thresholds(data: DataFrame, cols: list[str], max_bins: int) -> lis
         found.update(more)
         high += again
     if high:
-        nxt = []
-        cuts = {}
+        cuts = {c: sorted({v for v in (found[c] or []) if v is not None}) for c in high}
+        above = _next_above(data, high, cuts)
         for c in high:
-            cuts[c] = sorted({v for v in (found[c] or []) if v is not None})
-            nxt += [F.min(F.when(F.col(c) > F.lit(q), F.col(c))).alias(f"{c}__{i}")
-                    for i, q in enumerate(cuts[c])]
-        above = data.agg(*nxt).first().asDict() if nxt else {}
-        for c in high:
-            th = []
-            for i, q in enumerate(cuts[c]):
-                v = above.get(f"{c}__{i}")
-                if v is not None:
-                    th.append((q + v) / 2.0)
+            th = [(q + above[(c, i)]) / 2.0 for i, q in enumerate(cuts[c]) if (c, i) in above]
             out[c] = sorted(set(th))
     return [out[c] for c in cols]
 
 
+def _cuts_below(x: Column, cuts: list[float], lo: int, hi: int) -> Column:
+    """Number of ``cuts`` smaller than ``x`` (cuts sorted), as a balanced CASE search."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(x > F.lit(cuts[mid]), _cuts_below(x, cuts, mid + 1, hi)) \
+        .otherwise(_cuts_below(x, cuts, lo, mid))
+
+
+def _next_above(data: DataFrame, cols: list[str], cuts: dict[str, list[float]]
+                ) -> dict[tuple[str, int], float]:
+    """Smallest training value above each cut, keyed by (column, cut index).
+
+    A value with k cuts below it lies in (cut[k-1], cut[k]]; the smallest value of interval
+    k is therefore the next value above cut k-1. One aggregation over (column, interval)
+    finds them all; its result has at most columns × (cuts + 1) rows.
+    """
+    cells = [F.struct(F.lit(i).alias("feat"), _cuts_below(F.col(c), cuts[c], 0, len(cuts[c]))
+                      .alias("k"), F.col(c).alias("v"))
+             for i, c in enumerate(cols) if cuts[c]]
+    if not cells:
+        return {}
+    exploded = data.select(F.explode(F.array(*cells)).alias("x")).select("x.*")
+    valid = F.col("v").isNotNull() & ~F.isnan("v")
+    mins = exploded.filter(valid & (F.col("k") > 0)).groupBy("feat", "k") \
+        .agg(F.min("v").alias("m")).collect()
+    return {(cols[r["feat"]], r["k"] - 1): r["m"] for r in mins}
+
+
 def fit_tree(df: DataFrame, features: list[tuple[str, Column]], targets: list[str],
              max_depth: int, min_leaf: int, max_bins: int = 64,
              rel_min_gain: float = 1e-12) -> TreeModel:
