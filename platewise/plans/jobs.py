@@ -192,7 +192,7 @@ def unified_dataset_job(spark: SparkSession, base_dir: str, out_dir: str | None
     """Build the wide line-level dataset, written partitioned by month."""
     run = out_dir or new_run_dir(spark, "unified_dataset_job")
     wide = unified.wide_dataset(Tables(spark, base_dir))
-    written = write_parquet(wide.repartition("mes"), f"{run}/dataset_unificado", ["mes"])
+    written = write_parquet(wide.hint("rebalance", "mes"), f"{run}/dataset_unificado", ["mes"])
     days = written.select("fecha", "modalidad").distinct()
     counts = written.agg(F.count("*").alias("lineas")).withColumn("filas_diarias",
                                                                  F.lit(days.count()))

@@ -45,12 +45,13 @@ def snap6(x: float | None) -> float | None:
 def ticket_rows(ventas: DataFrame) -> DataFrame:
     """One row per (fecha, ticket_id): total in cents, channel, weekday and distinct lines.
 
-    Lines are clustered once by ``ticket_id``; the de-duplication (copies are equal in every
-    column, so ``distinct`` keeps one row per line id) and the ticket roll-up then both run
-    inside that clustering, so the lines cross one shuffle only.
+    The de-duplication (copies are equal in every column, so ``distinct`` keeps one row per
+    line id) shuffles on the whole row, which spreads evenly whatever the tickets. The ticket
+    roll-up then combines map-side, so its shuffle carries partial sums per ticket and a
+    ticket id shared by very many lines (a null id, say) never lands in one task whole.
     """
     lines = ventas.select("id_venta", "ticket_id", "fecha", "modalidad", "monto_linea")
-    distinct = lines.repartition("ticket_id").distinct()
+    distinct = lines.distinct()
     return distinct.groupBy("fecha", "ticket_id").agg(
         F.sum(cents("monto_linea")).alias("total_c"),
         F.max("modalidad").alias("modalidad"),

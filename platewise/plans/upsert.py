@@ -42,7 +42,9 @@ def apply_batches(spark: SparkSession, incoming: DataFrame, table_dir: str) -> l
     days = sorted(r[0] for r in pending.select("registro_dia").distinct().collect())
     if not days:
         return []
-    pending.repartition("registro_dia").write.mode("append").partitionBy("registro_dia") \
+    # Rebalance by day keeps one folder per day in few files while adaptive execution splits
+    # a day too large for one task.
+    pending.hint("rebalance", "registro_dia").write.mode("append").partitionBy("registro_dia") \
         .parquet(f"{table_dir}/batches")
     run_id = uuid.uuid4().hex
     spark.createDataFrame([(d, run_id) for d in days], "registro_dia date, run string") \
