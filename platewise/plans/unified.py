@@ -4,8 +4,8 @@ of their day and channel and the top dish of their month; plus the summaries bui
 Joins: lines ⋈ tickets on the ticket id (both large, shuffled once on it), tickets ⋈ customers
 on the customer id (one corporate account holds about 5 % of the tickets; adaptive execution
 splits that skewed partition), dishes as a fixed-size catalogue. The daily block has one row
-per (day, channel) and the monthly block one row per month, so both are bounded by the
-calendar and are broadcast to the lines.
+per (day, channel) and the monthly block one row per month; both are written once and
+broadcast to the lines when their row count is under a bound (checked on the written table).
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.dates import month_key
 from platewise.functions.numeric import cents, div_round_half_away, from_cents
+from platewise.operators.joins import join_checked
 from platewise.operators.stats import describe_columns, equal_width_histogram, pearson_matrix, \
     stack_counts
 from platewise.plans.ticketing import (ROTATION_LABELS, normalized_code, rotation_code,
@@ -130,8 +131,8 @@ def wide_dataset(t: Tables) -> DataFrame:
     lines = joined_lines(t)
     daily = daily_kpi_table(t, lines)
     top = top_dish_month_table(t).select("mes", "plato_top_mes", "cant_top_mes")
-    wide = lines.join(F.broadcast(daily), ["fecha", "modalidad"], "left") \
-        .join(F.broadcast(top), "mes", "left")
+    wide = join_checked(lines, daily, ["fecha", "modalidad"], "left", "daily_block")
+    wide = join_checked(wide, top, ["mes"], "left", "monthly_block")
     return wide.select(*DATASET_COLUMNS)
 
 
