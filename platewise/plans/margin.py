@@ -18,6 +18,7 @@ from platewise.operators.stats import scalars
 from platewise.operators.topk import top_k
 from platewise.plans.sales import distinct_dish_lines
 from platewise.plans.ticket import snap6
+from platewise.sources.sinks import materialize
 from platewise.sources.tables import Tables
 
 _SQL_DAILY = """v AS (SELECT DISTINCT * FROM ventas WHERE item IN (SELECT nombre FROM platos)),
@@ -163,7 +164,13 @@ def coefficients_table(spark: SparkSession, model: LinearModel) -> DataFrame:
 
 
 def margin_model_outputs(ventas: DataFrame, platos: DataFrame):
-    daily = margin_split(daily_dish_rows(ventas, platos))
+    """(daily rows with the held-out flag, fitted model, predictions).
+
+    The daily rows (days × dishes) are written once to the shared checkpoint folder: the fit,
+    the predictions and the per-dish tables all read that table instead of de-duplicating the
+    sale lines again.
+    """
+    daily = materialize(margin_split(daily_dish_rows(ventas, platos)), "margin_model_input")
     model = fit_margin_model(daily)
     return daily, model, predictions_table(daily, model)
 
