@@ -337,7 +337,18 @@ def one_hot(df: DataFrame, column: str, prefix: str | None = None) -> list[tuple
     Levels come from the data (one distinct-values job, bounded by the number of levels);
     null and unseen values get all zeros.
     """
-    levels = sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
-    name = prefix or column
-    return [(f"{name}_{lev}", F.when(F.col(column) == F.lit(lev), 1.0).otherwise(0.0))
-            for lev in levels]
+    return one_hot_many(df, [column], [prefix or column])
+
+
+def one_hot_many(df: DataFrame, columns: list[str], prefixes: list[str] | None = None
+                 ) -> list[tuple[str, Column]]:
+    """Indicator features for several categorical columns, their levels found in one job."""
+    names = prefixes or columns
+    found = df.agg(*[F.array_sort(F.collect_set(c)).alias(f"_l{i}")
+                     for i, c in enumerate(columns)]).first()
+    feats = []
+    for i, (column, name) in enumerate(zip(columns, names)):
+        levels = sorted(v for v in (found[f"_l{i}"] or []) if v is not None)
+        feats += [(f"{name}_{lev}", F.when(F.col(column) == F.lit(lev), 1.0).otherwise(0.0))
+                  for lev in levels]
+    return feats
