@@ -25,6 +25,28 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target size of one shuffle partition after adaptive coalescing; fits an executor core's
+# share of memory with room for aggregation buffers and sort.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def partition_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Shuffle settings for an input of ``input_bytes`` (the Parquet size of the largest table).
+
+    Adaptive execution starts from one shuffle partition per ``partition_bytes`` of input
+    (never fewer than 200) and coalesces small ones down to ``partition_bytes``, so the same
+    jobs run with few partitions on small data and tens of thousands on very large data.
+    Scan splits stay at ``partition_bytes`` too.
+    """
+    initial = max(200, -(-int(input_bytes) // int(partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "platewise",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:

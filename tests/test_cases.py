@@ -299,3 +299,13 @@ def test_stock_cover_uses_latest_count_and_base_units(spark, tables):
     assert oil.riesgo == "ok"
     assert out["oregano"].riesgo == "sin_consumo"
     assert "sal" not in out
+
+
+def test_partition_conf_scales_with_input():
+    from platewise.session import partition_conf
+
+    small = partition_conf(10 * 1024 * 1024)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = partition_conf(100 * 1024 ** 4)                          # 100 TiB
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    assert big["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(256 * 1024 ** 2)
