@@ -272,3 +272,56 @@ def ingredient_stockout_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     cons = branch_consumption(t.ventas, t.platos, t.recetas_detalle, t.insumos)
     return stock_cover(cons, latest_counts(t.inventario_diario, t.insumos), t.insumos)
+
+
+# --- ingredient_purchase_plan ------------------------------------------------------------
+
+# Weeks of consumption the stock should cover after an order arrives.
+TARGET_WEEKS = 4.0
+
+
+def purchase_plan(cover: DataFrame, insumos: DataFrame,
+                  target_weeks: float = TARGET_WEEKS) -> DataFrame:
+    """Per (branch, ingredient) in use: the quantity to order so that stock covers
+    ``target_weeks`` at the average weekly consumption, and its cost at the catalogue unit cost.
+
+    Only pairs with a positive consumption are planned. A pair with no stock count is planned
+    from zero stock (the whole target is ordered) and keeps ``riesgo = sin_conteo`` so a buyer
+    can check it; a stock already above the target orders nothing. The input is the stock
+    cover table, one row per (branch, ingredient), so the plan adds one join with the
+    ingredient catalogue and no other shuffle of its own.
+    """
+    prices = insumos.select("id_insumo", F.col("costo_unitario"))
+    need = F.col("consumo_semanal_prom") * F.lit(float(target_weeks))
+    have = F.coalesce(F.col("stock_actual"), F.lit(0.0))
+    order = F.greatest(F.col("stock_objetivo") - have, F.lit(0.0))
+    plan = cover.filter(F.col("consumo_semanal_prom") > 0).join(prices, "id_insumo", "left")
+    plan = plan.select("id_local", "id_insumo", "insumo", "unidad", "fecha_conteo",
+                       "stock_actual", "consumo_semanal_prom", "semanas_cobertura", "riesgo",
+                       F.lit(float(target_weeks)).alias("semanas_objetivo"),
+                       need.alias("stock_objetivo"), "costo_unitario")
+    plan = plan.withColumn("cantidad_pedir", order)
+    return plan.withColumn("costo_pedido", F.col("cantidad_pedir") * F.col("costo_unitario"))
+
+
+INGREDIENT_PURCHASE_PLAN_SQL = "WITH r AS (" + INGREDIENT_STOCKOUT_RISK_SQL + """),
+p AS (SELECT r.*, 4.0 AS semanas_objetivo, r.consumo_semanal_prom * 4.0 AS stock_objetivo,
+             i.costo_unitario
+      FROM r LEFT JOIN insumos i ON i.id_insumo = r.id_insumo
+      WHERE r.consumo_semanal_prom > 0),
+o AS (SELECT *, greatest(stock_objetivo - coalesce(stock_actual, 0.0), 0.0) AS cantidad_pedir FROM p)
+SELECT id_local, id_insumo, insumo, unidad, fecha_conteo, stock_actual, consumo_semanal_prom,
+       semanas_cobertura, riesgo, semanas_objetivo, stock_objetivo, costo_unitario, cantidad_pedir,
+       cantidad_pedir * costo_unitario AS costo_pedido
+FROM o
+"""
+
+
+def ingredient_purchase_plan(spark: SparkSession, base_dir: str,
+                             target_weeks: float = TARGET_WEEKS) -> DataFrame:
+    """What to order per branch and ingredient so stock lasts ``target_weeks`` weeks, and at
+    what cost."""
+    t = Tables(spark, base_dir)
+    cons = branch_consumption(t.ventas, t.platos, t.recetas_detalle, t.insumos)
+    cover = stock_cover(cons, latest_counts(t.inventario_diario, t.insumos), t.insumos)
+    return purchase_plan(cover, t.insumos, target_weeks)

@@ -297,3 +297,80 @@ def dish_margin_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly margin per dish with its month-over-month change, to spot eroding dishes."""
     t = Tables(spark, base_dir)
     return monthly_margin_trend(daily_dish_rows(t.ventas, t.platos))
+
+
+# --- dish_margin_by_channel --------------------------------------------------------------
+
+# Channel every other channel's unit margin is compared with.
+BASE_CHANNEL = "local"
+
+
+def channel_margin_table(ventas: DataFrame, platos: DataFrame) -> DataFrame:
+    """Per (month, channel, dish): units, sales, margin, unit margin and margin %, next to the
+    unit margin of the same dish in the same month in the base channel (``local``).
+
+    Dish lines are summed in cents straight to (month, channel, dish) with a map-side combine,
+    so the window that looks up the base channel runs over months × channels × dishes rows;
+    its partitions hold one row per channel. ``bajo_local`` tells exactly, by cross-multiplying
+    whole cents and units, whether the row's unit margin is below the base channel's; it is
+    null for the base channel itself and where either side sold no units.
+    """
+    lines = distinct_dish_lines(ventas, platos, ["fecha", "modalidad", "item", "cantidad",
+                                                 "monto_linea", "costo_linea"])
+    m, c = cents("monto_linea"), cents("costo_linea")
+    g = lines.groupBy(month_key("fecha").alias("mes"), "modalidad",
+                      F.col("item").alias("tipo_plato")).agg(
+        F.sum(F.col("cantidad").cast("long")).alias("cantidad_vendida"),
+        F.sum(m).alias("v_c"), F.sum(m - c).alias("m_c"))
+    q = F.col("cantidad_vendida")
+    unit = safe_div(F.col("m_c"), q * 100)
+    base = F.col("modalidad") == BASE_CHANNEL
+    w = Window.partitionBy("mes", "tipo_plato")
+    g = g.select("*", unit.alias("margen_unitario"),
+                 F.max(F.when(base, unit)).over(w).alias("margen_unitario_local"),
+                 F.max(F.when(base, F.col("m_c"))).over(w).alias("_bm"),
+                 F.max(F.when(base, q)).over(w).alias("_bq"))
+    exact = "decimal(38,0)"
+    below = (F.col("m_c").cast(exact) * F.col("_bq").cast(exact)
+             < F.col("_bm").cast(exact) * q.cast(exact))
+    compare = F.coalesce(~base, F.lit(True)) & (q != 0) & (F.col("_bq") != 0)
+    return g.select(
+        "mes", "modalidad", "tipo_plato", "cantidad_vendida",
+        from_cents("v_c").alias("ventas_totales"), from_cents("m_c").alias("margen_total"),
+        "margen_unitario", safe_div(F.col("m_c") * 100.0, F.col("v_c")).alias("margen_pct"),
+        "margen_unitario_local",
+        (F.col("margen_unitario") - F.col("margen_unitario_local")).alias("diferencia_vs_local"),
+        F.when(compare, below).alias("bajo_local"))
+
+
+DISH_MARGIN_BY_CHANNEL_SQL = """
+WITH v AS (SELECT DISTINCT * FROM ventas WHERE item IN (SELECT nombre FROM platos)),
+g AS (SELECT strftime(fecha, '%Y-%m') AS mes, modalidad, item AS tipo_plato,
+             sum(cantidad) AS cantidad_vendida,
+             sum(CAST(round(monto_linea * 100) AS BIGINT)) AS v_c,
+             sum(CAST(round(monto_linea * 100) AS BIGINT)
+                 - CAST(round(costo_linea * 100) AS BIGINT)) AS m_c
+      FROM v GROUP BY 1, 2, 3),
+u AS (SELECT *, CASE WHEN cantidad_vendida <> 0
+                     THEN CAST(m_c AS DOUBLE) / (cantidad_vendida * 100) END AS margen_unitario
+      FROM g),
+b AS (SELECT *,
+             max(CASE WHEN modalidad = 'local' THEN margen_unitario END) OVER w AS margen_unitario_local,
+             max(CASE WHEN modalidad = 'local' THEN m_c END) OVER w AS bm,
+             max(CASE WHEN modalidad = 'local' THEN cantidad_vendida END) OVER w AS bq
+      FROM u WINDOW w AS (PARTITION BY mes, tipo_plato))
+SELECT mes, modalidad, tipo_plato, cantidad_vendida, v_c / 100.0 AS ventas_totales,
+       m_c / 100.0 AS margen_total, margen_unitario,
+       CASE WHEN v_c <> 0 THEN m_c * 100.0 / v_c END AS margen_pct,
+       margen_unitario_local, margen_unitario - margen_unitario_local AS diferencia_vs_local,
+       CASE WHEN coalesce(modalidad <> 'local', true) AND cantidad_vendida <> 0 AND bq <> 0
+            THEN CAST(m_c AS HUGEINT) * bq < CAST(bm AS HUGEINT) * cantidad_vendida END AS bajo_local
+FROM b
+"""
+
+
+def dish_margin_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly margin per dish and channel against the same dish in the local channel, to see
+    whether the set-menu channel erodes dish margins."""
+    t = Tables(spark, base_dir)
+    return channel_margin_table(t.ventas, t.platos)

@@ -309,3 +309,54 @@ def test_partition_conf_scales_with_input():
     big = partition_conf(100 * 1024 ** 4)                          # 100 TiB
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
     assert big["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(256 * 1024 ** 2)
+
+
+def test_channel_margin_compares_each_channel_with_local(spark, tables):
+    feb = dt.date(2024, 2, 5)
+    t = tables(
+        platos=[(1, "arroz", "arroz", 10.0, 4.0), (2, "sopa", "sopa", 8.0, 3.0)],
+        ventas=[sale(1, 10, D1, "arroz", 2, 20.0, 8.0),                        # 6.00 a unit
+                sale(2, 11, D1, "arroz", 3, 27.0, 9.0, modalidad="pension"),   # 6.00 a unit
+                sale(2, 11, D1, "arroz", 3, 27.0, 9.0, modalidad="pension"),   # exact copy
+                sale(3, 12, D1, "sopa", 1, 8.0, 3.0, modalidad="pension"),     # no local sale
+                sale(4, 13, feb, "arroz", 1, 10.0, 5.0),                       # 5.00 a unit
+                sale(5, 14, feb, "arroz", 2, 14.0, 6.0, modalidad="pension")])  # 4.00 a unit
+    rows = {(r.mes, r.modalidad, r.tipo_plato): r for r in
+            margin.channel_margin_table(t.ventas, t.platos).collect()}
+    assert len(rows) == 5
+    jan_p = rows[("2024-01", "pension", "arroz")]
+    assert (jan_p.cantidad_vendida, jan_p.margen_total) == (3, 18.0)
+    assert jan_p.margen_unitario == jan_p.margen_unitario_local == 6.0
+    assert jan_p.diferencia_vs_local == 0.0 and jan_p.bajo_local is False
+    assert jan_p.margen_pct == pytest.approx(18.0 * 100 / 27.0)
+    assert rows[("2024-01", "local", "arroz")].bajo_local is None
+    soup = rows[("2024-01", "pension", "sopa")]
+    assert soup.margen_unitario_local is None and soup.bajo_local is None
+    feb_p = rows[("2024-02", "pension", "arroz")]
+    assert feb_p.bajo_local is True and feb_p.diferencia_vs_local == pytest.approx(-1.0)
+
+
+def test_purchase_plan_orders_up_to_target_cover(spark):
+    jan15 = dt.date(2024, 1, 15)
+    cover = spark.createDataFrame(
+        [(1, 1, "arroz_blanco", "kg", jan15, 2.0, 2, 13.0, 3.0, 2.0 / 3.0, "critico"),
+         (1, 2, "aceite", "lt", D1, 50.0, 2, 4.0, 1.0, 50.0, "ok"),         # above target
+         (1, 4, "oregano", "kg", jan15, 2.0, None, None, None, None, "sin_consumo"),
+         (2, 1, "arroz_blanco", "kg", None, None, 1, 8.0, 2.0, None, "sin_conteo")],
+        "id_local int, id_insumo long, insumo string, unidad string, fecha_conteo date, "
+        "stock_actual double, meses_con_venta long, consumo_mensual_prom double, "
+        "consumo_semanal_prom double, semanas_cobertura double, riesgo string")
+    insumos = spark.createDataFrame(
+        [(1, "arroz_blanco", "kg", 3.0), (2, "aceite", "lt", 5.0), (4, "oregano", "kg", 9.0)],
+        SCHEMAS["insumos"])
+    plan = {(r.id_local, r.insumo): r for r in inventory.purchase_plan(cover, insumos).collect()}
+    assert set(plan) == {(1, "arroz_blanco"), (1, "aceite"), (2, "arroz_blanco")}
+    rice = plan[(1, "arroz_blanco")]
+    assert rice.stock_objetivo == pytest.approx(12.0)
+    assert rice.cantidad_pedir == pytest.approx(10.0) and rice.costo_pedido == pytest.approx(30.0)
+    assert plan[(1, "aceite")].cantidad_pedir == 0.0
+    uncounted = plan[(2, "arroz_blanco")]
+    assert uncounted.cantidad_pedir == pytest.approx(8.0) and uncounted.riesgo == "sin_conteo"
+    short = {(r.id_local, r.insumo): r for r in
+             inventory.purchase_plan(cover, insumos, target_weeks=2).collect()}
+    assert short[(1, "arroz_blanco")].cantidad_pedir == pytest.approx(4.0)

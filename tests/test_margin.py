@@ -17,6 +17,8 @@ CASES = [
     ("margin_bottom", margin.margin_bottom, margin.MARGIN_BOTTOM_SQL, ["rango"]),
     ("dish_margin_trend", margin.dish_margin_trend, margin.DISH_MARGIN_TREND_SQL,
      ["mes", "tipo_plato"]),
+    ("dish_margin_by_channel", margin.dish_margin_by_channel, margin.DISH_MARGIN_BY_CHANNEL_SQL,
+     ["mes", "modalidad", "tipo_plato"]),
 ]
 
 

@@ -41,6 +41,8 @@ CASES = [
     ("rotation_header", rotation.rotation_header, rotation.ROTATION_HEADER_SQL, None),
     ("ingredient_stockout_risk", inventory.ingredient_stockout_risk,
      inventory.INGREDIENT_STOCKOUT_RISK_SQL, ["id_local", "id_insumo"]),
+    ("ingredient_purchase_plan", inventory.ingredient_purchase_plan,
+     inventory.INGREDIENT_PURCHASE_PLAN_SQL, ["id_local", "id_insumo"]),
 ]
 
 
