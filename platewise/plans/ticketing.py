@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.dates import month_key
-from platewise.functions.numeric import cents, from_cents
+from platewise.functions.numeric import cents, from_cents, mean_cents_rounded
+from platewise.operators.stats import scalars
 from platewise.operators.topk import top_k
 from platewise.sources.tables import KEYS, Tables
 
@@ -283,3 +284,66 @@ FROM {t} s LEFT JOIN (SELECT DISTINCT {rc} FROM {r}) r ON s.{c} = r.{rc}"""
 def fk_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
     """References that point nowhere, one row per declared foreign key."""
     return orphan_counts(Tables(spark, base_dir))
+
+
+# --- customer_activity -------------------------------------------------------------------
+
+# Days without a visit after which a customer counts as inactive, and days since the first
+# visit within which a customer counts as new.
+INACTIVE_DAYS = 90
+NEW_DAYS = 30
+
+
+def customer_activity_table(tickets: DataFrame, clientes: DataFrame) -> DataFrame:
+    """Per known customer: visits, first and last visit, days since the last one, spend and
+    mean ticket, and a segment (``inactivo``, ``nuevo`` or ``activo``).
+
+    Days are counted to the latest ticket date of the table. Walk-in tickets (no customer) are
+    left out; a customer id missing from the customer table keeps its row with no name and
+    ``en_catalogo`` false. Spend sums the till totals in whole cents, skipping missing totals;
+    the mean ticket is over the tickets with a total, rounded to a cent, halves away from zero.
+    Tickets are combined per customer before any shuffle, so a corporate account holding a
+    large share of the tickets is never gathered in one task; the customer table joins the
+    per-customer rows only.
+    """
+    ref = scalars(tickets, ref=F.max("fecha"))["ref"]
+    per = tickets.filter(F.col("id_cliente").isNotNull()).groupBy("id_cliente").agg(
+        F.count("*").alias("n_tickets"), F.min("fecha").alias("primera_visita"),
+        F.max("fecha").alias("ultima_visita"), F.sum(cents("total")).alias("g_c"),
+        F.count("total").alias("n_con_total"))
+    known = clientes.select("id_cliente", "nombre", "tipo_cliente", F.lit(True).alias("_k"))
+    out = per.join(known, "id_cliente", "left")
+    since = F.datediff(F.lit(ref), F.col("ultima_visita"))
+    age = F.datediff(F.lit(ref), F.col("primera_visita"))
+    segment = (F.when(since > INACTIVE_DAYS, F.lit("inactivo"))
+               .when(age <= NEW_DAYS, F.lit("nuevo")).otherwise(F.lit("activo")))
+    return out.select(
+        "id_cliente", "nombre", "tipo_cliente", F.coalesce("_k", F.lit(False)).alias("en_catalogo"),
+        "n_tickets", "primera_visita", "ultima_visita", since.alias("dias_desde_ultima"),
+        from_cents(F.coalesce("g_c", F.lit(0))).alias("gasto_total"),
+        mean_cents_rounded("g_c", "n_con_total").alias("ticket_medio"),
+        segment.alias("segmento"))
+
+
+CUSTOMER_ACTIVITY_SQL = """
+WITH r AS (SELECT max(fecha) AS ref FROM tickets),
+a AS (SELECT id_cliente, count(*) AS n_tickets, min(fecha) AS primera_visita,
+             max(fecha) AS ultima_visita, sum(CAST(round(total * 100) AS BIGINT)) AS g_c,
+             count(total) AS n
+      FROM tickets WHERE id_cliente IS NOT NULL GROUP BY id_cliente)
+SELECT a.id_cliente, c.nombre, c.tipo_cliente, c.id_cliente IS NOT NULL AS en_catalogo,
+       n_tickets, primera_visita, ultima_visita,
+       date_diff('day', ultima_visita, r.ref) AS dias_desde_ultima,
+       coalesce(g_c, 0) / 100.0 AS gasto_total,
+       CASE WHEN n > 0 THEN sign(g_c) * ((2 * abs(g_c) + n) // (2 * n)) / 100.0 END AS ticket_medio,
+       CASE WHEN date_diff('day', ultima_visita, r.ref) > 90 THEN 'inactivo'
+            WHEN date_diff('day', primera_visita, r.ref) <= 30 THEN 'nuevo'
+            ELSE 'activo' END AS segmento
+FROM a LEFT JOIN clientes c ON c.id_cliente = a.id_cliente, r
+"""
+
+
+def customer_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recency, frequency and spend per customer with an activity segment."""
+    t = Tables(spark, base_dir)
+    return customer_activity_table(t.tickets, t.clientes)

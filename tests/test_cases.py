@@ -360,3 +360,32 @@ def test_purchase_plan_orders_up_to_target_cover(spark):
     short = {(r.id_local, r.insumo): r for r in
              inventory.purchase_plan(cover, insumos, target_weeks=2).collect()}
     assert short[(1, "arroz_blanco")].cantidad_pedir == pytest.approx(4.0)
+
+
+def test_customer_activity_segments_and_odd_tickets(spark, tables):
+    day = dt.date(2024, 6, 30)                                      # latest ticket date
+
+    def back(n):
+        return day - dt.timedelta(days=n)
+
+    # Made-up customers and tickets for the test.
+    t = tables(
+        clientes=[(1, "Empresa Uno", 40, None, "empresa"), (2, "ana", 30, None, "ocasional"),
+                  (3, "luis", None, None, None)],
+        tickets=[(1, back(200), 1, 1, "local", 10.0, 10.0), (2, day, 1, 1, "local", 20.01, 20.01),
+                 (3, back(100), 2, 1, "local", 15.0, 15.0),          # inactive since 100 days
+                 (4, back(10), 3, 1, "pension", None, 0.0),          # new; total missing
+                 (5, back(5), 3, 1, "pension", 7.0, 7.0),
+                 (6, back(1), 99, 1, "local", 4.0, 4.0),             # not in the customer table
+                 (7, day, None, 1, "local", 50.0, 50.0)])            # walk-in: left out
+    rows = {r.id_cliente: r for r in
+            ticketing.customer_activity_table(t.tickets, t.clientes).collect()}
+    assert set(rows) == {1, 2, 3, 99}
+    one = rows[1]
+    assert (one.n_tickets, one.dias_desde_ultima, one.segmento) == (2, 0, "activo")
+    assert one.gasto_total == 30.01 and one.ticket_medio == 15.01    # 15.005 rounds up
+    assert rows[2].segmento == "inactivo" and rows[2].dias_desde_ultima == 100
+    three = rows[3]
+    assert (three.n_tickets, three.gasto_total, three.ticket_medio) == (2, 7.0, 7.0)
+    assert three.segmento == "nuevo"
+    assert rows[99].en_catalogo is False and rows[99].nombre is None

@@ -35,6 +35,8 @@ CASES = [
      ["rango"]),
     ("table_counts", ticketing.table_counts, ticketing.TABLE_COUNTS_SQL, ["tabla"]),
     ("fk_orphans", ticketing.fk_orphans, ticketing.FK_ORPHANS_SQL, ["fk"]),
+    ("customer_activity", ticketing.customer_activity, ticketing.CUSTOMER_ACTIVITY_SQL,
+     ["id_cliente"]),
     ("unified_lines", unified.unified_lines, unified.UNIFIED_LINES_SQL, ["id_detalle"]),
     ("daily_kpis", unified.daily_kpis, unified.DAILY_KPIS_SQL, ["fecha", "modalidad"]),
     ("unified_dataset", _wide, unified.UNIFIED_DATASET_SQL, ["id_detalle"]),
