@@ -389,3 +389,13 @@ def test_customer_activity_segments_and_odd_tickets(spark, tables):
     assert (three.n_tickets, three.gasto_total, three.ticket_medio) == (2, 7.0, 7.0)
     assert three.segmento == "nuevo"
     assert rows[99].en_catalogo is False and rows[99].nombre is None
+
+
+def test_broadcast_needs_both_row_and_byte_bounds(spark):
+    from platewise.operators.joins import broadcast_allowed
+
+    small = spark.createDataFrame([(i, "x" * 50) for i in range(100)], "k int, v string")
+    assert broadcast_allowed(small)
+    assert not broadcast_allowed(small, max_rows=99)
+    assert not broadcast_allowed(small, max_bytes=100 * 50)     # each row's text exceeds 50 B
+    assert broadcast_allowed(small.limit(0))
