@@ -442,3 +442,55 @@ SELECT modalidad, n_dias, ticket_medio, ticket_std, ticket_min, ticket_max, cv_m
        AS mas_estable
 FROM j, p
 """
+
+
+# --- branch_ticket_daily -----------------------------------------------------------------
+
+def branch_daily_table(ventas: DataFrame) -> DataFrame:
+    """Per (fecha, id_local, modalidad): tickets, sales and average ticket, with the branch's
+    average ticket over the month and its dense rank among branches of the channel that month.
+
+    Tickets are rolled up from distinct lines with a map-side combine (branch and channel of a
+    ticket are the largest of its lines, as for the channel of ``ticket_rows``). Both windows
+    run over branches × days × channels rows, never over lines. Averages are exact: whole
+    cents divided by tickets, rounded to a cent, halves away from zero.
+    """
+    lines = ventas.select("id_venta", "ticket_id", "fecha", "modalidad", "id_local",
+                          "monto_linea").distinct()
+    tickets = lines.groupBy("fecha", "ticket_id").agg(
+        F.sum(cents("monto_linea")).alias("total_c"), F.max("modalidad").alias("modalidad"),
+        F.max("id_local").alias("id_local"))
+    d = tickets.groupBy("fecha", "id_local", "modalidad").agg(
+        F.count("*").alias("num_clientes"), F.sum("total_c").alias("tv_c"))
+    month = Window.partitionBy("mes", "id_local", "modalidad")
+    d = d.select("*", month_key("fecha").alias("mes"))
+    d = d.select("*", F.sum("tv_c").over(month).alias("_mv"),
+                 F.sum("num_clientes").over(month).alias("_mn"))
+    d = d.select("*", div_round_half_away("_mv", "_mn").alias("_mtp"))
+    rank = F.dense_rank().over(Window.partitionBy("mes", "modalidad").orderBy(F.col("_mtp").desc()))
+    return d.select("fecha", "id_local", "modalidad",
+                    from_cents(div_round_half_away("tv_c", "num_clientes")).alias("ticket_promedio"),
+                    "num_clientes", from_cents("tv_c").alias("total_ventas_dia"), "mes",
+                    from_cents("_mtp").alias("ticket_promedio_mes"), rank.alias("rango_mes"))
+
+
+BRANCH_TICKET_DAILY_SQL = """
+WITH v AS (SELECT DISTINCT id_venta, ticket_id, fecha, modalidad, id_local, monto_linea FROM ventas),
+t AS (SELECT fecha, ticket_id, sum(CAST(round(monto_linea * 100) AS BIGINT)) AS c,
+             max(modalidad) AS modalidad, max(id_local) AS id_local
+      FROM v GROUP BY fecha, ticket_id),
+d AS (SELECT fecha, id_local, modalidad, count(*) AS n, sum(c) AS s, strftime(fecha, '%Y-%m') AS mes
+      FROM t GROUP BY fecha, id_local, modalidad),
+m AS (SELECT *, sum(s) OVER w AS ms, sum(n) OVER w AS mn
+      FROM d WINDOW w AS (PARTITION BY mes, id_local, modalidad)),
+r AS (SELECT *, sign(ms) * ((2 * abs(ms) + mn) // (2 * mn)) AS mtp FROM m)
+SELECT fecha, id_local, modalidad, sign(s) * ((2 * abs(s) + n) // (2 * n)) / 100.0 AS ticket_promedio,
+       n AS num_clientes, s / 100.0 AS total_ventas_dia, mes, mtp / 100.0 AS ticket_promedio_mes,
+       dense_rank() OVER (PARTITION BY mes, modalidad ORDER BY mtp DESC) AS rango_mes
+FROM r
+"""
+
+
+def branch_ticket_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average ticket per branch, day and channel, with the branch's monthly rank."""
+    return branch_daily_table(Tables(spark, base_dir).ventas)
