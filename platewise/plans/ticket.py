@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.dates import weekday_abbrev, weekday_index
+from platewise.functions.dates import month_key, weekday_abbrev, weekday_index
 from platewise.functions.numeric import cents, div_round_half_away, from_cents, safe_div
 from platewise.operators.stats import scalars
 from platewise.operators.topk import top_k
@@ -393,8 +393,6 @@ def ticket_quantiles(ventas: DataFrame, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` keeps a bounded sketch per group (rank error about 1 / accuracy of
     the group size), so hot months and channels cost no more memory than small ones.
     """
-    from platewise.functions.dates import month_key
-
     t = ticket_rows(ventas).select(month_key("fecha").alias("mes"), "modalidad",
                                    from_cents("total_c").alias("total"))
     q = t.groupBy("mes", "modalidad").agg(

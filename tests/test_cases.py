@@ -399,3 +399,22 @@ def test_broadcast_needs_both_row_and_byte_bounds(spark):
     assert not broadcast_allowed(small, max_rows=99)
     assert not broadcast_allowed(small, max_bytes=100 * 50)     # each row's text exceeds 50 B
     assert broadcast_allowed(small.limit(0))
+
+
+def test_branch_daily_average_and_monthly_rank(spark, tables):
+    def at_branch(row, branch):
+        return row[:13] + (branch,) + row[14:]
+
+    line = sale(1, 1, D1, "ceviche", 1, 10.0, 4.0)
+    rows = [line, line,  # a line sent twice counts once
+            sale(2, 2, D1, "ceviche", 1, 20.0, 8.0),
+            sale(3, 4, D2, "ceviche", 1, 5.0, 2.0),
+            at_branch(sale(4, 3, D1, "ceviche", 1, 30.0, 12.0), 2)]
+    out = ticket.branch_daily_table(tables(ventas=rows).ventas)
+    got = {(r.fecha, r.id_local): (r.num_clientes, r.ticket_promedio, r.total_ventas_dia,
+                                    r.ticket_promedio_mes, r.rango_mes)
+           for r in out.collect()}
+    assert got == {(D1, 1): (2, 15.0, 30.0, 11.67, 2),
+                   (D2, 1): (1, 5.0, 5.0, 11.67, 2),
+                   (D1, 2): (1, 30.0, 30.0, 30.0, 1)}
+    assert {r.mes for r in out.select("mes").collect()} == {"2024-01"}

@@ -24,6 +24,8 @@ CASES = [
     ("ticket_class_share", ticket.ticket_class_share, ticket.TICKET_CLASS_SHARE_SQL,
      ["clase_ticket"]),
     ("ticket_header", ticket.ticket_header, ticket.TICKET_HEADER_SQL, None),
+    ("branch_ticket_daily", ticket.branch_ticket_daily, ticket.BRANCH_TICKET_DAILY_SQL,
+     ["fecha", "id_local", "modalidad"]),
     ("line_margin", sales.line_margin, sales.LINE_MARGIN_SQL, ["id_venta"]),
     ("promo_rule_check", sales.promo_rule_check, sales.PROMO_RULE_CHECK_SQL,
      ["id_venta", "regla"]),
