@@ -234,3 +234,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, num: int = 80, den: int = 10
     return members.join(least, "component", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id")).alias("component_id"))
+
+
+def keep_one(docs: DataFrame, size: int = 5, num: int = 80, den: int = 100) -> DataFrame:
+    """`docs` with only the smallest doc_id of every group that `near_duplicates` finds.
+
+    Rows without a doc_id or without words are in no group and stay. Of rows that share both doc_id and
+    text, one stays.
+    """
+    groups = materialize(near_duplicates(docs, size, num, den), "near-duplicate-groups")
+    copies = groups.filter("component_id != doc_id").select("doc_id").distinct()
+    kept = docs.join(copies, "doc_id", "left_anti")
+    repeated = groups.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(
+            kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.select(*docs.columns)

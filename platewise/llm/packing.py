@@ -5,7 +5,7 @@ so the work spreads over any number of tasks. Within a group, documents longer t
 are cut into full sequences and a rest. The rests are placed by first-fit decreasing: longest
 first, each into the first sequence with room, which a tournament tree over the free room
 finds in logarithmic time. The sequences that stay the emptiest are dissolved and their tokens
-cut to fit the gaps, so that at most one sequence per group is not full.
+cut to fit the gaps, so that a group has less than one sequence of padding in all.
 """
 
 from __future__ import annotations

@@ -7,13 +7,19 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.llm.decontamination import find_leaks
+from platewise.llm.language import identify, learn_languages
 from platewise.llm.ngram_join import near_duplicates
 from platewise.llm.packing import pack_documents
+from platewise.llm.quality import rate, train
+from platewise.llm.scoring import score_documents
 from platewise.llm.substring_dedup import remove_repeats
 from platewise.llm.token_codes import read_tokens, write_tokens
+from platewise.llm.urls import judge_urls
+from platewise.llm.vector_search import nearest
 from platewise.session import checkpoint_root, new_run_dir
 from platewise.sources.tables import read_table
 
@@ -56,3 +62,53 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, sf_dir, "documents"), vocabulary("word_bpe_49k.json")) \
         .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                 "sequence_id", "offset")
+
+
+def fold(column: str, parts: int) -> Column:
+    """A stable part number of a document, from the checksum of its id."""
+    return F.pmod(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(parts))
+
+
+def text_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability of every document under a model of nine tenths of them."""
+    return score_documents(read_table(spark, sf_dir, "documents"), fold("doc_id", 10) == 0,
+                           vocabulary("piece_bpe_32k.model"))
+
+
+def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(True))
+    model = train(docs, read_table(spark, sf_dir, "labels"), ~held_out)
+    return rate(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                                    (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def text_language(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(True))
+    return identify(docs, learn_languages(docs.filter(~held_out))) \
+        .select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+#: Hosts and paths that are always crawled or never.
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+             ("allow", "com/fr/"), ("block", "com/de/")]
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which pages to keep, by their URL."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return nearest(vectors, vectors.filter("vec_id % 100 = 0"), k=10, scale=1024.0)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that contain benchmark items."""
+    return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
