@@ -10,10 +10,12 @@ every band three amounts: segments, "one-deletion" segments (indexed also with e
 element left out, so that they survive one difference and count double), and spare segments. The spare
 ones let a set leave out segments of no or one element, which agree by chance in many sets.
 
-Candidates are checked exactly on the full sets. Within a group of candidates every member is
-first checked against one of them. After the links found are joined into components, only
-members of different components are still compared. So a large group of near copies costs
-about as many comparisons as it has members, and no link between components is lost.
+Candidates are checked exactly on the full sets. Members of a group of candidates are first compared
+with one of them only, and the links found are joined into components. After that, members of small
+groups that are still in different components are compared one by one. Large groups are
+compared with their most typical member, and then indexed by where they deviate from it (see
+`_deviations`), which tells near copies with changes of their own apart. So a large group of near
+copies costs a few comparisons per member, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -23,18 +25,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.exchange import repeated_keys
 from platewise.llm.graph import components
+from platewise.llm.tables import stored_by
 from platewise.llm.words import Words, blocks, mix, windows
 from platewise.sources.sinks import materialize
 
 #: Upper end of a size band over its lower end.
-BAND_GROWTH = 1.5
+BAND_GROWTH = 1.25
 #: What one segment that agrees by chance costs, in index entries.
 CHANCE_COST = 16
+#: Hash classes of a profile; 57 bits are shifted out to number them.
+PROFILE = 128
+#: Size of the filter that leaves out texts without candidates, in slots.
+FILTER_SLOTS = 1 << 22
+#: Members of a group of candidates that are compared one by one in the end.
+FEW = 16
+#: Members of a large group that show what most of them share.
+SAMPLE_SETS = 33
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -77,13 +88,13 @@ def band(low: int, num: int, den: int) -> tuple[int, int, int, int, int]:
         for spared in (False, True):
             segments, spare = max(1, differences + 1 - double), 0
             for _ in range(4 * spared):  # more segments are smaller, which needs more spare ones
-                per = (low + high) / 2 / segments
+                per = low / segments
                 small = max(0, segments - double) * math.exp(-per) * (1 + per)
                 spare = math.ceil(small + 2 * math.sqrt(small))
                 segments = max(1, differences + 1 + spare - double)
             if segments < double:
                 continue
-            per = (low + high) / 2 / segments
+            per = low / segments
             small = max(0, segments - double) * math.exp(-per) * (1 + per)
             cost = segments + double * per + CHANCE_COST * small * (0.03 if spare else 1)
             if not best or cost < best[0]:
@@ -132,28 +143,122 @@ def segment_keys(values: np.ndarray, bounds: np.ndarray, num: int, den: int
             yield mix(total[at] - part[shorter] + salt[at]), rows[place[shorter]]
 
 
+def _profile(shingles: np.ndarray) -> np.ndarray:
+    """How many elements fall in each of PROFILE hash classes: two sets differ in at least as
+    many elements as their profiles differ in sum."""
+    return np.bincount((mix(shingles + _SALT) >> np.uint64(57)).astype(np.int64), minlength=PROFILE)
+
+
+def _joined(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    one = sets.select(F.col("node").alias("b"), F.col(column).alias("y"))
+    other = sets.select(F.col("node").alias("a"), F.col(column).alias("x"))
+    return pairs.join(one, "b").join(other, "a").select("a", "b", "x", "y")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar enough."""
+    """Those of the distinct pairs (a, b) whose sets are similar enough.
+
+    Profiles are short and rule out most pairs; only the others are compared in full.
+    """
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4")
+                    .reshape(-1, PROFILE).astype(np.int64) for c in ("x", "y"))
+            apart = np.abs(x - y).sum(1)
+            fits = (den + num) * apart <= (den - num) * (x.sum(1) + y.sum(1))
+            yield batch.select(["a", "b"]).filter(pa.array(fits))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
             for x, y in zip(batch.column("x"), batch.column("y")):
                 left, right = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                if len(left) > len(right):
-                    left, right = right, left
-                common = 0
-                if den * len(left) >= num * len(right):
-                    spot = np.searchsorted(right, left)
-                    spot[spot == len(right)] = 0
-                    common = int((right[spot] == left).sum())
+                spot = np.searchsorted(right, left)
+                spot[spot == len(right)] = 0
+                common = int((right[spot] == left).sum())
                 good.append(den * common >= num * (len(left) + len(right) - common))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    one = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    other = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    return pairs.join(one, "b").join(other, "a").select("a", "b", "x", "y") \
-        .mapInArrow(check, "a long, b long").distinct()
+    likely = materialize(_joined(pairs, sets, "profile").mapInArrow(close, "a long, b long"), "likely-pairs")
+    return _joined(likely, sets, "shingles").mapInArrow(check, "a long, b long")
+
+
+def _usual(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, usual): the shingles that most of a sample of the members (a, b) share."""
+
+    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            usual = []
+            for sample in batch.column("sample").to_pylist():
+                shingle, n = np.unique(np.frombuffer(b"".join(sample), np.uint64), return_counts=True)
+                usual.append(shingle[2 * n > len(sample)].tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), pa.array(usual, pa.binary())], ["a", "usual"])
+
+    drawn = members.select("a", "b").withColumn("place", F.row_number().over(
+        Window.partitionBy("a").orderBy(F.xxhash64("b")))).filter(f"place <= {SAMPLE_SETS}")
+    return drawn.join(sets, drawn.b == sets.node).groupBy("a") \
+        .agg(F.collect_list("shingles").alias("sample")).mapInArrow(agree, "a long, usual binary")
+
+
+def _recentred(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """`members` (a, b, component) with `a` replaced by the member closest to what most share."""
+
+    def distance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = [len(np.setxor1d(np.frombuffer(x.as_buffer(), np.uint64),
+                                     np.frombuffer(y.as_buffer(), np.uint64), True))
+                     for x, y in zip(batch.column("usual"), batch.column("shingles"))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(apart, pa.int64())], ["a", "b", "apart"])
+
+    closest = members.join(sets.select(F.col("node").alias("b"), "shingles"), "b") \
+        .join(_usual(members, sets), "a").select("a", "b", "usual", "shingles") \
+        .mapInArrow(distance, "a long, b long, apart long") \
+        .groupBy("a").agg(F.min(F.struct("apart", "b")).alias("best"))
+    return members.join(closest, "a").select(F.col("best.b").alias("a"), "b", "component").distinct()
+
+
+def _deviations(members: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
+    """Pairs of `members` (a, b, component) of the same centre `a` that can be similar.
+
+    Each set b is described by where it deviates from a. What most members share comes last, so
+    changes of a set's own come first, and what a alone has or lacks does not matter. If two
+    sets differ in at most h elements, but at least one isn't similar to a, then their
+    deviations overlap so much that the first h / 2 + 1 of the set closer to a and the
+    first h + 1 of the other have one in common.
+    """
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, near, apart, size = [], [], [], []
+            for x, y, z in zip(batch.column("x"), batch.column("y"), batch.column("usual")):
+                centre, own, usual = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y, z))
+                most = (den - num) * len(own) // num
+                new, gone = np.setdiff1d(own, centre, True), np.setdiff1d(centre, own, True)
+                late = np.isin(new, usual), ~np.isin(gone, usual)
+                order = np.r_[new[~late[0]], gone[~late[1]], new[late[0]], gone[late[1]]]
+                first.append(order[:most + 1].view(np.int64))
+                near.append(most // 2 + 1)
+                apart.append(len(order))
+                size.append(len(own))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(first, pa.list_(pa.int64())),
+                 *(pa.array(v, pa.int64()) for v in (near, apart, size))],
+                ["a", "b", "first", "near", "apart", "size"])
+
+    index = _joined(members.select("a", "b"), sets, "shingles").join(_usual(members, sets), "a") \
+        .mapInArrow(describe, "a long, b long, first array<long>, near long, apart long, size long") \
+        .join(members, ["a", "b"]) \
+        .select("a", "b", "component", "near", "apart", "size", F.posexplode("first").alias("place", "element"))
+    index = materialize(index, "deviations")
+    x, y = index.filter("place < near").alias("x"), index.alias("y")
+    # what follows the first common element bounds how much the deviations overlap
+    overlap = 2 * F.least(F.expr("x.apart - x.place"), F.expr("y.apart - y.place"))
+    differ = F.floor((den - num) * F.expr("x.size + y.size") / (den + num))
+    return x.join(y, F.expr("x.a = y.a AND x.element = y.element AND x.component != y.component")
+                  & (overlap >= F.expr("x.apart + y.apart") - differ)).select("x.b", "y.b")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, num: int = 80, den: int = 100) -> DataFrame:
@@ -165,6 +270,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, num: int = 80, den: int = 10
     empty set and are linked with nothing. Rows without a doc_id get a null component_id and link
     nothing. Repeated rows are equal sets. Other columns of `docs` are not used.
     """
+    spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,48 +290,71 @@ def near_duplicates(docs: DataFrame, size: int = 5, num: int = 80, den: int = 10
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted = np.asarray(batch.column("node"))
-            for start, values, bounds in shingle_sets(batch.column("text"), size):
-                nodes = _set_ids(values, bounds)
-                at = np.flatnonzero(nodes == wanted[start:start + len(nodes)])
+            batch = batch.filter(pa.array(wanted.value[np.asarray(batch.column("slot"))]))
+            for _, values, bounds in shingle_sets(batch.column("text"), size):
+                own = [values[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(nodes[at]),
-                    pa.array([values[bounds[i]:bounds[i + 1]].tobytes() for i in at], pa.binary())],
-                    ["node", "shingles"])
+                    pa.array(_set_ids(values, bounds)),
+                    pa.array([_profile(s).astype("<u4").tobytes() for s in own], pa.binary()),
+                    pa.array([s.tobytes() for s in own], pa.binary())], ["node", "profile", "shingles"])
 
     known = rows.filter("doc_id IS NOT NULL")
     summary = materialize(rows.mapInArrow(summarise, "doc_id long, n_shingles long, node long"),
                           "shingle-summary")
     groups = materialize(repeated_keys(known, index), "shared-segments")
 
-    star = groups.join(groups.groupBy("key").agg(F.min("owner").alias("a")), "key") \
-        .filter("owner != a").select("a", F.col("owner").alias("b")).distinct()
-    star = materialize(star, "candidate-pairs")
-    involved = star.select(F.col("a").alias("node")).union(star.select("b")).distinct()
     holders = materialize(
-        summary.filter("doc_id IS NOT NULL").join(involved, "node")
+        summary.filter("doc_id IS NOT NULL")
+        .join(groups.select(F.col("owner").alias("node")).distinct(), "node")
         .groupBy("node").agg(F.min("doc_id").alias("doc_id")), "set-holders")
-    sets = materialize(known.join(holders, "doc_id").select("node", "text")
-                       .mapInArrow(load, "node long, shingles binary").dropDuplicates(["node"]),
-                       "candidate-sets")
+    # a filter of fixed size leaves out most other texts; the join below is exact
+    slot = F.pmod(F.hash("doc_id"), F.lit(FILTER_SLOTS))
+    passing = np.zeros(FILTER_SLOTS, bool)
+    for row in holders.groupBy(F.floor(slot / 64).alias("at")) \
+            .agg(F.bit_or(F.expr(f"shiftleft(1L, pmod(hash(doc_id), {FILTER_SLOTS}) % 64)")).alias("bits")).collect():
+        passing[64 * row["at"]:64 * row["at"] + 64] = \
+            np.unpackbits(np.array([row["bits"]], "<i8").view(np.uint8), bitorder="little")
+    wanted = spark.sparkContext.broadcast(passing)
+    sets = stored_by(
+        known.select("text", slot.alias("slot"))
+        .mapInArrow(load, "node long, profile binary, shingles binary")
+        .join(holders.select("node"), "node").dropDuplicates(["node"]), "node", "candidate-sets")
+
+    def still_open(joined: DataFrame | None) -> DataFrame:
+        """Groups of candidates that lie in different components, with one member as the centre."""
+        placed = groups.withColumn("component", F.col("owner")) if joined is None else \
+            groups.join(joined, groups.owner == joined.node, "left") \
+            .select("key", "owner", F.coalesce("component", "owner").alias("component"))
+        mixed = placed.groupBy("key").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.min(F.struct(F.xxhash64("owner"), "owner", "component")).alias("centre"),
+            F.count("*").alias("members")).filter("low != high")
+        return placed.join(mixed, "key")
+
+    def linked(pairs: DataFrame, links: DataFrame | None) -> DataFrame:
+        ordered = pairs.toDF("x", "y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        found = _similar(ordered.filter("a != b").distinct(), sets, num, den)
+        return materialize(found if links is None else found.union(links), "links")
+
+    links = linked(still_open(None).select("owner", "centre.owner"), None)
+    joined = components(links)
 
-    links = materialize(_similar(star, sets, num, den), "links")
+    rest = materialize(still_open(joined), "open-groups")
+    many = rest.filter(F.col("members") > FEW) \
+        .select(F.col("centre.owner").alias("a"), F.col("owner").alias("b"), "component").distinct()
+    many = materialize(_recentred(materialize(many, "large-groups"), sets), "large-groups")
+    links = linked(many.select("a", "b"), links)
     joined = components(links)
 
-    # members of one group of candidates that ended in different components
-    placed = groups.join(joined, groups.owner == joined.node, "left") \
-        .select("key", "owner", F.coalesce("component", "owner").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .filter("low != high").select("key")
-    placed = materialize(placed.join(mixed, "key"), "open-groups")
-    left = placed.select("key", F.col("owner").alias("a"), F.col("component").alias("ca"))
-    right = placed.select("key", F.col("owner").alias("b"), F.col("component").alias("cb"))
-    tested = star.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    open_pairs = left.join(right, "key").filter("a < b AND ca != cb").select("a", "b").distinct() \
-        .join(tested, ["a", "b"], "left_anti")
-    more = materialize(_similar(open_pairs, sets, num, den), "links")
-    if not more.isEmpty():
-        joined = components(links.union(more))
+    apart = many.drop("component").join(joined, many.b == joined.node, "left") \
+        .select("a", "b", F.coalesce("component", "b").alias("component"))
+    few = rest.filter(F.col("members") <= FEW)
+    pairs = few.join(few.select("key", F.col("owner").alias("other"), F.col("component").alias("c")), "key") \
+        .filter("owner < other AND component != c").select("owner", "other") \
+        .union(_deviations(materialize(apart, "large-groups"), sets, num, den))
+    more = linked(pairs, links)
+    if more.count() > links.count():
+        joined = components(more)
 
     members = summary.join(joined, "node", "left") \
         .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
