@@ -3,9 +3,9 @@
 Operators that compare every document with every other one by hashed keys (shingle segments,
 word windows, words) produce far more keys than documents. One Spark row for each would spend
 most of its time on row handling. Here a task packs its keys into one binary block per hash
-bucket, Spark shuffles and sorts the blocks by bucket, and the receiving task works through
-one bucket after another with numpy. Memory is bounded by a block on the sending side and by
-a bucket on the receiving side; the number of buckets follows ``spark.sql.shuffle.partitions``.
+bucket, and every bucket is a shuffle partition whose task works through it with numpy. Memory is
+bounded by a block on the sending side and by a partition on the receiving side, so
+``spark.sql.shuffle.partitions`` must suit the data, as for any other shuffle.
 
 A key shared by very many owners never meets them all in one bucket: within a block only the
 smallest owner of a key travels to the key's bucket. The others are known to have company
@@ -30,7 +30,7 @@ ALONE, SHARED, SETTLED = 0, 1, 2
 
 
 def bucket_count(spark: SparkSession) -> int:
-    return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def pack(keys: np.ndarray, data: np.ndarray, buckets: int, kind: int = ALONE,
@@ -63,20 +63,12 @@ def meet(blocks: DataFrame, handle: Callable[[Bucket], Iterator[pa.RecordBatch]]
                 for kind in {r[0] for r in rows}}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, bytes, bytes]] = []
-        current = None
-        for batch in batches:
-            for bucket, *row in zip(*(batch.column(i).to_pylist() for i in range(4))):
-                if bucket != current and held:
-                    yield from handle(unpack(held))
-                    held = []
-                current = bucket
-                held.append(tuple(row))
-        if held:
-            yield from handle(unpack(held))
+        rows = [row for batch in batches
+                for row in zip(*(batch.column(c).to_pylist() for c in ("kind", "keys", "data")))]
+        if rows:
+            yield from handle(unpack(rows))
 
-    return (blocks.repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(run, schema))
+    return blocks.repartitionById(bucket_count(blocks.sparkSession), "bucket").mapInArrow(run, schema)
 
 
 def _sorted_pairs(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

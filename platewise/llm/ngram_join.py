@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from platewise.llm.exchange import repeated_keys
 from platewise.llm.graph import components
-from platewise.llm.tables import stored_by
+from platewise.llm.tables import roughly_in, stored_by
 from platewise.llm.words import Words, blocks, mix, windows
 from platewise.sources.sinks import materialize
 
@@ -40,8 +40,6 @@ BAND_GROWTH = 1.25
 CHANCE_COST = 16
 #: Hash classes of a profile; 57 bits are shifted out to number them.
 PROFILE = 128
-#: Size of the filter that leaves out texts without candidates, in slots.
-FILTER_SLOTS = 1 << 22
 #: Members of a group of candidates that are compared one by one in the end.
 FEW = 16
 #: Members of a large group that show what most of them share.
@@ -270,7 +268,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, num: int = 80, den: int = 10
     empty set and are linked with nothing. Rows without a doc_id get a null component_id and link
     nothing. Repeated rows are equal sets. Other columns of `docs` are not used.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,7 +287,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, num: int = 80, den: int = 10
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(wanted.value[np.asarray(batch.column("slot"))]))
             for _, values, bounds in shingle_sets(batch.column("text"), size):
                 own = [values[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays([
@@ -307,16 +303,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, num: int = 80, den: int = 10
         summary.filter("doc_id IS NOT NULL")
         .join(groups.select(F.col("owner").alias("node")).distinct(), "node")
         .groupBy("node").agg(F.min("doc_id").alias("doc_id")), "set-holders")
-    # a filter of fixed size leaves out most other texts; the join below is exact
-    slot = F.pmod(F.hash("doc_id"), F.lit(FILTER_SLOTS))
-    passing = np.zeros(FILTER_SLOTS, bool)
-    for row in holders.groupBy(F.floor(slot / 64).alias("at")) \
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, pmod(hash(doc_id), {FILTER_SLOTS}) % 64)")).alias("bits")).collect():
-        passing[64 * row["at"]:64 * row["at"] + 64] = \
-            np.unpackbits(np.array([row["bits"]], "<i8").view(np.uint8), bitorder="little")
-    wanted = spark.sparkContext.broadcast(passing)
     sets = stored_by(
-        known.select("text", slot.alias("slot"))
+        roughly_in(known, holders, "doc_id").select("text")
         .mapInArrow(load, "node long, profile binary, shingles binary")
         .join(holders.select("node"), "node").dropDuplicates(["node"]), "node", "candidate-sets")
 

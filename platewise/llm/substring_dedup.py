@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from platewise.llm.exchange import repeated_keys
 from platewise.llm.rows import packed, unpacked
+from platewise.llm.tables import roughly_in
 from platewise.llm.words import Words, blocks, span_hashes, windows
+from platewise.sources.sinks import materialize
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -112,7 +114,8 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     def by_owner(keys: DataFrame) -> DataFrame:
         return keys.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list("key").alias("keys"))
 
-    near = known.join(by_owner(repeated_keys(known, half_keys)), "doc_id")
+    halves = materialize(by_owner(repeated_keys(known, half_keys)), "repeated-half-windows")
+    near = roughly_in(known, halves, "doc_id").join(halves, "doc_id")
     repeats = by_owner(repeated_keys(near, full_keys, later_only=True))
     rows = docs.select(packed(docs, "text").alias("row"), "text",
                        F.col("doc_id").cast("long").alias("doc_id"))

@@ -1,10 +1,14 @@
-"""Tables that several joins on one column read."""
+"""Keeping joins of large rows with few keys cheap."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from platewise.session import checkpoint_root, new_run_dir
 
@@ -21,3 +25,30 @@ def stored_by(df: DataFrame, column: str, name: str) -> DataFrame:
     df.repartition(parts, column).write.bucketBy(parts, column).sortBy(column) \
         .option("path", path).saveAsTable(table)
     return spark.table(table)
+
+
+#: Size of the filter that leaves out rows without a partner, in slots.
+FILTER_SLOTS = 1 << 22
+
+
+def roughly_in(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Rows whose `column` may occur in `ids`; all that do, and few others unless `ids` is large.
+
+    A bitmap of fixed size, filled by Spark, goes to every task. An exact join follows; this
+    only spares it from shuffling most of the texts.
+    """
+    slot = F.pmod(F.hash(column), F.lit(FILTER_SLOTS))
+    passing = np.zeros(FILTER_SLOTS, bool)
+    words = ids.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("at")) \
+        .agg(F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("bits"))
+    for row in words.collect():
+        passing[64 * row["at"]:64 * row["at"] + 64] = \
+            np.unpackbits(np.array([row["bits"]], "<i8").view(np.uint8), bitorder="little")
+    wanted = rows.sparkSession.sparkContext.broadcast(passing)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(wanted.value[np.asarray(batch.column("_slot"))]))
+
+    numbered = rows.withColumn("_slot", slot)
+    return numbered.mapInArrow(choose, numbered.schema).drop("_slot")
