@@ -5,7 +5,8 @@ Python; this operator covers both and yields the node table the reports need.
 
 Training, per level: every training row is routed to its current node by the tree built so
 far; each feature's value is already a bin index (bins are cut at midpoints between adjacent
-distinct training values). One aggregation produces, per (node, feature, bin), the row count
+distinct training values). Targets are summed as decimals, so the same rows give the same tree however
+they are partitioned. One aggregation produces, per (node, feature, bin), the row count
 and the sum and sum of squares of every target. Cumulative sums over the bins of that small
 table give the statistics of every candidate split; the best split per node maximises the
 decrease of impurity, where impurity is the mean over targets of the per-target variance
@@ -110,6 +111,23 @@ class TreeModel:
                 "regla": self.rule_of(nid)})
         return rows
 
+    def text(self) -> list[str]:
+        """The tree as indented lines, depth first: each branch's condition, then what follows."""
+        lines = []
+
+        def walk(node: Node) -> None:
+            indent = "|   " * node.depth + "|--- "
+            if node.feature is None:
+                values = ", ".join(f"{node.value(k):.2f}" for k in range(len(self.target_names)))
+                lines.append(f"{indent}value: [{values}] (n={node.n})")
+                return
+            for sign, child in (("<=", node.left), ("> ", node.right)):
+                lines.append(f"{indent}{self.feature_names[node.feature]} {sign} {node.threshold:.2f}")
+                walk(self.nodes[child])
+
+        walk(self.nodes[0])
+        return lines
+
     def max_depth(self) -> int:
         return max(nd.depth for nd in self.nodes.values())
 
@@ -252,8 +270,10 @@ def _grow(model: TreeModel, binned: DataFrame, thresholds: list[list[float]], bc
             *ycols)
         stats = cells.groupBy("node", F.col("fb.feat").alias("feat"), F.col("fb.bin").alias("bin")) \
             .agg(F.count("*").alias("c"),
-                 *[F.sum(y).alias(f"s{k}") for k, y in enumerate(ycols)],
-                 *[F.sum(F.col(y) * F.col(y)).alias(f"q{k}") for k, y in enumerate(ycols)])
+                 *[F.sum(F.col(y).cast("decimal(28,13)")).cast("double").alias(f"s{k}")
+                   for k, y in enumerate(ycols)],
+                 *[F.sum((F.col(y) * F.col(y)).cast("decimal(28,12)")).cast("double").alias(f"q{k}")
+                   for k, y in enumerate(ycols)])
         hist: dict[tuple[int, int], list] = {}
         for r in stats.collect():
             hist.setdefault((r["node"], r["feat"]), []).append(

@@ -18,7 +18,7 @@ from platewise.plans import (catalogue, inventory, margin, multi_model, rotation
                              ticket_model, ticketing, unified)
 from platewise.plans.sales import distinct_lines
 from platewise.session import new_run_dir
-from platewise.sources.sinks import write_parquet, write_text_lines
+from platewise.sources.sinks import write_parquet, write_lines
 from platewise.sources.tables import SCHEMAS, Tables
 
 SALES_COLUMNS = [f.name for f in SCHEMAS["ventas"].fields]
@@ -138,12 +138,7 @@ def ticket_kpi_job(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     res = ticket_model.residual_table(daily, model)
     write_parquet(res.filter(F.col("en_test")), f"{run}/predicciones_test")
     write_parquet(ticket_model.importance_table(spark, model), f"{run}/importancias")
-    rules = ticket_model.rules_table(spark, model)
-    write_text_lines(rules.orderBy("nodo").select(F.concat_ws(
-        "", F.expr("repeat('|   ', profundidad)"),
-        F.when(F.col("variable").isNull(), F.format_string("value: %.4f (n=%d)", "valor", "n"))
-        .otherwise(F.format_string("%s <= %.4f (n=%d)", "variable", "umbral", "n")))
-        .alias("line")), "line", f"{run}/reglas_arbol")
+    write_lines(spark, model.text(), f"{run}/reglas_arbol")
     write_parquet(ticket.top_days_by_channel(rows), f"{run}/top_dias")
     write_parquet(ticket.top_days_global(glob), f"{run}/top_dias_global")
     write_parquet(ticket.top_dates(glob), f"{run}/top_fechas")
@@ -224,13 +219,7 @@ def multi_kpi_model_job(spark: SparkSession, base_dir: str, out_dir: str | None
                                                key=lambda kv: (-kv[1], kv[0])),
                                         "feature string, importance double"),
                   f"{run}/importancias")
-    write_text_lines(rules.orderBy("nodo").select(F.concat_ws(
-        "", F.expr("repeat('|   ', profundidad)"),
-        F.when(F.col("variable").isNull(),
-               F.format_string("value: [%.4f, %.4f, %.4f] (n=%d)", "valor_margen",
-                               "valor_ticket", "valor_rotacion", "n"))
-        .otherwise(F.format_string("%s <= %.4f (n=%d)", "variable", "umbral", "n")))
-        .alias("line")), "line", f"{run}/reglas_arbol")
+    write_lines(spark, model.text(), f"{run}/reglas_arbol")
     return multi_model.prediction_table(preds)
 
 

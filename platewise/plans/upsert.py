@@ -2,15 +2,15 @@
 
 Layout of a table folder:
 
-* ``batches/registro_dia=<date>/`` — the lines of each recording day, appended once per batch;
-* ``_commits/`` — one record per committed recording day.
-
-Applying batches: the recording days not yet committed are written in one partitioned append
-(one folder per day, all days in parallel), then their commit records are appended. A stop
-between the two steps only means those days are applied again on restart; since the current
-table keeps, per ``id_venta``, the row with the latest ``registrado_en`` (ties: the later
-batch), applying a batch twice changes nothing. Nothing is ever deleted. The current table is
-one aggregation by line id over the committed batches.
+* ``batches/entrega=<run>/registro_dia=<date>/`` — the lines of each recording day that one
+  delivery added;
+* ``_commits/`` — one record per delivery and recording day.
+
+A delivery writes only lines that no committed one has for their recording day (by line id and
+recording time), all days in one partitioned append, and then its commit records. So a second
+delivery for a day is merged like the first, applying one again writes nothing, and lines of a delivery
+that stopped before its commit are not read and come again on restart. Nothing is ever deleted.
+The current table keeps, per ``id_venta``, the row with the latest ``registrado_en``.
 """
 
 from __future__ import annotations
@@ -33,32 +33,43 @@ def committed_days(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return read_optional(spark, f"{table_dir}/_commits")
 
 
-def apply_batches(spark: SparkSession, incoming: DataFrame, table_dir: str) -> list:
-    """Write the recording days of ``incoming`` not yet committed; return the days applied."""
-    lines = incoming.select(*UPSERT_COLUMNS, utc_date("registrado_en").alias("registro_dia"))
+def _stored(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """All lines of committed deliveries, with their recording day."""
     done = committed_days(spark, table_dir)
-    pending = lines if done is None else lines.join(
-        done.select("registro_dia").distinct(), "registro_dia", "left_anti")
-    days = sorted(r[0] for r in pending.select("registro_dia").distinct().collect())
-    if not days:
-        return []
+    if done is None:
+        return None
+    return spark.read.parquet(f"{table_dir}/batches") \
+        .join(done.select("entrega", "registro_dia").distinct(), ["entrega", "registro_dia"], "left_semi")
+
+
+def apply_batches(spark: SparkSession, incoming: DataFrame, table_dir: str) -> list:
+    """Write the lines of ``incoming`` not yet in the table; return the recording days they touch."""
+    run = uuid.uuid4().hex
+    pending = incoming.select(F.lit(run).alias("entrega"), *UPSERT_COLUMNS,
+                              utc_date("registrado_en").alias("registro_dia"))
+    stored = _stored(spark, table_dir)
+    if stored is not None:
+        key = ["registro_dia", "id_venta", "registrado_en"]
+        pending = pending.join(stored.select(*key), key, "left_anti").select(*pending.columns)
     # Rebalance by day keeps one folder per day in few files while adaptive execution splits
     # a day too large for one task.
-    pending.hint("rebalance", "registro_dia").write.mode("append").partitionBy("registro_dia") \
-        .parquet(f"{table_dir}/batches")
-    run_id = uuid.uuid4().hex
-    spark.createDataFrame([(d, run_id) for d in days], "registro_dia date, run string") \
-        .write.mode("append").parquet(f"{table_dir}/_commits")
+    pending.hint("rebalance", "registro_dia").write.mode("append") \
+        .partitionBy("entrega", "registro_dia").parquet(f"{table_dir}/batches")
+    written = read_optional(spark, f"{table_dir}/batches/entrega={run}")
+    if written is None:
+        return []
+    commits = written.select(F.col("registro_dia").cast("date").alias("registro_dia")).distinct() \
+        .withColumn("entrega", F.lit(run))
+    days = sorted(r[0] for r in commits.select("registro_dia").collect())
+    commits.coalesce(1).write.mode("append").parquet(f"{table_dir}/_commits")
     return days
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table after the last committed batch: one row per id_venta."""
-    done = committed_days(spark, table_dir)
-    if done is None:
+    stored = _stored(spark, table_dir)
+    if stored is None:
         return spark.createDataFrame([], _upsert_schema())
-    stored = spark.read.parquet(f"{table_dir}/batches")
-    stored = stored.join(done.select("registro_dia").distinct(), "registro_dia", "left_semi")
     latest = stored.groupBy("id_venta").agg(F.max_by(
         F.struct(*[c for c in UPSERT_COLUMNS if c != "id_venta"]),
         F.struct("registrado_en", "registro_dia")).alias("r"))

@@ -30,6 +30,12 @@ def write_text_lines(df: DataFrame, column: str, path: str) -> None:
     df.select(column).write.mode("errorifexists").text(path)
 
 
+def write_lines(spark: SparkSession, lines: list[str], path: str) -> None:
+    """Write a short text, such as the rules of a tree, as one file with its lines in order."""
+    rows = spark.createDataFrame(list(enumerate(lines)), "place int, line string")
+    write_text_lines(rows.coalesce(1).sortWithinPartitions("place"), "line", path)
+
+
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

@@ -64,3 +64,21 @@ def test_null_feature_goes_right(spark):
     model = fit_tree(df, [("x", F.col("x"))], ["y"], max_depth=2, min_leaf=5)
     pdf = df.select("x", "y", model.leaf().alias("leaf")).toPandas()
     assert pdf.groupby("leaf").size().sum() == 200
+
+
+def test_same_tree_for_any_partitioning(spark):
+    df = _data(spark).withColumn("twin", F.col("b"))         # two features that tie everywhere
+    feats = [(c, F.col(c)) for c in ("a", "b", "twin", "c")]
+    trees = [fit_tree(df.repartition(n), feats, ["y1", "y2"], max_depth=4, min_leaf=5).text()
+             for n in (1, 3, 7, 11)]
+    assert all(t == trees[0] for t in trees)
+
+
+def test_text_names_both_branches_depth_first(spark):
+    rows = [(float(x), float(y), 10.0 * x + y) for x in (0, 1) for y in (0, 1) for _ in range(10)]
+    df = spark.createDataFrame(rows, "x double, y double, z double")
+    model = fit_tree(df, [("x", F.col("x")), ("y", F.col("y"))], ["z"], max_depth=2, min_leaf=5)
+    leaf = "|   |   |--- value: [{:.2f}] (n=10)"
+    assert model.text() == [
+        "|--- x <= 0.50", "|   |--- y <= 0.50", leaf.format(0), "|   |--- y >  0.50", leaf.format(1),
+        "|--- x >  0.50", "|   |--- y <= 0.50", leaf.format(10), "|   |--- y >  0.50", leaf.format(11)]

@@ -55,3 +55,26 @@ def test_one_batch_with_several_days_applies_each_day_once(spark, tmp_path):
     assert applied == [dt.date(2024, 1, d) for d in (1, 2, 3)]
     rows = current(spark, path)
     assert len(rows) == 30 and rows[29].monto_linea == 34.0
+
+
+def test_later_deliveries_for_a_committed_day_are_merged(spark, tmp_path):
+    morning, night = dt.datetime(2024, 1, 1, 9, 0), dt.datetime(2024, 1, 1, 21, 0)
+    path = str(tmp_path / "sales")
+    first = [line(1, 10.0, morning)]
+    upsert.apply_batches(spark, spark.createDataFrame(first, SCHEMAS["ventas"]), path)
+    second = spark.createDataFrame([*first, line(2, 5.0, night), line(1, 11.0, night)], SCHEMAS["ventas"])
+    assert upsert.apply_batches(spark, second, path) == [D1]
+    assert {i: r.monto_linea for i, r in current(spark, path).items()} == {1: 11.0, 2: 5.0}
+
+
+def test_lines_of_a_stopped_delivery_come_again(spark, tmp_path):
+    recorded = dt.datetime(2024, 1, 1, 9, 0)
+    path = str(tmp_path / "sales")
+    upsert.apply_batches(spark, spark.createDataFrame([line(1, 10.0, recorded)], SCHEMAS["ventas"]), path)
+    lost = spark.createDataFrame([line(2, 5.0, recorded)], SCHEMAS["ventas"])
+    # what a stop between the append and its commit leaves behind
+    lost.selectExpr("'stopped' entrega", *upsert.UPSERT_COLUMNS, "date'2024-01-01' registro_dia") \
+        .write.mode("append").partitionBy("entrega", "registro_dia").parquet(f"{path}/batches")
+    assert set(current(spark, path)) == {1}
+    assert upsert.apply_batches(spark, lost, path) == [D1]
+    assert set(current(spark, path)) == {1, 2}
