@@ -24,7 +24,7 @@ from platewise.llm.words import mix
 
 BLOCK_SCHEMA = "bucket int, kind int, keys binary, data binary"
 #: Keys that a task gathers before it packs them.
-BLOCK_KEYS = 1 << 21
+BLOCK_KEYS = 1 << 19
 
 ALONE, SHARED, SETTLED = 0, 1, 2
 

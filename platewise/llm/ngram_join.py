@@ -40,6 +40,10 @@ BAND_GROWTH = 1.25
 CHANCE_COST = 16
 #: Hash classes of a profile; 57 bits are shifted out to number them.
 PROFILE = 128
+#: Linked sets share at least this many keys. Sets below SMALL_SET elements have too few segments
+#: for that and repeat their keys instead.
+LEAST_SHARED = 3
+SMALL_SET = 64
 #: Members of a group of candidates that are compared one by one in the end.
 FEW = 16
 #: Members of a large group that show what most of them share.
@@ -83,13 +87,17 @@ def band(low: int, num: int, den: int) -> tuple[int, int, int, int, int]:
     differences = (den - num) * (high + high * den // num) // (den + num)
     best: tuple = ()
     for double in range(min(differences // 2 + 2, 16)):
+        # enough segments for LEAST_SHARED keys in common; a one-deletion segment may give one for two
+        least = differences + 1 - double
+        if low >= SMALL_SET:
+            least += LEAST_SHARED - 1 if not double else 2 * LEAST_SHARED - 2
         for spared in (False, True):
-            segments, spare = max(1, differences + 1 - double), 0
+            segments, spare = max(1, least), 0
             for _ in range(4 * spared):  # more segments are smaller, which needs more spare ones
                 per = low / segments
                 small = max(0, segments - double) * math.exp(-per) * (1 + per)
                 spare = math.ceil(small + 2 * math.sqrt(small))
-                segments = max(1, differences + 1 + spare - double)
+                segments = max(1, least + spare)
             if segments < double:
                 continue
             per = low / segments
@@ -134,11 +142,17 @@ def segment_keys(values: np.ndarray, bounds: np.ndarray, num: int, den: int
         small = (count <= 1) & (number >= double[row_of])
         skip = np.bincount(row_of[small], minlength=len(rows)) <= spare
         keep = ~(small & skip[row_of])
-        yield mix(total[keep] + salt[keep]), rows[row_of[keep]]
+        found = [(total[keep] + salt[keep], row_of[keep])]
         shorter = segment < double[place]
         if shorter.any():
             at = slot[shorter]
-            yield mix(total[at] - part[shorter] + salt[at]), rows[place[shorter]]
+            found.append((total[at] - part[shorter] + salt[at], place[shorter]))
+        little = table[of[rows], 0] < SMALL_SET
+        for keys, row in found:
+            yield mix(keys), rows[row]
+            keys, row = keys[little[row]], row[little[row]]
+            for copy in range(1, LEAST_SHARED):
+                yield mix(mix(keys) + np.uint64(copy)), rows[row]
 
 
 def _profile(shingles: np.ndarray) -> np.ndarray:
@@ -298,6 +312,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, num: int = 80, den: int = 10
     summary = materialize(rows.mapInArrow(summarise, "doc_id long, n_shingles long, node long"),
                           "shingle-summary")
     groups = materialize(repeated_keys(known, index), "shared-segments")
+    for _ in range(2):
+        # what shares fewer keys than any linked pair agrees by chance
+        often = groups.groupBy("owner").count().filter(F.col("count") >= LEAST_SHARED).select("owner")
+        groups = groups.join(often, "owner")
+        met = groups.groupBy("key").agg(F.min("owner").alias("low"), F.max("owner").alias("high")) \
+            .filter("low != high").select("key")
+        groups = materialize(groups.join(met, "key"), "shared-segments")
 
     holders = materialize(
         summary.filter("doc_id IS NOT NULL")
