@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from platewise.llm.exchange import repeated_keys
 from platewise.llm.graph import components
-from platewise.llm.tables import roughly_in, stored_by
+from platewise.llm.tables import roughly_in, stored_by, wide_rows
 from platewise.llm.words import Words, blocks, mix, windows
 from platewise.sources.sinks import materialize
 
@@ -282,6 +282,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, num: int = 80, den: int = 10
     empty set and are linked with nothing. Rows without a doc_id get a null component_id and link
     nothing. Repeated rows are equal sets. Other columns of `docs` are not used.
     """
+    with wide_rows(docs.sparkSession):
+        return _grouped(docs, size, num, den)
+
+
+def _grouped(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.session import checkpoint_root, new_run_dir
@@ -34,21 +33,28 @@ FILTER_SLOTS = 1 << 22
 def roughly_in(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     """Rows whose `column` may occur in `ids`; all that do, and few others unless `ids` is large.
 
-    A bitmap of fixed size, filled by Spark, goes to every task. An exact join follows; this
-    only spares it from shuffling most of the texts.
+    A bitmap of fixed size (FILTER_SLOTS / 64 rows of one long) is broadcast. An exact join follows;
+    this only spares it from shuffling most of the texts.
     """
     slot = F.pmod(F.hash(column), F.lit(FILTER_SLOTS))
-    passing = np.zeros(FILTER_SLOTS, bool)
-    words = ids.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("at")) \
-        .agg(F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("bits"))
-    for row in words.collect():
-        passing[64 * row["at"]:64 * row["at"] + 64] = \
-            np.unpackbits(np.array([row["bits"]], "<i8").view(np.uint8), bitorder="little")
-    wanted = rows.sparkSession.sparkContext.broadcast(passing)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(wanted.value[np.asarray(batch.column("_slot"))]))
-
+    bits = ids.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("_at")) \
+        .agg(F.expr("bit_or(shiftleft(1L, slot % 64))").alias("_bits"))
     numbered = rows.withColumn("_slot", slot)
-    return numbered.mapInArrow(choose, numbered.schema).drop("_slot")
+    return numbered.join(F.broadcast(bits), F.expr("_slot div 64 = _at")) \
+        .filter("getbit(_bits, _slot % 64) = 1").select(*rows.columns)
+
+
+#: Rows of texts or shingle sets that go to a Python worker at a time.
+WIDE_ROWS = 1000
+
+
+@contextmanager
+def wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Hand at most WIDE_ROWS rows at a time to Python workers in what runs within this block."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(WIDE_ROWS, int(before)) if int(before) > 0 else WIDE_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
