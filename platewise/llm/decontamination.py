@@ -2,8 +2,9 @@
 
 Texts are turned into templates: numbers, units after a number, and names inside a sentence
 become typed placeholders. Windows of the template of a benchmark item are joined by hash with
-those of all documents. A document that covers enough of an item is reported if the words in the
-placeholders fit together: the same value in the item is the same value in the document.
+those of all documents. A window counts if the words in its placeholders are the item's own or fit
+those of the other windows at the same alignment: the same value in the item is the same value in the
+document. Documents that cover enough of an item are reported.
 
 Everything here is DataFrame expressions; no Python runs on the executors.
 """
@@ -51,12 +52,29 @@ def _windows(template: str) -> Column:
         lambda i: F.xxhash64(*(F.get(F.col(template), i + k) for k in range(WINDOW)))))
 
 
+def _touches(item_at: Column, slots: str) -> Column:
+    """Whether the window that starts at `item_at` holds one of the slots."""
+    return F.exists(slots, lambda s: s.at.between(item_at, item_at + (WINDOW - 1)))
+
+
+def _slots() -> Column:
+    """The words of item and document at each placeholder inside the windows found at one alignment."""
+    def bare(word: Column) -> Column:
+        return F.coalesce(F.regexp_replace(word, "[^\\p{L}\\d%]+$", ""), F.lit(""))
+
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda at: F.get("template", at).isin(
+        "<number>", "<unit>", "<name>") & F.exists("found", lambda i: at.between(i, i + (WINDOW - 1))))
+    return F.transform(places, lambda at: F.struct(
+        at.alias("at"), bare(F.get("words", at)).alias("item"),
+        bare(F.get("doc_words", at + F.col("shift"))).alias("doc")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of documents and benchmark items that they contain.
 
     `docs` has doc_id and text, `benchmark` item_id and text. Returns doc_id, item_id, coverage
-    (share of the item's five-word windows found, at least 0.8) and changed (whether numbers,
-    names or units differ from the item's). Each pair is reported once, also for repeated rows.
+    (share of the item's five-word windows found, at least 0.8) and changed (whether some of them are
+    found only with other numbers, names or units). Each pair is reported once, also for repeated rows.
     Null texts, rows without an id and items of fewer than five words match nothing. Other columns are not used.
     """
     items = materialize(
@@ -75,35 +93,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = texts.select("doc_id", _words(F.col("text")).alias("words")) \
         .select("doc_id", _template("words").alias("template")) \
         .select("doc_id", F.posexplode(_windows("template")).alias("doc_at", "window")) \
-        .join(known, "window").select("doc_id", "item_id", "doc_at", "item_at").distinct()
+        .join(known, "window") \
+        .groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")) \
+        .agg(F.collect_set("item_at").alias("found"))
     found = materialize(found, "benchmark-hits")
 
     sizes = items.select("item_id", (F.size("words") - (WINDOW - 1)).alias("windows"))
 
     def covered(hits: DataFrame, *more: Column) -> DataFrame:
-        return hits.groupBy("doc_id", "item_id").agg(F.count_distinct("item_at").alias("n"), *more) \
+        return hits.withColumn("item_at", F.explode("found")).groupBy("doc_id", "item_id") \
+            .agg(F.count_distinct("item_at").alias("n"), *more) \
             .join(sizes, "item_id").withColumn("coverage", F.col("n") / F.col("windows")) \
             .filter(F.col("coverage") >= COVERAGE)
 
     likely = materialize(covered(found).select("doc_id", "item_id"), "benchmark-candidates")
-    hits = found.join(likely, ["doc_id", "item_id"]).withColumn("shift", F.expr("doc_at - item_at"))
-
-    # the words at each placeholder, once per alignment of item and document
-    slots = items.select("item_id", F.posexplode(F.arrays_zip("words", "template")).alias("at", "slot")) \
-        .filter(F.col("slot.template").isin("<number>", "<unit>", "<name>")) \
-        .select("item_id", "at", F.col("slot.words").alias("item_word"))
     doc_words = texts.join(likely.select("doc_id").distinct(), "doc_id") \
-        .select("doc_id", _words(F.col("text")).alias("words"))
-    bare = "[^\\p{L}\\d%]+$"
-    pairs = hits.select("doc_id", "item_id", "shift").distinct().join(slots, "item_id") \
-        .join(doc_words, "doc_id") \
-        .select("doc_id", "item_id", "shift", F.regexp_replace("item_word", bare, "").alias("item_word"),
-                F.regexp_replace(F.get("words", F.col("at") + F.col("shift")), bare, "").alias("doc_word")) \
-        .filter("doc_word IS NOT NULL").distinct()
-    fit = pairs.groupBy("doc_id", "item_id", "shift").agg(
-        F.count("*").alias("pairs"), F.count_distinct("item_word").alias("values"),
-        F.max(F.expr("item_word != doc_word")).alias("changed"))
-    checked = hits.join(fit, ["doc_id", "item_id", "shift"], "left") \
-        .filter("pairs IS NULL OR pairs = values")
-    return covered(checked, F.max(F.coalesce("changed", F.lit(False))).alias("changed")) \
-        .select("doc_id", "item_id", "coverage", "changed")
+        .select("doc_id", _words(F.col("text")).alias("doc_words"))
+    checked = found.join(likely, ["doc_id", "item_id"]).join(items, "item_id").join(doc_words, "doc_id") \
+        .withColumn("slots", _slots()).withColumn("changes", F.filter("slots", lambda s: s.item != s.doc)) \
+        .withColumn("misfits", F.filter("changes", lambda s: F.exists(
+            "slots", lambda other: (other.item == s.item) & (other.doc != s.doc)))) \
+        .withColumn("found", F.filter("found", lambda at: ~_touches(at, "misfits")))
+    as_is = F.when(~_touches(F.col("item_at"), "changes"), F.col("item_at"))
+    return covered(checked, F.count_distinct(as_is).alias("same")) \
+        .select("doc_id", "item_id", "coverage", (F.col("same") < F.col("n")).alias("changed"))

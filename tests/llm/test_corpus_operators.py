@@ -229,6 +229,16 @@ def test_reworded_benchmark_questions(spark):
     assert found == {(1, 1): False, (2, 1): True}
 
 
+def test_benchmark_question_with_a_word_inserted(spark):
+    # an invented question for this test, with a name and a word of a date on both sides of the insertion
+    item = "Nadia sold kites to 48 of her friends in April, and then she sold half as many kites in May. " \
+        "How many kites did Nadia sell altogether in April and May?"
+    docs = spark.createDataFrame([(1, item.replace("then", "then later")), (2, item)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: (round(r.coverage, 2), r.changed) for r in find_leaks(docs, benchmark).collect()}
+    assert found == {1: (0.85, False), 2: (1.0, False)}
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     word_ids = vocabulary("word_bpe_49k.json")
