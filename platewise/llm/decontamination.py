@@ -1,7 +1,8 @@
 """Finding benchmark questions in training text, also with other numbers, names or units.
 
 Texts are turned into templates: numbers, units after a number, and names inside a sentence
-become typed placeholders. Windows of the template of a benchmark item are joined by hash with
+become typed placeholders. A capitalised word that starts a sentence is read both ways, as a word and
+as a name. Windows of the template of a benchmark item are joined by hash with
 those of all documents. A window counts if the words in its placeholders are the item's own or fit
 those of the other windows at the same alignment: the same value in the item is the same value in the
 document. Documents that cover enough of an item are reported.
@@ -29,27 +30,42 @@ def _words(text: Column) -> Column:
 
 
 def _template(words: str) -> Column:
-    """Words in lower case, with placeholders for numbers, units and names."""
+    """Words in lower case, with placeholders for numbers, units and names.
+
+    `opens` marks words that may be names as well: those with a capital that start a sentence, and the first.
+    """
 
     def canonical(word: Column, i: Column) -> Column:
         first = F.ascii(word)
         before = F.get(F.col(words), i - 1)
         plain = F.lower(word)
+
+        def reads(text: Column | str, opens: Column | bool = False) -> Column:
+            return F.struct((F.lit(text) if isinstance(text, str) else text).alias("text"),
+                            (F.lit(opens) if isinstance(opens, bool) else opens).alias("opens"))
+
         return F.when(first.between(97, 122), F.when(
-            plain.isin(UNITS) & (i > 0) & before.rlike("\\d"), "<unit>").otherwise(plain)) \
-            .when((first < 65) & word.rlike("^[^\\p{L}]*\\d"), "<number>") \
-            .when((i > 0) & (word != plain) & ~before.rlike("[.!?:|\"]$"), "<name>") \
-            .otherwise(plain)
+            plain.isin(UNITS) & (i > 0) & before.rlike("\\d"), reads("<unit>")).otherwise(reads(plain, i == 0))) \
+            .when((first < 65) & word.rlike("^[^\\p{L}]*\\d"), reads("<number>", i == 0)) \
+            .when((i > 0) & (word != plain) & ~before.rlike("[.!?:|\"]$"), reads("<name>")) \
+            .otherwise(reads(plain, (i == 0) | (word != plain)))
 
     return F.transform(F.col(words), canonical)
 
 
-def _windows(template: str) -> Column:
-    """A hash of every run of WINDOW template words."""
-    last = F.size(template) - WINDOW
-    return F.when(last >= 0, F.transform(
-        F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-        lambda i: F.xxhash64(*(F.get(F.col(template), i + k) for k in range(WINDOW)))))
+def _windows(texts: DataFrame, key: str, at: str) -> DataFrame:
+    """A hash of every run of WINDOW template words, one for each way to read the words that may be names."""
+    length = F.greatest(F.size("template") - (WINDOW - 1), F.lit(0))
+    runs = texts.select(key, F.posexplode(F.arrays_zip(
+        *(F.slice("template", k + 1, length).alias(f"w{k}") for k in range(WINDOW)))).alias(at, "run"))
+    # bit k of a reading: word k is taken as a name
+    readings = F.array(*(F.array(*(F.lit(r) for r in range(2 ** WINDOW) if r & ~opens == 0))
+                         for opens in range(2 ** WINDOW)))
+    opens = sum((F.col(f"run.w{k}.opens").cast("int") * 2 ** k for k in range(WINDOW)), F.lit(0))
+    return runs.select(key, at, "run", F.explode(F.get(readings, opens)).alias("reading")) \
+        .select(key, at, F.xxhash64(*(
+            F.when(F.col("reading").bitwiseAND(2 ** k) != 0, "<name>").otherwise(F.col(f"run.w{k}.text"))
+            for k in range(WINDOW))).alias("window"))
 
 
 def _touches(item_at: Column, slots: str) -> Column:
@@ -60,10 +76,14 @@ def _touches(item_at: Column, slots: str) -> Column:
 def _slots() -> Column:
     """The words of item and document at each placeholder inside the windows found at one alignment."""
     def bare(word: Column) -> Column:
-        return F.coalesce(F.regexp_replace(word, "[^\\p{L}\\d%]+$", ""), F.lit(""))
+        return F.coalesce(F.lower(F.regexp_replace(word, "[^\\p{L}\\d%]+$", "")), F.lit(""))
+
+    def is_slot(at: Column) -> Column:
+        word = F.get("template", at)
+        return (word.opens | word.text.isin("<number>", "<unit>", "<name>")) \
+            & F.exists("found", lambda i: at.between(i, i + (WINDOW - 1)))
 
-    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda at: F.get("template", at).isin(
-        "<number>", "<unit>", "<name>") & F.exists("found", lambda i: at.between(i, i + (WINDOW - 1))))
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), is_slot)
     return F.transform(places, lambda at: F.struct(
         at.alias("at"), bare(F.get("words", at)).alias("item"),
         bare(F.get("doc_words", at + F.col("shift"))).alias("doc")))
@@ -81,19 +101,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         benchmark.select(F.col("item_id").cast("long").alias("item_id"), _words(F.col("text")).alias("words"))
         .filter(f"item_id IS NOT NULL AND size(words) >= {WINDOW}").dropDuplicates(["item_id"])
         .withColumn("template", _template("words")), "benchmark-items")
-    # inside a document the first word of an item may look like a name
-    variant = F.concat(F.array(F.lit("<name>")), F.slice("template", 2, WINDOW - 1))
-    known = items.select("item_id", F.posexplode(_windows("template")).alias("item_at", "window")).union(
-        items.withColumn("variant", variant)
-        .select("item_id", F.lit(0), F.explode(_windows("variant")))).distinct()
-    known = materialize(known, "benchmark-windows")
+    known = materialize(_windows(items, "item_id", "item_at").distinct(), "benchmark-windows")
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text") \
         .filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    found = texts.select("doc_id", _words(F.col("text")).alias("words")) \
-        .select("doc_id", _template("words").alias("template")) \
-        .select("doc_id", F.posexplode(_windows("template")).alias("doc_at", "window")) \
-        .join(known, "window") \
+    templates = texts.select("doc_id", _words(F.col("text")).alias("words")) \
+        .select("doc_id", _template("words").alias("template"))
+    found = _windows(templates, "doc_id", "doc_at").join(known, "window") \
         .groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")) \
         .agg(F.collect_set("item_at").alias("found"))
     found = materialize(found, "benchmark-hits")

@@ -239,6 +239,18 @@ def test_benchmark_question_with_a_word_inserted(spark):
     assert found == {1: (0.85, False), 2: (1.0, False)}
 
 
+def test_benchmark_question_with_other_names_at_sentence_starts(spark):
+    # an invented question for this test
+    item = "Tom has 12 apples. Tom gives 5 to Ben. How many apples does Tom have left?"
+    renamed = item.replace("Tom", "Maria").replace("12", "30").replace("5", "8")
+    docs = spark.createDataFrame(
+        [(1, renamed), (2, f"A question: {renamed}"), (3, renamed.replace("Maria gives", "Lena gives"))],
+        "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: (r.coverage, r.changed) for r in find_leaks(docs, benchmark).collect()}
+    assert found == {1: (1.0, True), 2: (1.0, True)}
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     word_ids = vocabulary("word_bpe_49k.json")
