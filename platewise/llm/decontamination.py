@@ -5,7 +5,7 @@ become typed placeholders. A capitalised word that starts a sentence is read bot
 as a name. Windows of the template of a benchmark item are joined by hash with
 those of all documents. A window counts if the words in its placeholders are the item's own or fit
 those of the other windows at the same alignment: the same value in the item is the same value in the
-document. Documents that cover enough of an item are reported.
+document. Documents that cover enough of an item, or hold a long passage of it, are reported.
 
 Everything here is DataFrame expressions; no Python runs on the executors.
 """
@@ -23,6 +23,8 @@ UNITS = ["%", "km", "m", "cm", "mm", "kg", "g", "mg", "t", "l", "ml", "s", "min"
 #: Shares of an item's windows that differ by no more than chance from full coverage.
 COVERAGE = 0.8
 WINDOW = 5
+#: So many words of an item in one piece are a leak, however long the item is.
+PASSAGE = 13
 
 
 def _words(text: Column) -> Column:
@@ -73,6 +75,12 @@ def _touches(item_at: Column, slots: str) -> Column:
     return F.exists(slots, lambda s: s.at.between(item_at, item_at + (WINDOW - 1)))
 
 
+def _has_passage() -> Column:
+    """Whether the windows found at one alignment hold PASSAGE words without a gap."""
+    more = PASSAGE - WINDOW
+    return F.exists("found", lambda at: F.size(F.array_intersect("found", F.sequence(at, at + more))) > more)
+
+
 def _slots() -> Column:
     """The words of item and document at each placeholder inside the windows found at one alignment."""
     def bare(word: Column) -> Column:
@@ -90,11 +98,12 @@ def _slots() -> Column:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Pairs of documents and benchmark items that they contain.
+    """Pairs of documents and benchmark items that they contain, whole or in a long passage.
 
     `docs` has doc_id and text, `benchmark` item_id and text. Returns doc_id, item_id, coverage
-    (share of the item's five-word windows found, at least 0.8) and changed (whether some of them are
-    found only with other numbers, names or units). Each pair is reported once, also for repeated rows.
+    (share of the item's five-word windows found: at least 0.8, or less with 13 words of the item in one
+    piece) and changed (whether some of them are found only with other numbers, names or units). Each
+    pair is reported once, also for repeated rows.
     Null texts, rows without an id and items of fewer than five words match nothing. Other columns are not used.
     """
     items = materialize(
@@ -115,10 +124,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sizes = items.select("item_id", (F.size("words") - (WINDOW - 1)).alias("windows"))
 
     def covered(hits: DataFrame, *more: Column) -> DataFrame:
-        return hits.withColumn("item_at", F.explode("found")).groupBy("doc_id", "item_id") \
-            .agg(F.count_distinct("item_at").alias("n"), *more) \
+        return hits.withColumn("passage", _has_passage()).withColumn("item_at", F.explode("found")) \
+            .groupBy("doc_id", "item_id") \
+            .agg(F.count_distinct("item_at").alias("n"), F.max("passage").alias("passage"), *more) \
             .join(sizes, "item_id").withColumn("coverage", F.col("n") / F.col("windows")) \
-            .filter(F.col("coverage") >= COVERAGE)
+            .filter((F.col("coverage") >= COVERAGE) | F.col("passage"))
 
     likely = materialize(covered(found).select("doc_id", "item_id"), "benchmark-candidates")
     doc_words = texts.join(likely.select("doc_id").distinct(), "doc_id") \

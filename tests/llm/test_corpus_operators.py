@@ -251,6 +251,15 @@ def test_benchmark_question_with_other_names_at_sentence_starts(spark):
     assert found == {1: (1.0, True), 2: (1.0, True)}
 
 
+def test_long_passage_of_a_benchmark_item(spark):
+    item = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(59)]
+    parts = {1: item[7:52], 2: item[20:33], 3: item[20:32], 4: item[:9] + ["other"] + item[9:18]}
+    docs = spark.createDataFrame([(i, " ".join(["before", *p, "after"])) for i, p in parts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: round(r.coverage * 55) for r in find_leaks(docs, benchmark).collect()}
+    assert found == {1: 41, 2: 9}
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     word_ids = vocabulary("word_bpe_49k.json")
