@@ -4,15 +4,14 @@ Spark ML has no multi-output tree, and its single-output tree exposes no node st
 Python; this operator covers both and yields the node table the reports need.
 
 Training, per level: every training row is routed to its current node by the tree built so
-far; each feature's value is already a bin index (bins are cut at midpoints between adjacent
-distinct training values). Targets are summed as decimals, so the same rows give the same tree however
-they are partitioned. One aggregation produces, per (node, feature, bin), the row count
-and the sum and sum of squares of every target. Cumulative sums over the bins of that small
-table give the statistics of every candidate split; the best split per node maximises the
-decrease of impurity, where impurity is the mean over targets of the per-target variance
-(targets are not rescaled). Both children must keep ``min_leaf`` training rows. The driver
-only receives that histogram (open nodes × features × bins rows), so its memory is bounded by
-the tree and bin sizes whatever the data size. Predictions are a nested ``CASE WHEN``
+far. One aggregation produces, per (node, feature, value), the row count and the sum and sum of
+squares of every target; running sums over the values give the statistics of every candidate
+split. The best split per node maximises the decrease of impurity, where impurity is the mean
+over targets of the per-target variance (targets are not rescaled); ties go to the first feature
+and the smallest value. Both children must keep ``min_leaf`` training rows. Targets are summed as
+decimals, so the same rows give the same tree however they are partitioned. Every distinct
+training value is a candidate, and thresholds lie midway to the next larger one. The candidates
+are ranked in Spark: the driver only receives one row per open node. Predictions are a nested ``CASE WHEN``
 column (whole-stage codegen, no UDF).
 
 Rows with a null feature value go to the right child (``x <= threshold`` is not true).
@@ -22,11 +21,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-import numpy as np
-
 from pyspark import StorageLevel
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -40,7 +36,7 @@ class Node:
     sumsq: list[float]
     feature: int | None = None
     threshold: float | None = None
-    bin: int | None = None
+    cut: float | None = None
     left: int | None = None
     right: int | None = None
     gain: float = 0.0
@@ -132,214 +128,121 @@ class TreeModel:
         return max(nd.depth for nd in self.nodes.values())
 
 
-def _midpoints(values: list[float]) -> list[float]:
-    vals = sorted(set(values))
-    return [(a + b) / 2.0 for a, b in zip(vals, vals[1:])]
-
-
-def candidate_thresholds(data: DataFrame, cols: list[str], max_bins: int) -> list[list[float]]:
-    """Sorted thresholds per feature: midpoints between adjacent distinct training values.
-
-    A feature with at most ``max_bins`` distinct values gets every midpoint. Otherwise
-    ``max_bins - 1`` approximate quantiles pick the cut values, and each threshold is the
-    midpoint between a cut value and the next larger training value.
-    """
-    approx = data.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first().asDict()
-    low = [c for c in cols if approx[c] <= 2 * max_bins]
-    high = [c for c in cols if c not in low]
-    aggs = [F.array_sort(F.collect_set(c)).alias(c) for c in low]
-    probs = [i / max_bins for i in range(1, max_bins)]
-    aggs += [F.percentile_approx(c, probs, 10000).alias(c) for c in high]
-    found = data.agg(*aggs).first().asDict() if aggs else {}
-    out: dict[str, list[float]] = {}
-    again = []
-    for c in low:
-        vals = [v for v in (found[c] or []) if v is not None]
-        if len(vals) <= max_bins:
-            out[c] = _midpoints(vals)
-        else:
-            again.append(c)
-    if again:
-        more = data.agg(*[F.percentile_approx(c, probs, 10000).alias(c) for c in again]) \
-            .first().asDict()
-        found.update(more)
-        high += again
-    if high:
-        cuts = {c: sorted({v for v in (found[c] or []) if v is not None}) for c in high}
-        above = _next_above(data, high, cuts)
-        for c in high:
-            th = [(q + above[(c, i)]) / 2.0 for i, q in enumerate(cuts[c]) if (c, i) in above]
-            out[c] = sorted(set(th))
-    return [out[c] for c in cols]
-
-
-def _cuts_below(x: Column, cuts: list[float], lo: int, hi: int) -> Column:
-    """Number of ``cuts`` smaller than ``x`` (cuts sorted), as a balanced CASE search."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(x > F.lit(cuts[mid]), _cuts_below(x, cuts, mid + 1, hi)) \
-        .otherwise(_cuts_below(x, cuts, lo, mid))
-
-
-def _next_above(data: DataFrame, cols: list[str], cuts: dict[str, list[float]]
-                ) -> dict[tuple[str, int], float]:
-    """Smallest training value above each cut, keyed by (column, cut index).
-
-    A value with k cuts below it lies in (cut[k-1], cut[k]]; the smallest value of interval
-    k is therefore the next value above cut k-1. One aggregation over (column, interval)
-    finds them all; its result has at most columns × (cuts + 1) rows.
-    """
-    cells = [F.struct(F.lit(i).alias("feat"), _cuts_below(F.col(c), cuts[c], 0, len(cuts[c]))
-                      .alias("k"), F.col(c).alias("v"))
-             for i, c in enumerate(cols) if cuts[c]]
-    if not cells:
-        return {}
-    exploded = data.select(F.explode(F.array(*cells)).alias("x")).select("x.*")
-    valid = F.col("v").isNotNull() & ~F.isnan("v")
-    mins = exploded.filter(valid & (F.col("k") > 0)).groupBy("feat", "k") \
-        .agg(F.min("v").alias("m")).collect()
-    return {(cols[r["feat"]], r["k"] - 1): r["m"] for r in mins}
-
-
 def fit_tree(df: DataFrame, features: list[tuple[str, Column]], targets: list[str],
-             max_depth: int, min_leaf: int, max_bins: int = 64,
+             max_depth: int, min_leaf: int, max_bins: int | None = None,
              rel_min_gain: float = 1e-12) -> TreeModel:
     """Grow a regression tree on ``df`` (the training rows).
 
     ``features`` are (name, column expression) pairs; ``targets`` are target columns. Rows
-    with a null target are left out.
+    with a null target are left out. ``max_bins`` has no effect: every value is a candidate.
     """
-    p, kt = len(features), len(targets)
-    fcols = [f"f{i}" for i in range(p)]
-    ycols = [f"y{k}" for k in range(kt)]
-    base = df.select(*[expr.cast("double").alias(fcols[i]) for i, (_, expr) in enumerate(features)],
+    fcols = [f"f{i}" for i in range(len(features))]
+    ycols = [f"y{k}" for k in range(len(targets))]
+    base = df.select(*[F.coalesce(expr.cast("double"), F.lit(float("nan"))).alias(fcols[i])
+                       for i, (_, expr) in enumerate(features)],
                      *[F.col(t).cast("double").alias(ycols[k]) for k, t in enumerate(targets)])
     for y in ycols:
         base = base.filter(F.col(y).isNotNull())
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
     model = TreeModel([n for n, _ in features], [e.cast("double") for _, e in features], targets)
     try:
-        thresholds = candidate_thresholds(base, fcols, max_bins)
-        bcols = [f"b{i}" for i in range(p)]
-        splits = [[-float("inf")] + th + [float("inf")] for th in thresholds]
-        with_nan = base.select(*[F.coalesce(F.col(c), F.lit(float("nan"))).alias(c) for c in fcols],
-                               *ycols)
-        binned = Bucketizer(splitsArray=splits, inputCols=fcols, outputCols=bcols,
-                            handleInvalid="keep").transform(with_nan)
-        binned = binned.select(*[F.col(b).cast("int").alias(b) for b in bcols], *ycols) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        _grow(model, binned, thresholds, bcols, ycols, max_depth, min_leaf, rel_min_gain)
-        binned.unpersist()
+        _grow(model, base, fcols, ycols, max_depth, min_leaf, rel_min_gain)
     finally:
         base.unpersist()
     return model
 
 
-def _route_bins(model: TreeModel, node_id: int, bcols: list[str]) -> Column:
+def _route_rows(model: TreeModel, node_id: int, fcols: list[str]) -> Column:
     node = model.nodes[node_id]
     if node.feature is None:
         return F.lit(node_id)
-    return F.when(F.col(bcols[node.feature]) <= F.lit(node.bin),
-                  _route_bins(model, node.left, bcols)) \
-        .otherwise(_route_bins(model, node.right, bcols))
+    return F.when(F.col(fcols[node.feature]) <= F.lit(node.cut), _route_rows(model, node.left, fcols)) \
+        .otherwise(_route_rows(model, node.right, fcols))
 
 
-def _grow(model: TreeModel, binned: DataFrame, thresholds: list[list[float]], bcols, ycols,
-          max_depth: int, min_leaf: int, rel_min_gain: float) -> None:
-    """Grow the tree level by level.
+def _sse(stats: str, kt: int) -> Column:
+    """Mean over targets of the sum of squared deviations, from a struct of n, s0.., q0.."""
+    n = F.col(f"{stats}.n")
+    total = sum((F.col(f"{stats}.q{k}") - F.col(f"{stats}.s{k}") * F.col(f"{stats}.s{k}") / n
+                 for k in range(kt)), F.lit(0.0))
+    return F.when(n > 0, total / kt).otherwise(0.0)
 
-    Per level one Spark job aggregates the rows of the open nodes into per-(node, feature,
-    bin) statistics. That histogram has at most open nodes × features × bins rows whatever
-    the data size, and the split search over it (prefix sums over the bins of each feature)
-    runs on the driver.
-    """
+
+def _best_splits(routed: DataFrame, fcols: list[str], ycols: list[str], largest: list[float | None],
+                 min_leaf: int) -> DataFrame:
+    """One row per node: its totals and its best split (null if no split keeps ``min_leaf`` rows)."""
+    kt = len(ycols)
+    cells = routed.select("node", *ycols, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("feat"), F.col(c).alias("x"), F.lit(largest[i]).cast("double").alias("largest"))
+        for i, c in enumerate(fcols)])).alias("cell")).select("node", "cell.*", *ycols)
+    sums = {"n": F.count("*")}
+    sums |= {f"s{k}": F.sum(F.col(y).cast("decimal(28,13)")) for k, y in enumerate(ycols)}
+    sums |= {f"q{k}": F.sum((F.col(y) * F.col(y)).cast("decimal(28,12)")) for k, y in enumerate(ycols)}
+    values = cells.groupBy("node", "feat", "largest", "x").agg(*[c.alias(name) for name, c in sums.items()])
+    group = Window.partitionBy("node", "feat")
+    below = group.orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def exact(name: str, over) -> Column:
+        # one digit less than the widest decimal, so that differences keep all decimal places
+        return F.sum(name).over(over).cast(f"decimal(37,{12 if name[0] == 'q' else 13})")
+
+    found = values.select("node", "feat", "largest", "x", *[exact(c, below).alias(f"l_{c}") for c in sums],
+                          *[exact(c, group).alias(f"t_{c}") for c in sums])
+    splits = found.select(
+        "node", "feat", "largest", "x",
+        F.struct(*[F.col(f"t_{c}").cast("double").alias(c) for c in sums]).alias("total"),
+        F.struct(*[F.col(f"l_{c}").cast("double").alias(c) for c in sums]).alias("left"),
+        F.struct(*[(F.col(f"t_{c}") - F.col(f"l_{c}")).cast("double").alias(c) for c in sums]).alias("right"))
+    allowed = (F.col("x") < F.col("largest")) & (F.col("left.n") >= min_leaf) & (F.col("right.n") >= min_leaf)
+    gain = _sse("total", kt) - (_sse("left", kt) + _sse("right", kt))
+    return splits.groupBy("node").agg(
+        F.max("total").alias("total"),
+        F.max(F.when(allowed, F.struct(gain.alias("gain"), (-F.col("feat")).alias("feat"), (-F.col("x")).alias("x"),
+                                       "left", "right"))).alias("best"),
+        F.max(_sse("total", kt)).alias("sse"))
+
+
+def _grow(model: TreeModel, base: DataFrame, fcols: list[str], ycols: list[str], max_depth: int,
+          min_leaf: int, rel_min_gain: float) -> None:
+    """Grow the tree level by level: one job finds the best splits, one the values next to them."""
     kt = len(ycols)
-    n_thr = [len(th) for th in thresholds]
+    known = [F.when(~F.isnan(c), F.col(c)) for c in fcols]
+    largest = list(base.agg(F.count("*"), *[F.max(x) for x in known]).first())[1:]
+
+    def node(node_id: int, parent: int | None, depth: int, stats) -> Node:
+        return Node(node_id, parent, depth, int(stats["n"]), [stats[f"s{k}"] for k in range(kt)],
+                    [stats[f"q{k}"] for k in range(kt)])
+
     open_nodes = [0]
     next_id = 1
     depth = 0
     while open_nodes:
-        route = _route_bins(model, 0, bcols) if model.nodes else F.lit(0)
-        routed = binned.select(route.alias("node"), *bcols, *ycols) \
-            .filter(F.col("node").isin(open_nodes))
-        cells = routed.select(
-            "node",
-            F.explode(F.array(*[F.struct(F.lit(i).alias("feat"), F.col(b).alias("bin"))
-                                for i, b in enumerate(bcols)])).alias("fb"),
-            *ycols)
-        stats = cells.groupBy("node", F.col("fb.feat").alias("feat"), F.col("fb.bin").alias("bin")) \
-            .agg(F.count("*").alias("c"),
-                 *[F.sum(F.col(y).cast("decimal(28,13)")).cast("double").alias(f"s{k}")
-                   for k, y in enumerate(ycols)],
-                 *[F.sum((F.col(y) * F.col(y)).cast("decimal(28,12)")).cast("double").alias(f"q{k}")
-                   for k, y in enumerate(ycols)])
-        hist: dict[tuple[int, int], list] = {}
-        for r in stats.collect():
-            hist.setdefault((r["node"], r["feat"]), []).append(
-                (r["bin"], [float(r["c"])] + [r[f"s{k}"] for k in range(kt)]
-                 + [r[f"q{k}"] for k in range(kt)]))
-        best: dict[int, tuple] = {}
-        totals: dict[int, np.ndarray] = {}
-        for (nid, feat) in sorted(hist):
-            entries = sorted(hist[(nid, feat)], key=lambda e: e[0])
-            bins = np.array([e[0] for e in entries])
-            cum = np.cumsum(np.array([e[1] for e in entries], dtype=float), axis=0)
-            tot = cum[-1]
-            totals[nid] = tot
-            left, right = cum, tot[None, :] - cum
-            gains = _sse_np(tot[None, :], kt) - _sse_np(left, kt) - _sse_np(right, kt)
-            ok = (bins < n_thr[feat]) & (left[:, 0] >= min_leaf) & (right[:, 0] >= min_leaf)
-            if not ok.any():
-                continue
-            gains = np.where(ok, gains, -np.inf)
-            i = int(np.argmax(gains))
-            if nid not in best or gains[i] > best[nid][0]:
-                best[nid] = (float(gains[i]), feat, int(bins[i]), left[i], tot)
-        new_open = []
-        for nid in sorted(open_nodes):
-            if nid not in totals:
-                continue
-            tot = totals[nid]
-            if nid not in model.nodes:
-                model.nodes[nid] = Node(nid, None, 0, int(tot[0]), list(tot[1:1 + kt]),
-                                        list(tot[1 + kt:]))
-            node = model.nodes[nid]
-            if depth >= max_depth or nid not in best:
-                continue
-            gain, f, b, left, _ = best[nid]
-            sse_parent = float(_sse_np(tot[None, :], kt)[0])
-            if gain <= rel_min_gain * max(abs(sse_parent), 1e-300):
-                continue
-            right = tot - left
-            node.feature, node.bin, node.threshold, node.gain = f, b, thresholds[f][b], gain
-            children = []
-            for stats_vec in (left, right):
-                children.append(Node(next_id, nid, depth + 1, int(round(stats_vec[0])),
-                                     list(stats_vec[1:1 + kt]), list(stats_vec[1 + kt:])))
+        route = _route_rows(model, 0, fcols) if model.nodes else F.lit(0)
+        routed = base.select(route.alias("node"), *fcols, *ycols).filter(F.col("node").isin(open_nodes))
+        rows = sorted(_best_splits(routed, fcols, ycols, largest, min_leaf).collect(), key=lambda r: r["node"])
+        if not model.nodes:
+            model.nodes[0] = node(0, None, 0, rows[0]["total"]) if rows \
+                else Node(0, None, 0, 0, [0.0] * kt, [0.0] * kt)
+        rows = [r for r in rows if depth < max_depth and r["best"] is not None
+                and r["best"]["gain"] > rel_min_gain * max(abs(r["sse"]), 1e-300)]
+        if not rows:
+            break
+        cuts = [(-r["best"]["feat"], -r["best"]["x"]) for r in rows]
+        above = base.agg(*[F.min(F.when(F.col(fcols[f]) > F.lit(x), known[f])).alias(f"a{i}")
+                           for i, (f, x) in enumerate(cuts)]).first()
+        open_nodes = []
+        for r, (f, x), following in zip(rows, cuts, above):
+            split = model.nodes[r["node"]]
+            split.feature, split.cut, split.threshold, split.gain = f, x, (x + following) / 2.0, r["best"]["gain"]
+            split.left, split.right = next_id, next_id + 1
+            for stats in (r["best"]["left"], r["best"]["right"]):
+                child = model.nodes[next_id] = node(next_id, split.id, depth + 1, stats)
                 next_id += 1
-            node.left, node.right = children[0].id, children[1].id
-            for child in children:
-                model.nodes[child.id] = child
                 if child.depth < max_depth and child.n >= 2 * min_leaf:
-                    new_open.append(child.id)
-        if not model.nodes:
-            model.nodes[0] = Node(0, None, 0, 0, [0.0] * kt, [0.0] * kt)
-        open_nodes = new_open
+                    open_nodes.append(child.id)
         depth += 1
 
 
-def _sse_np(m: np.ndarray, kt: int) -> np.ndarray:
-    """Mean over targets of the within-node sum of squared deviations, per row of stats."""
-    n = m[:, 0]
-    safe = np.where(n > 0, n, 1.0)
-    total = np.zeros(len(m))
-    for k in range(kt):
-        s, q = m[:, 1 + k], m[:, 1 + kt + k]
-        total += np.where(n > 0, q - s * s / safe, 0.0)
-    return total / kt
-
-
 def node_table(spark: SparkSession, model: TreeModel, value_names: list[str]) -> DataFrame:
     """The tree as rows: nodo, padre, profundidad, variable, umbral, n, values, importancia,
     regla."""

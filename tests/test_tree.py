@@ -66,6 +66,13 @@ def test_null_feature_goes_right(spark):
     assert pdf.groupby("leaf").size().sum() == 200
 
 
+def test_best_split_among_many_values(spark):
+    df = spark.range(5000).select(F.col("id").cast("double").alias("x"), (F.col("id") > 1234).cast("double").alias("y"))
+    model = fit_tree(df, [("x", F.col("x"))], ["y"], max_depth=1, min_leaf=5)
+    assert [(r["umbral"], r["n"], r["valores"]) for r in model.node_rows()] == [
+        (1234.5, 5000, [0.7530]), (None, 1235, [0.0]), (None, 3765, [1.0])]
+
+
 def test_same_tree_for_any_partitioning(spark):
     df = _data(spark).withColumn("twin", F.col("b"))         # two features that tie everywhere
     feats = [(c, F.col(c)) for c in ("a", "b", "twin", "c")]
