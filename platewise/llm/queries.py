@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm.decontamination import find_leaks
+from platewise.llm.exact_copies import mark_copies
 from platewise.llm.language import identify, learn_languages
+from platewise.llm.manifest import check_rows
 from platewise.llm.ngram_join import near_duplicates
 from platewise.llm.packing import pack_documents
+from platewise.llm.periodic_runs import shorten_runs
 from platewise.llm.quality import rate, train
 from platewise.llm.scoring import score_documents
 from platewise.llm.substring_dedup import remove_repeats
@@ -112,3 +115,38 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that contain benchmark items."""
     return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which document of every group of equal texts stays: the one with the largest id."""
+    docs = read_table(spark, sf_dir, "documents").select(
+        "doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    return mark_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def changed_rows(docs: DataFrame) -> DataFrame:
+    """Check every document against the manifest of the table.
+
+    `n_chars` is the value that the manifest was built with, `n_chars_now` the one found today.
+    """
+    return check_rows(docs, ["doc_id", "source", "lang", "n_chars", "text"], {"n_chars": "n_chars_now"}) \
+        .select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"),
+                "folded_root", "verified")
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words per document: the one repeated most often, and digests of all."""
+    most = F.expr("""get(array_sort(runs, (a, b) -> case
+        when a.length * b.period > b.length * a.period then -1
+        when a.length * b.period < b.length * a.period then 1
+        when a.start != b.start then if(a.start < b.start, -1, 1)
+        else if(a.period < b.period, -1, if(a.period > b.period, 1, 0)) end), 0)""")
+    listed = F.expr(r"""concat_ws('', transform(
+        runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')))""")
+    return shorten_runs(docs.select("doc_id", "text")) \
+        .select("doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("most"),
+                F.sha2(listed, 256).alias("runs_sha256"),
+                F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256")) \
+        .select("doc_id", "n_runs", "most.start", "most.length", "most.period",
+                F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+                "runs_sha256", "collapsed_sha256")
