@@ -63,7 +63,7 @@ def test_copies_equal_brute_force(spark, rows):
 
 
 def test_clashing_identifiers_are_replaced(spark):
-    docs = spark.createDataFrame([(i, f"text {i % 30}") for i in range(60)], "doc_id long, text string")
+    docs = spark.createDataFrame([(i, f"row {i % 30}") for i in range(60)], "doc_id long, text string")
     assert _clash(docs.select("text"), key=0, width=1)
     assert {(r.doc_id, r.keep_id, r.group_size) for r in mark_copies(docs, width=1).collect()} \
         == {(i, i % 30 + 30, 2) for i in range(60)}
