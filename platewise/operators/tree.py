@@ -4,22 +4,30 @@ Spark ML has no multi-output tree, and its single-output tree exposes no node st
 Python; this operator covers both and yields the node table the reports need.
 
 Training, per level: every training row is routed to its current node by the tree built so
-far. One aggregation produces, per (node, feature, value), the row count and the sum and sum of
-squares of every target; running sums over the values give the statistics of every candidate
-split. The best split per node maximises the decrease of impurity, where impurity is the mean
-over targets of the per-target variance (targets are not rescaled); ties go to the first feature
-and the smallest value. Both children must keep ``min_leaf`` training rows. Targets are summed as
-decimals, so the same rows give the same tree however they are partitioned. Every distinct
-training value is a candidate, and thresholds lie midway to the next larger one. The candidates
-are ranked in Spark: the driver only receives one row per open node. Predictions are a nested ``CASE WHEN``
-column (whole-stage codegen, no UDF).
+far. One aggregation produces, per (node, feature, value), the row count and the sum of every
+target; running sums over the values give both sides of every candidate split. The best split
+per node maximises the decrease of impurity, where impurity is the mean over targets of the
+per-target variance (targets are not rescaled). That decrease only depends on the counts and
+means of both sides. Ties go to the first feature and the smallest value. Both children must
+keep ``min_leaf`` training rows. Every distinct training value is a candidate, and thresholds lie
+midway to the next larger one. The candidates are ranked in Spark: the driver only receives one row
+per open node. Zeros, which fill most indicator columns, are not sent: what a node's other values
+leave of its totals is theirs. Predictions are a nested ``CASE WHEN`` column (whole-stage codegen,
+no UDF).
+
+For the search, targets are counted in whole units of a decimal place fine enough to give the
+largest about seven digits; the values of the nodes are summed as decimals from the targets
+themselves. Whole numbers and decimals add up alike in any order, so the same rows give the same tree
+however they are partitioned.
 
 Rows with a null feature value go to the right child (``x <= threshold`` is not true).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+import math
+from dataclasses import asdict, dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,8 +40,7 @@ class Node:
     parent: int | None
     depth: int
     n: int
-    sums: list[float]
-    sumsq: list[float]
+    values: list[float]
     feature: int | None = None
     threshold: float | None = None
     cut: float | None = None
@@ -41,8 +48,15 @@ class Node:
     right: int | None = None
     gain: float = 0.0
 
-    def value(self, k: int) -> float:
-        return self.sums[k] / self.n if self.n else 0.0
+
+#: A feature: its name, its column, and for an indicator the level of that column it stands for.
+Input = tuple[str, str, str | None]
+
+
+def columns_of(inputs: list[Input]) -> list[tuple[str, Column]]:
+    """The features as (name, column expression) pairs."""
+    return [(name, F.col(column) if level is None
+             else F.when(F.col(column) == F.lit(level), 1.0).otherwise(0.0)) for name, column, level in inputs]
 
 
 @dataclass
@@ -51,6 +65,20 @@ class TreeModel:
     feature_exprs: list[Column]
     target_names: list[str]
     nodes: dict[int, Node] = field(default_factory=dict)
+    inputs: list[Input] = field(default_factory=list)
+
+    # --- saving --------------------------------------------------------------------------
+    def to_json(self) -> str:
+        """The model as text; only for models fitted by ``fit_tree_on``."""
+        return json.dumps({"inputs": self.inputs, "targets": self.target_names,
+                           "nodes": [asdict(node) for node in self.nodes.values()]})
+
+    @classmethod
+    def from_json(cls, text: str) -> TreeModel:
+        saved = json.loads(text)
+        inputs = [tuple(i) for i in saved["inputs"]]
+        return cls([name for name, *_ in inputs], [c.cast("double") for _, c in columns_of(inputs)],
+                   saved["targets"], {n["id"]: Node(**n) for n in saved["nodes"]}, inputs)
 
     # --- prediction ----------------------------------------------------------------------
     def _route(self, node_id: int, leaf_value) -> Column:
@@ -63,7 +91,7 @@ class TreeModel:
 
     def predict(self, k: int = 0) -> Column:
         """Column with the prediction of target ``k`` (training mean of the row's leaf)."""
-        return self._route(0, lambda nd: F.lit(float(nd.value(k))))
+        return self._route(0, lambda nd: F.lit(float(nd.values[k])))
 
     def leaf(self) -> Column:
         """Column with the id of the row's leaf."""
@@ -102,7 +130,7 @@ class TreeModel:
                 "nodo": nd.id, "padre": nd.parent, "profundidad": nd.depth,
                 "variable": self.feature_names[nd.feature] if split else None,
                 "umbral": float(nd.threshold) if split else None, "n": int(nd.n),
-                "valores": [float(nd.value(k)) for k in range(len(self.target_names))],
+                "valores": list(nd.values),
                 "importancia": (nd.gain / total) if (split and total > 0) else 0.0,
                 "regla": self.rule_of(nid)})
         return rows
@@ -114,7 +142,7 @@ class TreeModel:
         def walk(node: Node) -> None:
             indent = "|   " * node.depth + "|--- "
             if node.feature is None:
-                values = ", ".join(f"{node.value(k):.2f}" for k in range(len(self.target_names)))
+                values = ", ".join(f"{node.values[k]:.2f}" for k in range(len(self.target_names)))
                 lines.append(f"{indent}value: [{values}] (n={node.n})")
                 return
             for sign, child in (("<=", node.left), ("> ", node.right)):
@@ -128,13 +156,22 @@ class TreeModel:
         return max(nd.depth for nd in self.nodes.values())
 
 
+def fit_tree_on(df: DataFrame, numeric: list[str], categorical: list[str], targets: list[str],
+                train: Column, max_depth: int, min_leaf: int) -> TreeModel:
+    """Grow a tree on the rows of ``df`` where ``train`` is true, from numeric columns and one
+    indicator per level of the categorical ones. The model can be saved."""
+    inputs = [(c, c, None) for c in numeric] + indicators(df, categorical)
+    model = fit_tree(df.filter(train), columns_of(inputs), targets, max_depth, min_leaf)
+    model.inputs = inputs
+    return model
+
+
 def fit_tree(df: DataFrame, features: list[tuple[str, Column]], targets: list[str],
-             max_depth: int, min_leaf: int, max_bins: int | None = None,
-             rel_min_gain: float = 1e-12) -> TreeModel:
+             max_depth: int, min_leaf: int) -> TreeModel:
     """Grow a regression tree on ``df`` (the training rows).
 
     ``features`` are (name, column expression) pairs; ``targets`` are target columns. Rows
-    with a null target are left out. ``max_bins`` has no effect: every value is a candidate.
+    with a null target are left out.
     """
     fcols = [f"f{i}" for i in range(len(features))]
     ycols = [f"y{k}" for k in range(len(targets))]
@@ -146,101 +183,114 @@ def fit_tree(df: DataFrame, features: list[tuple[str, Column]], targets: list[st
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
     model = TreeModel([n for n, _ in features], [e.cast("double") for _, e in features], targets)
     try:
-        _grow(model, base, fcols, ycols, max_depth, min_leaf, rel_min_gain)
+        _grow(model, base, fcols, ycols, max_depth, min_leaf)
+        _set_values(model, base, fcols, ycols)
     finally:
         base.unpersist()
     return model
 
 
-def _route_rows(model: TreeModel, node_id: int, fcols: list[str]) -> Column:
+# The search is written as SQL text: it has many terms, and each costs Python far more as a Column.
+
+def _node_of(model: TreeModel, fcols: list[str], node_id: int = 0) -> str:
+    """SQL for the id of the node that a training row has reached so far."""
     node = model.nodes[node_id]
     if node.feature is None:
-        return F.lit(node_id)
-    return F.when(F.col(fcols[node.feature]) <= F.lit(node.cut), _route_rows(model, node.left, fcols)) \
-        .otherwise(_route_rows(model, node.right, fcols))
-
-
-def _sse(stats: str, kt: int) -> Column:
-    """Mean over targets of the sum of squared deviations, from a struct of n, s0.., q0.."""
-    n = F.col(f"{stats}.n")
-    total = sum((F.col(f"{stats}.q{k}") - F.col(f"{stats}.s{k}") * F.col(f"{stats}.s{k}") / n
-                 for k in range(kt)), F.lit(0.0))
-    return F.when(n > 0, total / kt).otherwise(0.0)
-
-
-def _best_splits(routed: DataFrame, fcols: list[str], ycols: list[str], largest: list[float | None],
-                 min_leaf: int) -> DataFrame:
-    """One row per node: its totals and its best split (null if no split keeps ``min_leaf`` rows)."""
-    kt = len(ycols)
-    cells = routed.select("node", *ycols, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("feat"), F.col(c).alias("x"), F.lit(largest[i]).cast("double").alias("largest"))
-        for i, c in enumerate(fcols)])).alias("cell")).select("node", "cell.*", *ycols)
-    sums = {"n": F.count("*")}
-    sums |= {f"s{k}": F.sum(F.col(y).cast("decimal(28,13)")) for k, y in enumerate(ycols)}
-    sums |= {f"q{k}": F.sum((F.col(y) * F.col(y)).cast("decimal(28,12)")) for k, y in enumerate(ycols)}
-    values = cells.groupBy("node", "feat", "largest", "x").agg(*[c.alias(name) for name, c in sums.items()])
-    group = Window.partitionBy("node", "feat")
-    below = group.orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def exact(name: str, over) -> Column:
-        # one digit less than the widest decimal, so that differences keep all decimal places
-        return F.sum(name).over(over).cast(f"decimal(37,{12 if name[0] == 'q' else 13})")
-
-    found = values.select("node", "feat", "largest", "x", *[exact(c, below).alias(f"l_{c}") for c in sums],
-                          *[exact(c, group).alias(f"t_{c}") for c in sums])
-    splits = found.select(
-        "node", "feat", "largest", "x",
-        F.struct(*[F.col(f"t_{c}").cast("double").alias(c) for c in sums]).alias("total"),
-        F.struct(*[F.col(f"l_{c}").cast("double").alias(c) for c in sums]).alias("left"),
-        F.struct(*[(F.col(f"t_{c}") - F.col(f"l_{c}")).cast("double").alias(c) for c in sums]).alias("right"))
-    allowed = (F.col("x") < F.col("largest")) & (F.col("left.n") >= min_leaf) & (F.col("right.n") >= min_leaf)
-    gain = _sse("total", kt) - (_sse("left", kt) + _sse("right", kt))
-    return splits.groupBy("node").agg(
-        F.max("total").alias("total"),
-        F.max(F.when(allowed, F.struct(gain.alias("gain"), (-F.col("feat")).alias("feat"), (-F.col("x")).alias("x"),
-                                       "left", "right"))).alias("best"),
-        F.max(_sse("total", kt)).alias("sse"))
+        return str(node_id)
+    return f"IF({fcols[node.feature]} <= {node.cut!r}D, {_node_of(model, fcols, node.left)}, " \
+           f"{_node_of(model, fcols, node.right)})"
 
 
-def _grow(model: TreeModel, base: DataFrame, fcols: list[str], ycols: list[str], max_depth: int,
-          min_leaf: int, rel_min_gain: float) -> None:
-    """Grow the tree level by level: one job finds the best splits, one the values next to them."""
-    kt = len(ycols)
-    known = [F.when(~F.isnan(c), F.col(c)) for c in fcols]
-    largest = list(base.agg(F.count("*"), *[F.max(x) for x in known]).first())[1:]
+#: Largest target in whole units; sums of 2 ** 39 rows still fit 64 bits.
+LARGEST_UNITS = 1 << 24
 
-    def node(node_id: int, parent: int | None, depth: int, stats) -> Node:
-        return Node(node_id, parent, depth, int(stats["n"]), [stats[f"s{k}"] for k in range(kt)],
-                    [stats[f"q{k}"] for k in range(kt)])
 
-    open_nodes = [0]
+def _best_splits(routed: DataFrame, totals: DataFrame, fcols: list[str], scales: list[float],
+                 largest: list[float | None], min_leaf: int) -> DataFrame:
+    """The best split of each node; none for a node that no split leaves ``min_leaf`` rows on both sides.
+
+    ``routed`` has the rows with their node and their targets in whole units, ``totals`` the count
+    and sums of each node.
+    """
+    sums = ["n"] + [f"u{k}" for k in range(len(scales))]
+    cells = ", ".join(f"struct({i} AS feat, {c} AS x)" for i, c in enumerate(fcols))
+    values = routed.selectExpr("node", f"explode(filter(array({cells}), c -> c.x != 0)) AS cell", "1L AS n",
+                               *sums[1:]) \
+        .groupBy("node", "cell.feat", "cell.x").agg({c: "sum" for c in sums}) \
+        .selectExpr("node", "feat", "x", *[f"`sum({c})` AS {c}" for c in sums])
+    zeros = totals.selectExpr("node", f"explode(sequence(0, {len(fcols) - 1})) AS feat", "0D AS x", *sums)
+    # The row for zero brings the node's totals; the other values take their part from it.
+    group = "OVER (PARTITION BY node, feat)"
+    full = values.unionByName(zeros).selectExpr(
+        "node", "feat", "x", *[f"sum(IF(x = 0, {c}, 0)) {group} AS t_{c}" for c in sums],
+        *[f"IF(x = 0, 2 * {c} - sum({c}) {group}, {c}) AS own_{c}" for c in sums])
+    below = "OVER (PARTITION BY node, feat ORDER BY x ROWS UNBOUNDED PRECEDING)"
+    splits = full.selectExpr("*", *[f"sum(own_{c}) {below} AS l_{c}" for c in sums]) \
+        .selectExpr("*", *[f"t_{c} - l_{c} AS r_{c}" for c in sums])
+    limits = ", ".join("CAST(NULL AS DOUBLE)" if v is None else f"{v!r}D" for v in largest)
+    least = max(1, min_leaf)
+    apart = " + ".join(f"pow((l_u{k} / l_n - r_u{k} / r_n) / {scale!r}D, 2)" for k, scale in enumerate(scales))
+    sides = ", ".join(f"struct({', '.join(f'{s}_{c} AS {c}' for c in sums)}) AS {s}" for s in "lr")
+    return splits.filter(f"x < get(array({limits}), feat) AND l_n >= {least} AND r_n >= {least}") \
+        .selectExpr("node", f"struct(l_n / t_n * r_n * ({apart}) / {len(scales)} AS gain, -feat AS feat, -x AS x, "
+                            f"{sides}) AS split") \
+        .groupBy("node").agg(F.max("split").alias("best")).select("node", "best.*").filter("gain > 0")
+
+
+def _grow(model: TreeModel, base: DataFrame, fcols: list[str], ycols: list[str], max_depth: int,
+          min_leaf: int) -> None:
+    """Grow the tree level by level: one job finds the best splits, one the values next to them."""
+    n, *most = base.selectExpr("count(*)", *[f"max(abs({y}))" for y in ycols],
+                               *[f"max(nanvl({c}, NULL))" for c in fcols]).first()
+    model.nodes[0] = Node(0, None, 0, n, [])
+    if not n:
+        return
+    most, largest = most[:len(ycols)], most[len(ycols):]
+    scales = [10.0 ** math.floor(math.log10(LARGEST_UNITS / m)) if m else 1.0 for m in most]
+    units = [f"CAST(round({y} * {scale!r}D) AS LONG) AS u{k}" for k, (y, scale) in enumerate(zip(ycols, scales))]
+    names = [f"u{k}" for k in range(len(ycols))]
+    open_nodes = {0: (n, *base.selectExpr(*units).selectExpr(*[f"sum({u})" for u in names]).first())}
     next_id = 1
-    depth = 0
-    while open_nodes:
-        route = _route_rows(model, 0, fcols) if model.nodes else F.lit(0)
-        routed = base.select(route.alias("node"), *fcols, *ycols).filter(F.col("node").isin(open_nodes))
-        rows = sorted(_best_splits(routed, fcols, ycols, largest, min_leaf).collect(), key=lambda r: r["node"])
-        if not model.nodes:
-            model.nodes[0] = node(0, None, 0, rows[0]["total"]) if rows \
-                else Node(0, None, 0, 0, [0.0] * kt, [0.0] * kt)
-        rows = [r for r in rows if depth < max_depth and r["best"] is not None
-                and r["best"]["gain"] > rel_min_gain * max(abs(r["sse"]), 1e-300)]
+    for depth in range(max_depth):
+        if not open_nodes:
+            break
+        totals = base.sparkSession.createDataFrame(
+            [(node, *stats) for node, stats in open_nodes.items()],
+            "node int, n long, " + ", ".join(f"{u} long" for u in names))
+        routed = base.selectExpr(f"{_node_of(model, fcols)} AS node", *fcols, *units) \
+            .filter(f"node IN ({', '.join(map(str, open_nodes))})")
+        rows = sorted(_best_splits(routed, totals, fcols, scales, largest, min_leaf).collect(),
+                      key=lambda r: r["node"])
         if not rows:
             break
-        cuts = [(-r["best"]["feat"], -r["best"]["x"]) for r in rows]
-        above = base.agg(*[F.min(F.when(F.col(fcols[f]) > F.lit(x), known[f])).alias(f"a{i}")
-                           for i, (f, x) in enumerate(cuts)]).first()
-        open_nodes = []
+        cuts = [(-r["feat"], -r["x"]) for r in rows]
+        above = base.selectExpr(*[f"min(IF({fcols[f]} > {x!r}D, nanvl({fcols[f]}, NULL), NULL)) AS a{i}"
+                                  for i, (f, x) in enumerate(cuts)]).first()
+        open_nodes = {}
         for r, (f, x), following in zip(rows, cuts, above):
             split = model.nodes[r["node"]]
-            split.feature, split.cut, split.threshold, split.gain = f, x, (x + following) / 2.0, r["best"]["gain"]
+            split.feature, split.cut, split.threshold, split.gain = f, x, (x + following) / 2.0, r["gain"]
             split.left, split.right = next_id, next_id + 1
-            for stats in (r["best"]["left"], r["best"]["right"]):
-                child = model.nodes[next_id] = node(next_id, split.id, depth + 1, stats)
+            for stats in (r["l"], r["r"]):
+                model.nodes[next_id] = Node(next_id, split.id, depth + 1, stats["n"], [])
+                if stats["n"] >= 2 * min_leaf:
+                    open_nodes[next_id] = tuple(stats)
                 next_id += 1
-                if child.depth < max_depth and child.n >= 2 * min_leaf:
-                    open_nodes.append(child.id)
-        depth += 1
+
+
+def _set_values(model: TreeModel, base: DataFrame, fcols: list[str], ycols: list[str]) -> None:
+    """Give every node the mean of its rows' targets."""
+    leaves = base.selectExpr(f"{_node_of(model, fcols)} AS node",
+                             *[f"CAST({y} AS DECIMAL(28,13)) AS {y}" for y in ycols]) \
+        .groupBy("node").sum(*ycols).collect()
+    sums = {node: [0] * len(ycols) for node in model.nodes}
+    for leaf, *found in leaves:
+        node = model.nodes[leaf]
+        while node is not None:
+            sums[node.id] = [a + b for a, b in zip(sums[node.id], found)]
+            node = model.nodes.get(node.parent)
+    for node in model.nodes.values():
+        node.values = [float(total) / node.n if node.n else 0.0 for total in sums[node.id]]
 
 
 def node_table(spark: SparkSession, model: TreeModel, value_names: list[str]) -> DataFrame:
@@ -266,12 +316,13 @@ def one_hot(df: DataFrame, column: str, prefix: str | None = None) -> list[tuple
 def one_hot_many(df: DataFrame, columns: list[str], prefixes: list[str] | None = None
                  ) -> list[tuple[str, Column]]:
     """Indicator features for several categorical columns, their levels found in one job."""
+    return columns_of(indicators(df, columns, prefixes))
+
+
+def indicators(df: DataFrame, columns: list[str], prefixes: list[str] | None = None) -> list[Input]:
+    """One input per level of the categorical columns, in the order of the level's text."""
     names = prefixes or columns
     found = df.agg(*[F.array_sort(F.collect_set(c)).alias(f"_l{i}")
                      for i, c in enumerate(columns)]).first()
-    feats = []
-    for i, (column, name) in enumerate(zip(columns, names)):
-        levels = sorted(v for v in (found[f"_l{i}"] or []) if v is not None)
-        feats += [(f"{name}_{lev}", F.when(F.col(column) == F.lit(lev), 1.0).otherwise(0.0))
-                  for lev in levels]
-    return feats
+    return [(f"{name}_{level}", column, level) for i, (column, name) in enumerate(zip(columns, names))
+            for level in sorted(v for v in (found[f"_l{i}"] or []) if v is not None)]

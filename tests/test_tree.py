@@ -27,7 +27,7 @@ def _data(spark, n=600, seed=3):
 def test_single_target_matches_spark_ml(spark):
     df = _data(spark)
     feats = [("a", F.col("a")), ("b", F.col("b")), ("c", F.col("c"))]
-    model = fit_tree(df, feats, ["y1"], max_depth=4, min_leaf=5, max_bins=1000)
+    model = fit_tree(df, feats, ["y1"], max_depth=4, min_leaf=5)
     vec = VectorAssembler(inputCols=["a", "b", "c"], outputCol="v").transform(df)
     ml = DecisionTreeRegressor(featuresCol="v", labelCol="y1", maxDepth=4, minInstancesPerNode=5,
                                maxBins=1000).fit(vec)
@@ -40,7 +40,7 @@ def test_single_target_matches_spark_ml(spark):
 def test_multi_target_laws(spark):
     df = _data(spark, n=800, seed=5)
     feats = [("a", F.col("a")), ("b", F.col("b")), ("c", F.col("c"))]
-    model = fit_tree(df, feats, ["y1", "y2"], max_depth=3, min_leaf=10, max_bins=16)
+    model = fit_tree(df, feats, ["y1", "y2"], max_depth=3, min_leaf=10)
     rows = model.node_rows()
     by = {r["nodo"]: r for r in rows}
     assert max(r["profundidad"] for r in rows) <= 3
