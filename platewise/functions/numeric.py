@@ -41,11 +41,6 @@ def mean_cents_rounded(sum_cents: Column | str, count: Column | str) -> Column:
     return from_cents(div_round_half_away(sum_cents, count))
 
 
-def round_half_away(c: Column | str, digits: int) -> Column:
-    """Round a double to ``digits`` decimals, halves away from zero (on its decimal text)."""
-    return F.round(col_of(c), digits)
-
-
 def safe_div(num: Column | str, den: Column | str) -> Column:
     """``num / den`` as double, null when ``den`` is 0 or null."""
     n, d = col_of(num), col_of(den)

@@ -13,7 +13,8 @@ on the driver by an eigen-decomposition with a relative cut-off (pseudo-inverse)
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,14 @@ class LinearModel:
     numeric_coef: dict[str, float]
     level_coef: dict[str, dict[str, float]] = field(default_factory=dict)
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> LinearModel:
+        saved = json.loads(text)
+        return cls(**saved | {"categorical": [tuple(c) for c in saved["categorical"]]})
+
     def feature_names(self) -> list[str]:
         names = list(self.numeric)
         for col, prefix in self.categorical:

@@ -21,13 +21,6 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rango") -
     return ranked.select(rank_col, *[c for c in df.columns])
 
 
-def top_k_per_group(df: DataFrame, k: int, group: list[str], order: list[Column],
-                    rank_col: str = "rango") -> DataFrame:
-    """The first ``k`` rows of every group by ``order``, with the rank within the group."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
-
-
 def first_per_key(df: DataFrame, key: list[str], order_col: str) -> DataFrame:
     """One row per ``key``: the row with the smallest ``order_col`` (a unique column).
 

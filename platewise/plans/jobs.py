@@ -1,149 +1,218 @@
-"""Jobs: the end-to-end runs that write clean tables and dashboard exports.
+"""Jobs: the end-to-end runs that write clean tables, models and dashboard exports.
 
-Every run writes into a new folder ``<output root>/<job>/run-<time>-<id>`` (see
-``platewise.session``), so a run never removes or overwrites data, and a rerun after a stop
-writes the same tables again from the same inputs. Each job returns its main table read back
-from what it wrote, which also cuts the lineage for whatever the caller does next.
+Every job writes into a run (see ``platewise.plans.runs``): by default a new folder, or the one given
+as ``out_dir``. A job takes from its run what an earlier job or a stopped attempt has finished, and
+writes the rest. So several jobs in one run fit each model once, and starting a job again on its
+folder completes it. Each job returns its main table read back from what it wrote, which also cuts
+the lineage for whatever the caller does next.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from zlib import crc32
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.dates import weekday_abbrev
-from platewise.operators.split import held_out
+from platewise.functions.frames import same_rows
+from platewise.functions.rules import regex_contains_ci
+from platewise.operators.linear import LinearModel
 from platewise.operators.stats import equal_width_histogram, regression_summary
+from platewise.operators.tree import TreeModel
 from platewise.plans import (catalogue, inventory, margin, multi_model, rotation, ticket,
                              ticket_model, ticketing, unified)
+from platewise.plans.runs import Run, open_run
 from platewise.plans.sales import distinct_lines
-from platewise.session import new_run_dir
-from platewise.sources.sinks import write_parquet, write_lines
+from platewise.sources.sinks import write_lines
 from platewise.sources.tables import SCHEMAS, Tables
 
 SALES_COLUMNS = [f.name for f in SCHEMAS["ventas"].fields]
 CHANNELS = ["local", "pension"]
 
 
-def _summary(spark: SparkSession, job: str, tables: dict[str, tuple[DataFrame, str]]
-             ) -> DataFrame:
-    rows = [(job, name, df.count(), path) for name, (df, path) in tables.items()]
-    return spark.createDataFrame(rows, "job string, tabla string, filas long, ruta string")
+# --- loads -------------------------------------------------------------------------------
 
+CLEAN = "limpia"
 
-# --- loads -------------------------------------------------------------------------------
 
-def clean_sales(ventas: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean lines, quarantined lines), one row per line id in each.
+def checked_sales(ventas: DataFrame) -> DataFrame:
+    """One row per line id with ``motivo``, null for clean lines.
 
     A line is bad when its quantity is below 1 or its channel is not exactly 'local' or
     'pension'. A missing weekday is filled from the date; all other values pass unchanged.
     """
-    lines = distinct_lines(ventas, SALES_COLUMNS)
     reason = (F.when(F.col("cantidad").isNull() | (F.col("cantidad") < 1), "cantidad_invalida")
               .when(~F.coalesce(F.col("modalidad").isin(*CHANNELS), F.lit(False)),
                     "modalidad_invalida"))
-    tagged = lines.withColumn("motivo", reason)
-    clean = tagged.filter(F.col("motivo").isNull()).withColumn(
-        "dia_semana", F.coalesce(F.col("dia_semana"), weekday_abbrev("fecha"))) \
-        .select(*SALES_COLUMNS)
-    return clean, tagged.filter(F.col("motivo").isNotNull())
+    return distinct_lines(ventas, SALES_COLUMNS).withColumn("motivo", reason).withColumn(
+        "dia_semana", F.coalesce(F.col("dia_semana"), weekday_abbrev("fecha")))
+
+
+def _by_state(checked: DataFrame) -> DataFrame:
+    """Checked rows to be written once, clean ones and each kind of bad ones in folders of their own."""
+    return checked.withColumn("estado", F.coalesce("motivo", F.lit(CLEAN))).drop("motivo")
+
+
+def _clean(written: DataFrame, columns: list[str]) -> DataFrame:
+    return written.filter(F.col("estado") == CLEAN).select(*columns)
 
 
-def sales_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def sales_load(spark: SparkSession, base_dir: str, out_dir: str | Run | None = None) -> DataFrame:
     """Load sale lines by their declared schema, quarantine bad rows, write one row per line."""
-    run = out_dir or new_run_dir(spark, "sales_load")
-    clean, bad = clean_sales(Tables(spark, base_dir).ventas)
-    write_parquet(bad, f"{run}/quarantine")
-    return write_parquet(clean, f"{run}/ventas_clean")
+    run = open_run(spark, "sales_load", out_dir)
+    ventas = Tables(spark, base_dir).ventas
+    return _clean(run.table("ventas", lambda: _by_state(checked_sales(ventas)), ["estado"]), SALES_COLUMNS)
 
 
-def ticket_lines_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
+def ticket_lines_load(spark: SparkSession, base_dir: str, out_dir: str | Run | None = None
                       ) -> DataFrame:
     """Load ticket lines with their ticket, quarantine orphans, report unknown customers."""
-    run = out_dir or new_run_dir(spark, "ticket_lines_load")
+    run = open_run(spark, "ticket_lines_load", out_dir)
     t = Tables(spark, base_dir)
-    clean, quarantine, unknown = ticketing.lines_with_tickets(t.detalle_ticket, t.tickets,
-                                                              t.platos, t.clientes)
-    write_parquet(quarantine, f"{run}/quarantine")
-    write_parquet(unknown, f"{run}/tickets_cliente_desconocido")
-    return write_parquet(clean, f"{run}/detalle_clean")
+    run.table("tickets_cliente_desconocido",
+              lambda: ticketing.tickets_with_unknown_customer(t.tickets, t.clientes))
+    lines = run.table("detalle_ticket", lambda: _by_state(
+        ticketing.lines_with_tickets(t.detalle_ticket, t.tickets, t.platos)), ["estado"])
+    return _clean(lines, ticketing.LINE_COLUMNS)
 
 
-def inventory_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def inventory_load(spark: SparkSession, base_dir: str, out_dir: str | Run | None = None) -> DataFrame:
     """Load stock counts, quarantine unknown ingredients, keep the latest recount."""
-    run = out_dir or new_run_dir(spark, "inventory_load")
+    run = open_run(spark, "inventory_load", out_dir)
     t = Tables(spark, base_dir)
     clean, quarantine = inventory.clean_counts(t.inventario_diario, t.insumos)
-    write_parquet(quarantine, f"{run}/quarantine")
-    return write_parquet(clean, f"{run}/inventario_clean")
+    run.table("inventario_cuarentena", lambda: quarantine)
+    return run.table("inventario", lambda: clean)
 
 
-def catalogue_seed_job(spark: SparkSession, base_dir: str, out_dir: str | None = None
+def catalogue_seed_job(spark: SparkSession, base_dir: str, out_dir: str | Run | None = None
                        ) -> DataFrame:
     """Validate recipes, quarantine lines that cannot be costed, write the portion costs."""
-    run = out_dir or new_run_dir(spark, "catalogue_seed_job")
+    run = open_run(spark, "catalogue_seed_job", out_dir)
     t = Tables(spark, base_dir)
-    write_parquet(catalogue.recipe_reject_table(t.recetas_detalle, t.insumos),
-                  f"{run}/recetas_rechazadas")
-    costs = catalogue.portion_costs(t.platos, t.recetas_detalle, t.insumos)
-    return write_parquet(costs, f"{run}/costo_porcion")
+    run.table("recetas_rechazadas", lambda: catalogue.recipe_reject_table(t.recetas_detalle, t.insumos))
+    return run.table("costo_porcion", lambda: catalogue.portion_costs(t.platos, t.recetas_detalle, t.insumos))
 
 
-def monthly_rollup_job(spark: SparkSession, base_dir: str, out_dir: str | None = None
+def monthly_rollup_job(spark: SparkSession, base_dir: str, out_dir: str | Run | None = None
                        ) -> DataFrame:
     """Roll ticket lines up to units per month and dish and store the rollup."""
-    run = out_dir or new_run_dir(spark, "monthly_rollup_job")
     t = Tables(spark, base_dir)
-    return write_parquet(ticketing.monthly_units(t.detalle_ticket, t.tickets),
-                         f"{run}/rotacion_insumos")
+    return open_run(spark, "monthly_rollup_job", out_dir).table(
+        "rotacion_insumos", lambda: ticketing.monthly_units(t.detalle_ticket, t.tickets))
+
+
+# --- tables and models that several jobs of a run share ------------------------------------
+
+def margin_results(run: Run, t: Tables) -> tuple[LinearModel, DataFrame, DataFrame]:
+    """(margin model, its predictions, dish table with residuals)."""
+    daily = run.table("margen_diario", lambda: margin.margin_split(margin.daily_dish_rows(t.ventas, t.platos)))
+    model = run.model("modelo_margen", LinearModel, lambda: margin.fit_margin_model(daily))
+    preds = run.table("predicciones_margen", lambda: margin.predictions_table(daily, model))
+    return model, preds, run.table("margen_platos", lambda: margin.dish_table_with_residuals(daily, preds))
+
+
+def ticket_results(run: Run, t: Tables) -> tuple[DataFrame, DataFrame, TreeModel]:
+    """(daily tickets in whole cents, rows of the ticket tree, ticket tree)."""
+    rows = run.table("ticket_diario_centimos", lambda: ticket.daily_rows(t.ventas))
+    daily = ticket_model.model_rows(rows)
+    return rows, daily, run.model("modelo_ticket", TreeModel, lambda: ticket_model.fit_ticket_tree(daily))
+
+
+def rotation_results(run: Run, t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(monthly rotation, ingredient classes, last known category per ingredient)."""
+    monthly = run.table("kpi3_rotacion_mensual", lambda: rotation.rotation_monthly_table(t))
+    classes = run.table("clases_insumos", lambda: rotation.class_table(
+        rotation.rotation_classes(rotation.profile(monthly))))
+    return monthly, classes, run.table(
+        "categorias_insumos", lambda: rotation.ingredient_last_category(t.inventario_diario, t.insumos))
+
+
+def wide_results(run: Run, t: Tables) -> DataFrame:
+    """The wide line-level dataset, written by month."""
+    return run.table("dataset_unificado", lambda: unified.wide_dataset(t).hint("rebalance", "mes"), ["mes"])
+
+
+def multi_results(run: Run, t: Tables) -> tuple[TreeModel, DataFrame]:
+    """(multi-output tree, its predictions for every line)."""
+    lines = run.table("entrada_modelo_unico", lambda: multi_model.model_rows(wide_results(run, t)))
+    model = run.model("modelo_unico", TreeModel, lambda: multi_model.fit_multi_tree(lines))
+    return model, run.table("predicciones_modelo_unico", lambda: multi_model.line_predictions(lines, model))
+
+
+def _save_tree(run: Run, model: TreeModel, name: str) -> None:
+    """Importances and rules of a tree, the rules as a text file."""
+    run.table(f"importancias_{name}", lambda: ticket_model.importance_table(run.spark, model))
+    run.file(f"reglas_{name}", lambda path: write_lines(run.spark, model.text(), path))
 
 
 # --- KPI jobs ----------------------------------------------------------------------------
 
-def margin_kpi_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+#: Business tables by file name, each with the order of its rows.
+Ordered = dict[str, tuple[DataFrame, list[str | Column]]]
+
+
+def margin_tables(dishes: DataFrame) -> Ordered:
+    unit, sold = F.col("margen_unitario"), F.col("ventas_totales").desc()
+    return {
+        "top_rentables": (margin.ranking_export(margin.ranked_dishes(dishes, best=True), dishes),
+                          [unit.desc(), sold, "tipo_plato"]),
+        "menos_rentables": (margin.ranking_export(margin.ranked_dishes(dishes, best=False), dishes),
+                            [unit.asc(), sold, "tipo_plato"]),
+        "candidatos_ajuste_precio": (margin.price_candidate_table(dishes), [sold, "residual_prom", "tipo_plato"])}
+
+
+def ticket_tables(rows: DataFrame, daily: DataFrame, tree: TreeModel) -> Ordered:
+    best, days = F.col("ticket_promedio").desc(), ticket.global_daily_rows(rows)
+    return {
+        "kpi2_resumen_final": (ticket_model.business_table(daily, tree), ["fecha", "modalidad"]),
+        "kpi2_top_dias": (ticket.top_days_by_channel(rows).select("modalidad", "dia_semana", "ticket_promedio"),
+                          ["modalidad", best, "dia_semana"]),
+        "kpi2_top_dias_global": (ticket.top_days_global(days).select("dia_semana", "ticket_promedio"),
+                                 [best, "dia_semana"]),
+        "kpi2_top_fechas": (ticket.top_dates(days).select("fecha", "dia_semana", "ticket_promedio",
+                                                          "num_clientes", "total_ventas_dia"), [best, "fecha"]),
+        "kpi2_estabilidad_modalidad": (ticket.stability(rows).withColumnRenamed("cv_pct", "cv_%"),
+                                       ["modalidad", "`cv_%`", "dia_semana"])}
+
+
+def rotation_tables(monthly: DataFrame, classes: DataFrame) -> Ordered:
+    place = F.array_position(F.array(*[F.lit(c) for c in rotation.CLASS_LABELS]), F.col("clase_rotacion"))
+    return {
+        "kpi3_rotacion_mensual": (monthly, ["insumo", "mes"]),
+        "kpi3_clusters_insumos_mensual": (classes.drop("id_insumo"),
+                                          ["clase_rotacion", F.col("rotacion_mensual_prom").desc(), "insumo"]),
+        "kpi3_centroides_mensual": (rotation.centroids(classes).select(
+            "rotacion_mensual_prom", "consumo_total_prom", "costo_unitario",
+            (place - 1).cast("int").alias("cluster"), "clase_rotacion"), ["cluster"])}
+
+
+def _write_all(run: Run, tables: Ordered) -> Ordered:
+    return {name: (run.table(name, lambda table=table: table), order) for name, (table, order) in tables.items()}
+
+
+def margin_kpi_job(spark: SparkSession, base_dir: str, out_dir: str | Run | None = None) -> DataFrame:
     """Daily dish margins, the margin model, the dish table, rankings and price candidates."""
-    run = out_dir or new_run_dir(spark, "margin_kpi_job")
-    t = Tables(spark, base_dir)
-    daily = write_parquet(margin.margin_split(margin.daily_dish_rows(t.ventas, t.platos)),
-                          f"{run}/margen_diario")
-    model = margin.fit_margin_model(daily)
-    preds = write_parquet(margin.predictions_table(daily, model), f"{run}/predicciones")
-    write_parquet(preds.filter(F.col("en_test")).select("fecha", "item", "margen_real",
-                                                        "margen_predicho"),
-                  f"{run}/resultados_test")
-    write_parquet(margin.coefficients_table(spark, model), f"{run}/coeficientes")
-    write_parquet(regression_summary(preds.filter(F.col("en_test")), "margen_real",
-                                     "margen_predicho"), f"{run}/metricas")
-    dishes = margin.dish_table_with_residuals(daily, preds)
-    plain = margin.dish_table(daily)
-    write_parquet(margin.ranked_dishes(plain, best=True), f"{run}/top_rentables")
-    write_parquet(margin.ranked_dishes(plain, best=False), f"{run}/menos_rentables")
-    write_parquet(margin.price_candidate_table(dishes), f"{run}/candidatos_ajuste_precio")
-    return write_parquet(margin.dish_kpi_table(dishes), f"{run}/platos")
-
-
-def ticket_kpi_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    run = open_run(spark, "margin_kpi_job", out_dir)
+    model, preds, dishes = margin_results(run, Tables(spark, base_dir))
+    test = preds.filter(F.col("en_test"))
+    run.table("resultados_margen", lambda: test.select("fecha", "item", "margen_real", "margen_predicho"))
+    run.table("coeficientes", lambda: margin.coefficients_table(spark, model))
+    run.table("metricas_margen", lambda: regression_summary(test, "margen_real", "margen_predicho"))
+    _write_all(run, margin_tables(dishes))
+    return run.table("platos", lambda: margin.dish_kpi_table(dishes))
+
+
+def ticket_kpi_job(spark: SparkSession, base_dir: str, out_dir: str | Run | None = None) -> DataFrame:
     """Daily average ticket, the ticket tree, classes and advice, and the report tables."""
-    run = out_dir or new_run_dir(spark, "ticket_kpi_job")
-    t = Tables(spark, base_dir)
-    rows = write_parquet(ticket.daily_rows(t.ventas), f"{run}/_daily_rows")
-    write_parquet(ticket.daily_table(rows), f"{run}/ticket_diario")
-    glob = ticket.global_daily_rows(rows)
-    write_parquet(glob.drop("tp_dec"), f"{run}/ticket_diario_global")
-    daily = rows.select("fecha", "modalidad", "dia_semana", "num_clientes",
-                        (F.col("tp_c") / 100.0).alias("ticket_promedio"),
-                        held_out(["fecha", "modalidad"]).alias("en_test"))
-    model = ticket_model.fit_ticket_tree(daily)
-    res = ticket_model.residual_table(daily, model)
-    write_parquet(res.filter(F.col("en_test")), f"{run}/predicciones_test")
-    write_parquet(ticket_model.importance_table(spark, model), f"{run}/importancias")
-    write_lines(spark, model.text(), f"{run}/reglas_arbol")
-    write_parquet(ticket.top_days_by_channel(rows), f"{run}/top_dias")
-    write_parquet(ticket.top_days_global(glob), f"{run}/top_dias_global")
-    write_parquet(ticket.top_dates(glob), f"{run}/top_fechas")
-    write_parquet(ticket.stability(rows), f"{run}/estabilidad_modalidad")
-    return write_parquet(ticket_model.business_table(daily, model), f"{run}/resumen_final")
+    run = open_run(spark, "ticket_kpi_job", out_dir)
+    rows, daily, tree = ticket_results(run, Tables(spark, base_dir))
+    run.table("ticket_diario", lambda: ticket.daily_table(rows))
+    run.table("ticket_diario_global", lambda: ticket.global_daily_rows(rows).drop("tp_dec"))
+    run.table("predicciones_ticket", lambda: ticket_model.residual_table(daily, tree).filter(F.col("en_test")))
+    _save_tree(run, tree, "ticket")
+    return _write_all(run, ticket_tables(rows, daily, tree))["kpi2_resumen_final"][0]
 
 
 def ticket_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,115 +220,128 @@ def ticket_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return ticket.channel_report(ticket.daily_rows(Tables(spark, base_dir).ventas))
 
 
-def rotation_kpi_job(spark: SparkSession, base_dir: str, out_dir: str | None = None
-                     ) -> DataFrame:
+def rotation_kpi_job(spark: SparkSession, base_dir: str, out_dir: str | Run | None = None) -> DataFrame:
     """Monthly rotation, ingredient profiles and k-means rotation classes."""
-    run = out_dir or new_run_dir(spark, "rotation_kpi_job")
-    t = Tables(spark, base_dir)
-    monthly = write_parquet(rotation.rotation_monthly_table(t), f"{run}/rotacion_mensual")
-    classes = rotation.class_table(rotation.rotation_classes(rotation.profile(monthly)))
-    classes = write_parquet(classes, f"{run}/clusters_insumos")
-    write_parquet(rotation.centroids(classes), f"{run}/centroides")
+    run = open_run(spark, "rotation_kpi_job", out_dir)
+    monthly, classes, _ = rotation_results(run, Tables(spark, base_dir))
+    _write_all(run, rotation_tables(monthly, classes))
     return classes
 
 
 def rotation_report_job(spark: SparkSession, base_dir: str, categoria: str | None = None,
-                        out_dir: str | None = None) -> DataFrame:
-    """Ingredients per rotation class, optionally for categories matching a text."""
-    run = out_dir or new_run_dir(spark, "rotation_report_job")
-    t = Tables(spark, base_dir)
-    monthly = write_parquet(rotation.rotation_monthly_table(t), f"{run}/_rotacion_mensual")
-    classes = write_parquet(rotation.class_table(rotation.rotation_classes(
-        rotation.profile(monthly))), f"{run}/_clases")
-    cats = rotation.ingredient_last_category(t.inventario_diario, t.insumos)
-    write_parquet(rotation.header(monthly), f"{run}/encabezado")
-    kept = classes.join(cats, "id_insumo", "left")
+                        out_dir: str | Run | None = None) -> DataFrame:
+    """Ingredients per rotation class, optionally for categories matching a text.
+
+    Every text has report tables of its own in the run.
+    """
+    run = open_run(spark, "rotation_report_job", out_dir)
+    monthly, classes, categories = rotation_results(run, Tables(spark, base_dir))
+    kept = classes.join(categories, "id_insumo", "left")
     if categoria:
-        from platewise.functions.rules import regex_contains_ci
         kept = kept.filter(regex_contains_ci("categoria", categoria))
-    write_parquet(rotation.top_by_class(kept), f"{run}/top_por_clase")
-    write_parquet(rotation.advice(kept), f"{run}/consejos")
-    return write_parquet(rotation.class_report(classes, cats, categoria), f"{run}/resumen_clases")
+    part = f"informe_rotacion_{crc32((categoria or '').encode()):08x}"
+    run.table(f"{part}/encabezado", lambda: rotation.header(monthly))
+    run.table(f"{part}/top_por_clase", lambda: rotation.top_by_class(kept))
+    run.table(f"{part}/consejos", lambda: rotation.advice(kept))
+    return run.table(f"{part}/resumen", lambda: rotation.class_report(classes, categories, categoria))
+
+
+def dashboard_export_job(spark: SparkSession, base_dir: str, out_dir: str | Run | None = None) -> DataFrame:
+    """Write the business tables of the three KPIs as CSV files and compare each with its table.
+
+    The tables grow with the calendar and the catalogue, not with sales, so each is one file.
+    Returns per file its rows and whether it reads back unchanged. The last known category of
+    every ingredient is exported beside them, for reports from the files.
+    """
+    run = open_run(spark, "dashboard_export_job", out_dir)
+    t = Tables(spark, base_dir)
+    monthly, classes, _ = rotation_results(run, t)
+    tables = margin_tables(margin_results(run, t)[2]) | ticket_tables(*ticket_results(run, t)) \
+        | rotation_tables(monthly, classes)
+    found = []
+    for name, (table, order) in _write_all(run, tables).items():
+        back = run.csv(name, table, order)
+        found.append((name, back.count(), same_rows(table, back)))
+    export_rotation(run, t)
+    return spark.createDataFrame(found, "archivo string, filas long, iguales boolean")
+
+
+def export_rotation(run: Run, t: Tables) -> None:
+    """Write the CSV files that the report on monthly rotation reads."""
+    monthly, _, categories = rotation_results(run, t)
+    run.csv("kpi3_rotacion_mensual", monthly, ["insumo", "mes"])
+    run.csv("categorias_insumos", t.insumos.select("id_insumo", F.col("nombre").alias("insumo"))
+            .join(categories, "id_insumo").select("insumo", "categoria"), ["insumo"])
 
 
-def unified_dataset_job(spark: SparkSession, base_dir: str, out_dir: str | None = None
+# --- wide dataset and its model ------------------------------------------------------------
+
+def unified_dataset_job(spark: SparkSession, base_dir: str, out_dir: str | Run | None = None
                         ) -> DataFrame:
     """Build the wide line-level dataset, written partitioned by month."""
-    run = out_dir or new_run_dir(spark, "unified_dataset_job")
-    wide = unified.wide_dataset(Tables(spark, base_dir))
-    written = write_parquet(wide.hint("rebalance", "mes"), f"{run}/dataset_unificado", ["mes"])
-    days = written.select("fecha", "modalidad").distinct()
-    counts = written.agg(F.count("*").alias("lineas")).withColumn("filas_diarias",
-                                                                 F.lit(days.count()))
-    write_parquet(counts, f"{run}/conteos")
-    return written.select(*unified.DATASET_COLUMNS)
+    run = open_run(spark, "unified_dataset_job", out_dir)
+    wide = wide_results(run, Tables(spark, base_dir))
+    run.table("conteos", lambda: wide.groupBy("fecha", "modalidad").count().agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("lineas"), F.count("*").alias("filas_diarias")))
+    return wide.select(*unified.DATASET_COLUMNS)
 
 
-def multi_kpi_model_job(spark: SparkSession, base_dir: str, out_dir: str | None = None
+def multi_kpi_model_job(spark: SparkSession, base_dir: str, out_dir: str | Run | None = None
                         ) -> DataFrame:
     """Train the three-output tree on the wide dataset and write results per KPI."""
-    run = out_dir or new_run_dir(spark, "multi_kpi_model_job")
-    lines, model, preds = multi_model.fitted(spark, base_dir)
-    preds = write_parquet(preds, f"{run}/predicciones_lineas")
-    write_parquet(preds.select("id_detalle", "nombre_plato", "margen_plato_real", "margen_pred",
-                               "en_test"), f"{run}/resultados_margen_plato")
-    write_parquet(multi_model.day_rows(preds), f"{run}/resultados_ticket_diario")
-    write_parquet(multi_model.month_accuracy(preds), f"{run}/resultados_rotacion")
-    metrics = multi_model.multi_metrics(preds)
-    acc = preds.filter(F.col("en_test")).agg(
-        F.lit("rotacion_multi").alias("modelo"), F.count("*").alias("n"),
-        F.lit(None).cast("double").alias("rmse"),
-        F.avg((F.col("rotacion_real") == F.col("rotacion_pred")).cast("double")).alias("r2"))
-    write_parquet(metrics.unionByName(acc).withColumnRenamed("r2", "r2_o_precision"),
-                  f"{run}/metricas")
-    write_parquet(multi_model.confusion(preds), f"{run}/matriz_confusion")
-    rules = multi_model.multi_tree_rules_table(spark, model)
-    write_parquet(rules, f"{run}/arbol")
-    write_parquet(spark.createDataFrame(sorted(model.importances().items(),
-                                               key=lambda kv: (-kv[1], kv[0])),
-                                        "feature string, importance double"),
-                  f"{run}/importancias")
-    write_lines(spark, model.text(), f"{run}/reglas_arbol")
+    run = open_run(spark, "multi_kpi_model_job", out_dir)
+    model, preds = multi_results(run, Tables(spark, base_dir))
+    run.table("resultados_kpi1_margen_plato", lambda: preds.select(
+        "id_detalle", "nombre_plato", "margen_plato_real", "margen_pred", "en_test"))
+    run.table("resultados_kpi2_ticket_diario", lambda: multi_model.day_rows(preds))
+    run.table("resultados_kpi3_rotacion", lambda: multi_model.month_accuracy(preds))
+    hit = (F.col("rotacion_real") == F.col("rotacion_pred")).cast("double")
+    run.table("metricas_modelo_unico", lambda: multi_model.multi_metrics(preds).unionByName(
+        preds.filter(F.col("en_test")).agg(F.lit("rotacion_multi").alias("modelo"), F.count("*").alias("n"),
+                                           F.avg(hit).alias("precision")), allowMissingColumns=True))
+    run.table("matriz_confusion", lambda: multi_model.confusion(preds))
+    run.table("arbol_modelo_unico", lambda: multi_model.multi_tree_rules_table(spark, model))
+    _save_tree(run, model, "modelo_unico")
     return multi_model.prediction_table(preds)
 
 
-def integrated_report_job(spark: SparkSession, base_dir: str, out_dir: str | None = None
+def integrated_report_job(spark: SparkSession, base_dir: str, out_dir: str | Run | None = None
                           ) -> DataFrame:
     """Correlations of the three KPIs with operating figures, residual rankings and
     distributions over the wide dataset."""
-    run = out_dir or new_run_dir(spark, "integrated_report_job")
+    run = open_run(spark, "integrated_report_job", out_dir)
     t = Tables(spark, base_dir)
-    wide = write_parquet(unified.wide_dataset(t), f"{run}/_dataset")
-    lines, model, preds = multi_model.fitted(spark, base_dir)
-    preds = write_parquet(preds, f"{run}/_predicciones")
-    write_parquet(multi_model.residual_extremes(preds), f"{run}/residuales_extremos")
-    write_parquet(multi_model.days_off_expectation(preds, below=True), f"{run}/dias_bajo")
-    write_parquet(multi_model.days_off_expectation(preds, below=False), f"{run}/dias_sobre")
-    write_parquet(unified.label_counts(wide), f"{run}/conteo_rotacion")
-    write_parquet(multi_model.month_accuracy(preds), f"{run}/precision_rotacion")
-    margin_values = wide.select(unified.margin_plato(wide).alias("v"))
-    write_parquet(equal_width_histogram(margin_values, "v"), f"{run}/histograma_margen")
-    write_parquet(equal_width_histogram(wide.select(F.col("ticket_promedio_dia").alias("v")),
-                                        "v"), f"{run}/histograma_ticket")
-    return write_parquet(unified.kpi_correlations(wide), f"{run}/correlaciones")
-
-
-def full_refresh_job(spark: SparkSession, base_dir: str, out_dir: str | None = None
+    wide, (_, preds) = wide_results(run, t), multi_results(run, t)
+    run.table("residuales_extremos", lambda: multi_model.residual_extremes(preds))
+    run.table("dias_bajo", lambda: multi_model.days_off_expectation(preds, below=True))
+    run.table("dias_sobre", lambda: multi_model.days_off_expectation(preds, below=False))
+    run.table("conteo_rotacion", lambda: unified.label_counts(wide))
+    run.table("resultados_kpi3_rotacion", lambda: multi_model.month_accuracy(preds))
+    run.table("histograma_margen", lambda: equal_width_histogram(
+        wide.select(unified.margin_plato(wide).alias("v")), "v"))
+    run.table("histograma_ticket", lambda: equal_width_histogram(
+        wide.select(F.col("ticket_promedio_dia").alias("v")), "v"))
+    return run.table("correlaciones", lambda: unified.kpi_correlations(wide))
+
+
+# --- the whole project ---------------------------------------------------------------------
+
+def full_refresh_job(spark: SparkSession, base_dir: str, out_dir: str | Run | None = None
                      ) -> DataFrame:
-    """Every job from raw tables to the dashboard exports; returns what was written."""
-    run = out_dir or new_run_dir(spark, "full_refresh_job")
-    steps = [
-        ("catalogue_seed_job", catalogue_seed_job), ("sales_load", sales_load),
-        ("ticket_lines_load", ticket_lines_load), ("inventory_load", inventory_load),
-        ("monthly_rollup_job", monthly_rollup_job), ("margin_kpi_job", margin_kpi_job),
-        ("ticket_kpi_job", ticket_kpi_job), ("rotation_kpi_job", rotation_kpi_job),
-        ("rotation_report_job", rotation_report_job),
-        ("unified_dataset_job", unified_dataset_job),
-        ("multi_kpi_model_job", multi_kpi_model_job),
-        ("integrated_report_job", integrated_report_job),
-    ]
-    written = {}
-    for name, job in steps:
-        path = f"{run}/{name}"
-        written[name] = (job(spark, base_dir, out_dir=path), path)
-    return _summary(spark, "full_refresh_job", written)
+    """Every job from raw tables to the dashboard exports in one run; returns what each job gave.
+
+    The jobs share the run's tables and models, so each model is fitted once. Started again on the
+    folder of a run that stopped, it does only what is missing.
+    """
+    run = open_run(spark, "full_refresh_job", out_dir)
+    steps = {
+        "catalogue_seed_job": catalogue_seed_job, "sales_load": sales_load,
+        "ticket_lines_load": ticket_lines_load, "inventory_load": inventory_load,
+        "monthly_rollup_job": monthly_rollup_job, "margin_kpi_job": margin_kpi_job,
+        "ticket_kpi_job": ticket_kpi_job, "rotation_kpi_job": rotation_kpi_job,
+        "rotation_report_job": rotation_report_job, "unified_dataset_job": unified_dataset_job,
+        "multi_kpi_model_job": multi_kpi_model_job, "integrated_report_job": integrated_report_job,
+        "dashboard_export_job": dashboard_export_job,
+    }
+    rows = [(name, job(spark, base_dir, out_dir=run).count(), run.path) for name, job in steps.items()]
+    return spark.createDataFrame(rows, "job string, filas long, ruta string")

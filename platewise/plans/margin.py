@@ -230,6 +230,15 @@ def dish_kpi_table(dishes: DataFrame) -> DataFrame:
                          suggested_price().alias("precio_sugerido"))
 
 
+RANKING_EXPORT = ["tipo_plato", "ventas_totales", "cantidad_total", "margen_total", "margen_unitario",
+                  "precio_prom_por_ud", "costo_prom_por_ud", "residual_prom", "n_obs"]
+
+
+def ranking_export(ranked: DataFrame, dishes: DataFrame) -> DataFrame:
+    """A ranking of dishes with the totals, unit economics and mean residual of each."""
+    return ranked.select("tipo_plato").join(dishes, "tipo_plato").select(*RANKING_EXPORT)
+
+
 # --- dish_margin_trend -------------------------------------------------------------------
 
 def monthly_margin_trend(daily: DataFrame) -> DataFrame:

@@ -24,12 +24,15 @@ def normalized_code(c: str) -> Column:
 
 # --- ticket_lines_load -------------------------------------------------------------------
 
-def lines_with_tickets(detalle: DataFrame, tickets: DataFrame, platos: DataFrame,
-                       clientes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(clean lines, quarantined lines, tickets with an unknown customer).
+LINE_COLUMNS = ["id_detalle", "id_ticket", "id_plato", "cantidad", "subtotal", "extra", "fecha", "modalidad",
+                "id_cliente"]
 
-    A line is clean when its ticket and its dish exist; it then carries fecha, channel and
-    customer of its ticket. Other lines are quarantined with the reason.
+
+def lines_with_tickets(detalle: DataFrame, tickets: DataFrame, platos: DataFrame) -> DataFrame:
+    """Ticket lines with fecha, channel and customer of their ticket, and ``motivo``.
+
+    A line is clean (null ``motivo``) when its ticket and its dish exist; otherwise ``motivo`` tells
+    which is missing.
     """
     heads = tickets.select("id_ticket", "fecha", normalized_code("modalidad").alias("modalidad"),
                            "id_cliente", F.lit(True).alias("_t"))
@@ -37,14 +40,9 @@ def lines_with_tickets(detalle: DataFrame, tickets: DataFrame, platos: DataFrame
     lines = detalle.select("id_detalle", "id_ticket", "id_plato", "cantidad", "subtotal",
                            normalized_code("extra").alias("extra"))
     joined = lines.join(heads, "id_ticket", "left").join(dishes, "id_plato", "left")
-    ok = F.col("_t").isNotNull() & F.col("_p").isNotNull()
-    clean = joined.filter(ok).select("id_detalle", "id_ticket", "id_plato", "cantidad", "subtotal",
-                                     "extra", "fecha", "modalidad", "id_cliente")
     reason = F.when(F.col("_t").isNull(), F.lit("ticket_inexistente")) \
-        .otherwise(F.lit("plato_inexistente"))
-    quarantine = joined.filter(~ok).select("id_detalle", "id_ticket", "id_plato", "cantidad",
-                                           "subtotal", "extra", reason.alias("motivo"))
-    return clean, quarantine, tickets_with_unknown_customer(tickets, clientes)
+        .when(F.col("_p").isNull(), F.lit("plato_inexistente"))
+    return joined.select(*LINE_COLUMNS, reason.alias("motivo"))
 
 
 def tickets_with_unknown_customer(tickets: DataFrame, clientes: DataFrame) -> DataFrame:
@@ -255,16 +253,17 @@ def orphan_counts(t: Tables) -> DataFrame:
     """Per foreign key: rows pointing nowhere, null references and distinct unmatched values."""
     parts = []
     for table, col, ref, ref_col in FOREIGN_KEYS:
-        src = getattr(t, table).select(F.col(col).alias("v"))
+        # One row per value before the join: a value shared by very many rows is met once.
+        src = getattr(t, table).groupBy(F.col(col).alias("v")).agg(F.count("*").alias("n"))
         keys = getattr(t, ref).select(F.col(ref_col).alias("v"), F.lit(True).alias("_hit")) \
             .dropDuplicates(["v"])
         j = src.join(keys, "v", "left")
         orphan = F.col("v").isNotNull() & F.col("_hit").isNull()
         parts.append(j.agg(
             F.lit(f"{table}.{col}").alias("fk"),
-            F.sum(F.when(orphan, 1).otherwise(0)).cast("long").alias("huerfanos"),
-            F.sum(F.when(F.col("v").isNull(), 1).otherwise(0)).cast("long").alias("nulos"),
-            F.countDistinct(F.when(orphan, F.col("v"))).alias("valores_distintos")))
+            F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).alias("huerfanos"),
+            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulos"),
+            F.count(F.when(orphan, 1)).alias("valores_distintos")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -20,9 +20,20 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
         else df.sparkSession.read.parquet(path)
 
 
+#: CSV as spreadsheets and dashboards read it: quotes are doubled, outer blanks belong to the text.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a dashboard export as CSV with a header row."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    """Write a table as CSV with a header row to a new path; ``read_csv`` gives the same rows back.
+
+    A null is an empty field, an empty text is a pair of quotes. The table needs two columns or
+    more, since a line that holds one empty field counts as no line.
+    """
+    if len(df.columns) < 2:
+        raise ValueError(f"a CSV file needs two columns or more, got {df.columns}")
+    df.write.mode("errorifexists").options(**CSV_FORMAT).csv(path)
 
 
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:
@@ -36,10 +47,6 @@ def write_lines(spark: SparkSession, lines: list[str], path: str) -> None:
     write_text_lines(rows.coalesce(1).sortWithinPartitions("place"), "line", path)
 
 
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder under the shared checkpoint root and read it back.
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from platewise.sources.sinks import CSV_FORMAT
+
 L, I, D, S = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType()
 DT, TS = T.DateType(), T.TimestampType()
 
@@ -77,9 +79,11 @@ def read_optional(spark: SparkSession, path: str, schema: T.StructType | None =
         raise
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV export with a header row by an explicit schema."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read CSV written by ``write_csv``; without a schema, every column of the header as text."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    # Without another sign for null, Spark would read quoted empty text as null too.
+    return reader.options(**CSV_FORMAT).option("multiLine", True).option("nullValue", "\x00\x00").csv(path)
 
 
 class Tables:

@@ -11,7 +11,8 @@ from tests.compare import assert_same, duckdb_result
 
 def _clean_lines(spark, base):
     t = Tables(spark, base)
-    return ticketing.lines_with_tickets(t.detalle_ticket, t.tickets, t.platos, t.clientes)[0]
+    lines = ticketing.lines_with_tickets(t.detalle_ticket, t.tickets, t.platos)
+    return lines.filter("motivo IS NULL").drop("motivo")
 
 
 def _rollup(spark, base):
