@@ -1,84 +1,119 @@
 """Sales table keyed by line id, merged from daily batches of recording time.
 
-Layout of a table folder:
+The table is cut into ranges of ``SPAN`` line ids. A merge reads and writes only the ranges in which its
+lines lie, so its cost follows the delivery, not the history. Layout of a table folder:
 
-* ``batches/entrega=<run>/registro_dia=<date>/`` — the lines of each recording day that one
-  delivery added;
-* ``_commits/`` — one record per delivery and recording day.
+* ``rangos/entrega=<merge>/rango=<n>/`` — a range as one merge left it;
+* ``commits/`` — per merge, its place in the order, the ranges it wrote and the recording days it held.
 
-A delivery writes only lines that no committed one has for their recording day (by line id and
-recording time), all days in one partitioned append, and then its commit records. So a second
-delivery for a day is merged like the first, applying one again writes nothing, and lines of a delivery
-that stopped before its commit are not read and come again on restart. Nothing is ever deleted.
-The current table keeps, per ``id_venta``, the row with the latest ``registrado_en``.
+A range's last committed version is the current one; a merge that stopped before its commit is never
+read, and its lines come again with the next delivery. Nothing is deleted: readers of older versions are
+not disturbed. One process writes at a time.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from platewise.functions.dates import utc_date
 from platewise.session import new_run_dir
+from platewise.sources.sinks import materialize
 from platewise.sources.tables import SCHEMAS, Tables, read_optional
 
 UPSERT_COLUMNS = ["id_venta", "ticket_id", "fecha", "modalidad", "item", "cantidad",
                   "monto_linea", "costo_linea", "margen_ganancia", "id_local", "registrado_en"]
+#: Line ids in a range: what a merge rewrites at least, and at most per touched range.
+SPAN = 1 << 22
+#: Lines that a merge takes together. A daily delivery is a merge of its own; a backlog of many small days
+#: is merged several days at a time, so a stop costs one such part.
+LINES_PER_MERGE = 20_000_000
 
 
-def committed_days(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    return read_optional(spark, f"{table_dir}/_commits")
-
-
-def _stored(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """All lines of committed deliveries, with their recording day."""
-    done = committed_days(spark, table_dir)
-    if done is None:
-        return None
-    return spark.read.parquet(f"{table_dir}/batches") \
-        .join(done.select("entrega", "registro_dia").distinct(), ["entrega", "registro_dia"], "left_semi")
-
-
-def apply_batches(spark: SparkSession, incoming: DataFrame, table_dir: str) -> list:
-    """Write the lines of ``incoming`` not yet in the table; return the recording days they touch."""
-    run = uuid.uuid4().hex
-    pending = incoming.select(F.lit(run).alias("entrega"), *UPSERT_COLUMNS,
-                              utc_date("registrado_en").alias("registro_dia"))
-    stored = _stored(spark, table_dir)
-    if stored is not None:
-        key = ["registro_dia", "id_venta", "registrado_en"]
-        pending = pending.join(stored.select(*key), key, "left_anti").select(*pending.columns)
-    # Rebalance by day keeps one folder per day in few files while adaptive execution splits
-    # a day too large for one task.
-    pending.hint("rebalance", "registro_dia").write.mode("append") \
-        .partitionBy("entrega", "registro_dia").parquet(f"{table_dir}/batches")
-    written = read_optional(spark, f"{table_dir}/batches/entrega={run}")
-    if written is None:
-        return []
-    commits = written.select(F.col("registro_dia").cast("date").alias("registro_dia")).distinct() \
-        .withColumn("entrega", F.lit(run))
-    days = sorted(r[0] for r in commits.select("registro_dia").collect())
-    commits.coalesce(1).write.mode("append").parquet(f"{table_dir}/_commits")
-    return days
+def _range_of(key: str) -> str:
+    return f"id_venta div {SPAN}L AS {key}"
 
 
-def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table after the last committed batch: one row per id_venta."""
-    stored = _stored(spark, table_dir)
-    if stored is None:
-        return spark.createDataFrame([], _upsert_schema())
-    latest = stored.groupBy("id_venta").agg(F.max_by(
-        F.struct(*[c for c in UPSERT_COLUMNS if c != "id_venta"]),
-        F.struct("registrado_en", "registro_dia")).alias("r"))
-    return latest.select("id_venta", "r.*").select(*UPSERT_COLUMNS)
+def committed_merges(spark: SparkSession, table_dir: str) -> list[Row]:
+    """One row per merge and range it wrote, oldest first."""
+    found = read_optional(spark, f"{table_dir}/commits")
+    return [] if found is None else found.orderBy("orden").collect()
+
+
+def _current_ranges(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """The folder with the current version of each range."""
+    return {r.rango: f"{table_dir}/rangos/entrega={r.entrega}/rango={r.rango}"
+            for r in committed_merges(spark, table_dir)}
 
 
-def _upsert_schema() -> T.StructType:
+def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
     fields = {f.name: f for f in SCHEMAS["ventas"].fields}
-    return T.StructType([fields[c] for c in UPSERT_COLUMNS])
+    schema = T.StructType([fields[c] for c in UPSERT_COLUMNS])
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def _parts(days: list[tuple[date, int]], most: int) -> Iterator[list[date]]:
+    """Consecutive days with at most ``most`` lines together; a larger day stands alone."""
+    part, lines = [], 0
+    for day, n in days:
+        if part and lines + n > most:
+            yield part
+            part, lines = [], 0
+        part.append(day)
+        lines += n
+    if part:
+        yield part
+
+
+def apply_batches(spark: SparkSession, incoming: DataFrame, table_dir: str,
+                  lines_per_merge: int = LINES_PER_MERGE) -> list[date]:
+    """Merge ``incoming`` day by day of recording; return the recording days that changed the table.
+
+    A line is added if its id is new, and replaces the present one if it was recorded later or at the same
+    time. Lines equal to what is there change nothing, so applying a delivery again writes nothing.
+    """
+    lines = incoming.select(*UPSERT_COLUMNS, utc_date("registrado_en").alias("registro_dia"))
+    days = sorted(tuple(r) for r in lines.groupBy("registro_dia").count().collect())
+    return [day for part in _parts(days, lines_per_merge)
+            for day in _merge(spark, lines.filter(F.col("registro_dia").between(part[0], part[-1])), table_dir)]
+
+
+def _merge(spark: SparkSession, lines: DataFrame, table_dir: str) -> list[date]:
+    others = [c for c in UPSERT_COLUMNS if c not in ("id_venta", "registrado_en")]
+    latest = lines.groupBy("id_venta").agg(F.max(F.struct("registrado_en", *others)).alias("new"))
+    ranges = _current_ranges(spark, table_dir)
+    touched = [r[0] for r in lines.selectExpr(_range_of("rango")).distinct().collect()]
+    present = _read(spark, [ranges[r] for r in touched if r in ranges]) \
+        .select("id_venta", F.struct("registrado_en", *others).alias("old"))
+    changes = materialize(
+        latest.join(present, "id_venta", "left")
+        .filter("old IS NULL OR (new.registrado_en >= old.registrado_en AND new != old)")
+        .select("id_venta", "new.*"), "sales_changes")
+    found = changes.select(F.expr(_range_of("rango")), utc_date("registrado_en").alias("dia")).distinct().collect()
+    if not found:
+        return []
+    changed = sorted({r.rango for r in found})
+    kept = _read(spark, [ranges[r] for r in changed if r in ranges]).join(changes, "id_venta", "left_anti")
+    merge = uuid.uuid4().hex
+    # Rebalance keeps a range in few files while adaptive execution splits a large one.
+    kept.select(*UPSERT_COLUMNS).unionByName(changes).selectExpr("*", f"'{merge}' AS entrega", _range_of("rango")) \
+        .hint("rebalance", "rango").write.mode("append").partitionBy("entrega", "rango").parquet(f"{table_dir}/rangos")
+    order = max((r.orden for r in committed_merges(spark, table_dir)), default=0) + 1
+    days = sorted({r.dia for r in found})
+    spark.createDataFrame([(order, merge, r, days) for r in changed],
+                          "orden long, entrega string, rango long, dias array<date>") \
+        .coalesce(1).write.mode("append").parquet(f"{table_dir}/commits")
+    return days
+
+
+def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table after the last committed merge: one row per id_venta."""
+    return _read(spark, list(_current_ranges(spark, table_dir).values()))
 
 
 def upsert_sales(spark: SparkSession, incoming: DataFrame, table_dir: str) -> DataFrame:

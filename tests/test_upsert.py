@@ -72,9 +72,36 @@ def test_lines_of_a_stopped_delivery_come_again(spark, tmp_path):
     path = str(tmp_path / "sales")
     upsert.apply_batches(spark, spark.createDataFrame([line(1, 10.0, recorded)], SCHEMAS["ventas"]), path)
     lost = spark.createDataFrame([line(2, 5.0, recorded)], SCHEMAS["ventas"])
-    # what a stop between the append and its commit leaves behind
-    lost.selectExpr("'stopped' entrega", *upsert.UPSERT_COLUMNS, "date'2024-01-01' registro_dia") \
-        .write.mode("append").partitionBy("entrega", "registro_dia").parquet(f"{path}/batches")
+    # what a stop between writing the range and its commit leaves behind
+    lost.selectExpr(*upsert.UPSERT_COLUMNS, "'stopped' entrega", "0L rango") \
+        .write.mode("append").partitionBy("entrega", "rango").parquet(f"{path}/rangos")
     assert set(current(spark, path)) == {1}
     assert upsert.apply_batches(spark, lost, path) == [D1]
     assert set(current(spark, path)) == {1, 2}
+
+
+def test_correction_recorded_at_the_same_time_wins(spark, tmp_path):
+    recorded, path = dt.datetime(2024, 1, 1, 9, 0), str(tmp_path / "sales")
+    for amount in (10.0, 99.0):
+        delivery = spark.createDataFrame([line(1, amount, recorded), line(2, 3.0, recorded)], SCHEMAS["ventas"])
+        assert upsert.apply_batches(spark, delivery, path) == [D1]
+        assert upsert.apply_batches(spark, delivery, path) == []
+        assert current(spark, path)[1].monto_linea == amount
+    older = spark.createDataFrame([line(1, 5.0, recorded - dt.timedelta(hours=1))], SCHEMAS["ventas"])
+    assert upsert.apply_batches(spark, older, path) == []
+
+
+def test_merge_touches_only_ranges_of_its_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "SPAN", 10)
+    recorded, path = dt.datetime(2024, 1, 1, 9, 0), str(tmp_path / "sales")
+    upsert.apply_batches(spark, spark.createDataFrame([line(i, 1.0, recorded) for i in range(35)], SCHEMAS["ventas"]), path)
+    later = [line(i, 2.0, recorded + dt.timedelta(days=1 + i % 2)) for i in (12, 13, 40)]
+    assert len(upsert.apply_batches(spark, spark.createDataFrame(later, SCHEMAS["ventas"]), path, lines_per_merge=1)) == 2
+    merges = {}
+    for row in upsert.committed_merges(spark, path):
+        merges.setdefault(row.orden, set()).add(row.rango)
+    assert merges == {1: {0, 1, 2, 3}, 2: {1, 4}, 3: {1}}
+    found = current(spark, path)
+    assert len(found) == 36 and {i for i, r in found.items() if r.monto_linea == 2.0} == {12, 13, 40}
+    read = upsert.current_table(spark, path).inputFiles()
+    assert not any("rango=1/" in f and row.entrega in f for row in upsert.committed_merges(spark, path)[:4] for f in read)
