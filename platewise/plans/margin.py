@@ -125,12 +125,12 @@ MARGIN_BOTTOM_SQL = _rank_sql("ASC")
 
 def margin_top(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most profitable dishes per unit among those selling at least the median."""
-    return ranked_dishes(margin_by_dish(spark, base_dir), best=True)
+    return ranked_dishes(materialize(margin_by_dish(spark, base_dir), "dish_totals"), best=True)
 
 
 def margin_bottom(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten least profitable dishes per unit among those selling at least the median."""
-    return ranked_dishes(margin_by_dish(spark, base_dir), best=False)
+    return ranked_dishes(materialize(margin_by_dish(spark, base_dir), "dish_totals"), best=False)
 
 
 # --- margin model ------------------------------------------------------------------------

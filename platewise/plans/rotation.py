@@ -232,7 +232,7 @@ FROM p, s
 
 def standardized_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standardised clustering features per profiled ingredient."""
-    return standardize(rotation_profile(spark, base_dir))
+    return standardize(materialize(rotation_profile(spark, base_dir), "rotation_profile"))
 
 
 # --- rotation classes (k-means) ----------------------------------------------------------
@@ -359,7 +359,7 @@ def month_detail(monthly: DataFrame, mes: str | None = None, top: int = 10) -> D
 def rotation_month_detail(spark: SparkSession, base_dir: str, mes: str | None = None,
                           top: int = 10) -> DataFrame:
     """Monthly drill-down: the ingredients with the highest rotation in one month."""
-    return month_detail(rotation_monthly(spark, base_dir), mes, top)
+    return month_detail(materialize(rotation_monthly(spark, base_dir), "rotation_monthly"), mes, top)
 
 
 ROTATION_MONTH_DETAIL_SQL = "WITH m AS (" + ROTATION_MONTHLY_SQL + """),

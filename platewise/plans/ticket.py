@@ -17,6 +17,7 @@ from platewise.functions.dates import month_key, weekday_abbrev, weekday_index
 from platewise.functions.numeric import cents, div_round_half_away, from_cents, safe_div
 from platewise.operators.stats import scalars
 from platewise.operators.topk import top_k
+from platewise.sources.sinks import materialize
 from platewise.sources.tables import Tables
 
 # Shared head of the reference SQL: one row per line id (copies are equal in all columns).
@@ -294,7 +295,7 @@ TICKET_CLASS_SQL = "WITH " + _SQL_CLASS + "\nSELECT * FROM c\n"
 
 def ticket_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each day and channel labelled high, medium or low against the percentiles of all days."""
-    return classify_days(daily_rows(Tables(spark, base_dir).ventas))
+    return classify_days(materialize(daily_rows(Tables(spark, base_dir).ventas), "daily_tickets"))
 
 
 def class_share(classes: DataFrame) -> DataFrame:

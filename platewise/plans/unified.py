@@ -20,6 +20,7 @@ from platewise.operators.stats import describe_columns, equal_width_histogram, p
     stack_counts
 from platewise.plans.ticketing import (ROTATION_LABELS, normalized_code, rotation_code,
                                        top_dish_month_table)
+from platewise.sources.sinks import materialize
 from platewise.sources.tables import Tables
 
 LINE_COLUMNS = ["id_detalle", "fecha", "mes", "modalidad", "id_cliente", "nombre_cliente",
@@ -127,8 +128,11 @@ def daily_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- the wide dataset --------------------------------------------------------------------
 
 def wide_dataset(t: Tables) -> DataFrame:
-    """The wide line-level dataset: joined lines with their daily and monthly blocks."""
-    lines = joined_lines(t)
+    """The wide line-level dataset: joined lines with their daily and monthly blocks.
+
+    The joined lines are written once, since the daily block sums them too.
+    """
+    lines = materialize(joined_lines(t), "joined_lines")
     daily = daily_kpi_table(t, lines)
     top = top_dish_month_table(t).select("mes", "plato_top_mes", "cant_top_mes")
     wide = join_checked(lines, daily, ["fecha", "modalidad"], "left", "daily_block")
@@ -222,7 +226,7 @@ def describe_margin(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ticket_histogram(tickets: DataFrame, bins: int = 20) -> DataFrame:
-    daily = daily_ticket_block(tickets).select("ticket_promedio_dia")
+    daily = materialize(daily_ticket_block(tickets).select("ticket_promedio_dia"), "daily_ticket_block")
     return equal_width_histogram(daily, "ticket_promedio_dia", bins)
 
 

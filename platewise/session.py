@@ -1,13 +1,14 @@
 """Spark session settings and the shared working folder of a run.
 
 Jobs that write tables or cut lineage need a folder every executor can reach. The cluster names
-it in ``spark.checkpoint.dir``; this module reads it from the session and only falls back to a
-folder under the session's warehouse when nothing is configured (local runs and tests).
+it in ``spark.checkpoint.dir``; this module reads it from the session. Only a local session may leave it out;
+it gets a folder under its warehouse.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -67,7 +68,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
     Uses ``spark.checkpoint.dir`` (or a directory already set on the context). When neither
-    is set, it sets one under ``spark.sql.warehouse.dir`` so that ``checkpoint()`` works.
+    is set, a local session gets one under ``spark.sql.warehouse.dir``; on a cluster that folder may
+    lie on one machine only, so it raises ``ValueError``.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -78,6 +80,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     root = f"{warehouse}/_platewise_checkpoints"
     sc.setCheckpointDir(root)
