@@ -13,8 +13,8 @@ import numpy as np
 
 from platewise.llm.words import _BASE, _BYTE_CODES, _powers
 
-#: Longer words are scored in parts of this many bytes, which no piece crosses.
-PART_BYTES = 48
+#: Words of equal length up to this many bytes are handled together, longer ones one by one.
+SHORT_BYTES = 48
 
 
 class Pieces:
@@ -66,16 +66,12 @@ class Lattice:
                                         weight[:, 2:] / weight[:, 2:].sum()]))
 
     def _groups(self, raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[tuple]:
-        """Parts of words by length: word numbers, log-probability reached per byte, and edges."""
-        parts = np.maximum(1, -(-(end - start) // PART_BYTES))
-        word = np.repeat(np.arange(len(start)), parts)
-        part = np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts)
-        begin = start[word] + part * PART_BYTES
-        length = np.minimum(PART_BYTES, end[word] - begin)
+        """Short words by length: word numbers, log-probability reached per byte, and edges."""
+        length = end - start
         place = _powers(_BASE, self.pieces.longest)
-        for size in np.unique(length).tolist():
+        for size in np.unique(length[length <= SHORT_BYTES]).tolist():
             rows = np.flatnonzero(length == size)
-            codes = _BYTE_CODES[raw[begin[rows][None, :] + np.arange(size)[:, None]]]
+            codes = _BYTE_CODES[raw[start[rows][None, :] + np.arange(size)[:, None]]]
             reached = np.full((size + 1, len(rows)), -np.inf)
             reached[0] = 0
             edges = []
@@ -89,13 +85,40 @@ class Lattice:
                         reached[i + n, hit] = np.logaddexp(
                             reached[i + n, hit], reached[i, hit] + self.weight[entry, kind])
                         edges.append((i, i + n, kind, hit, entry))
-            yield word[rows], reached, edges
+            yield rows, reached, edges
+
+    def _edges(self, word: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where the pieces in a word begin and end, their kinds and entries, by their ends."""
+        codes, place = _BYTE_CODES[word], _powers(_BASE, self.pieces.longest)
+        key, found = np.zeros(len(word), np.uint64), []
+        for n in range(1, min(self.pieces.longest, len(word)) + 1):
+            key = key[:len(word) - n + 1] + codes[n - 1:] * place[n - 1]
+            hit, entry = self.pieces.find(key + np.uint64(n))
+            found.append((hit, hit + n, 2 * (hit > 0) + (hit + n < len(word)), entry))
+        begin, end, kind, entry = (np.concatenate(c) for c in zip(*found))
+        order = np.argsort(end, kind="stable")
+        return begin[order], end[order], kind[order], entry[order]
+
+    @staticmethod
+    def _recursion(size: int, begin: np.ndarray, end: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Log-probability of all ways to each place; the edges are in the order of `end`."""
+        reached = np.full(size + 1, -np.inf)
+        reached[0] = 0
+        cut = np.searchsorted(end, np.arange(size + 2)).tolist()
+        for i in range(1, size + 1):
+            ways = reached[begin[cut[i]:cut[i + 1]]] + weight[cut[i]:cut[i + 1]]
+            most = ways.max()
+            reached[i] = most + np.log(np.exp(ways - most).sum())
+        return reached
 
     def log_probability(self, raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Natural log-probability of the words at these byte ranges, by forward recursion."""
         out = np.zeros(len(start))
         for word, reached, _ in self._groups(raw, start, end):
-            np.add.at(out, word, reached[-1])
+            out[word] = reached[-1]
+        for i in np.flatnonzero(end - start > SHORT_BYTES):
+            begin, stop, kind, entry = self._edges(raw[start[i]:end[i]])
+            out[i] = self._recursion(end[i] - start[i], begin, stop, self.weight[entry, kind])[-1]
         return out
 
     def expected(self, raw: np.ndarray, start: np.ndarray, end: np.ndarray, times: np.ndarray
@@ -110,4 +133,11 @@ class Lattice:
                 after[i, hit] = np.logaddexp(after[i, hit], path)
                 share = np.exp(reached[i, hit] + path - reached[-1, hit]) * times[word[hit]]
                 counts[:, kind] += np.bincount(entry, share, len(counts))
+        for i in np.flatnonzero(end - start > SHORT_BYTES):
+            size = end[i] - start[i]
+            begin, stop, kind, entry = self._edges(raw[start[i]:end[i]])
+            weight, back = self.weight[entry, kind], np.argsort(-begin, kind="stable")
+            reached = self._recursion(size, begin, stop, weight)
+            after = self._recursion(size, size - stop[back], size - begin[back], weight[back])[::-1]
+            np.add.at(counts, (entry, kind), np.exp(reached[begin] + weight + after[stop] - reached[-1]) * times[i])
         return counts

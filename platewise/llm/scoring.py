@@ -7,7 +7,7 @@ The sum goes over all segmentations at once, by forward recursion in log space.
 
 Word counts grow with the corpus and never meet in one place. Only words that make up more than
 one in `FREQUENT` of the text are sent to all tasks, which bounds their number; rarer ones meet
-their counts in hash buckets.
+their counts in hash buckets, and each bucket answers a block of texts in one packed row.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +35,12 @@ FIT_STEPS = 3
 #: Piece counts travel as integers of this fraction.
 COUNT_UNIT = 1000
 DOCUMENTS = 9
-_RARE = np.dtype([("row", "<i8"), ("times", "<i4"), ("spelled", "<f4")])
-_RESULT = np.dtype([("row", "<i8"), ("doc_id", "<i8"), ("has_id", "<i1"), ("held_out", "<i1"),
-                    ("n_tokens", "<i8"), ("n_known", "<i8"), ("base", "<f8"), ("score", "<f8")])
+#: A rare word of a text: the text's block and its place there.
+_RARE = np.dtype([("block", "<i8"), ("row", "<i4"), ("times", "<i4"), ("spelled", "<f4")])
+_SUMS = ["n_known", "base", "score"]
+_ANSWER = np.dtype([("row", "<i4"), *((c, "<f8") for c in _SUMS)])
+_RESULT = np.dtype([("block", "<i8"), ("doc_id", "<i8"), ("has_id", "<i1"), ("held_out", "<i1"),
+                    ("n_tokens", "<i8"), *((c, "<f8") for c in _SUMS)])
 
 
 def _distinct(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -124,7 +128,8 @@ def score_documents(docs: DataFrame, held_out: Column, pieces_path: str) -> Data
     piece, times = _gathered(vocabulary.filter(F.col("kind") == SHARED).select("keys", "counts").collect())
     counts = np.zeros(pieces.prior.size)
     counts[piece.astype(np.int64)] = times / COUNT_UNIT
-    model = spark.sparkContext.broadcast((*common, Lattice(pieces, counts.reshape(-1, 4))))
+    # as bytes that bring their classes along: executors may lack this package
+    model = spark.sparkContext.broadcast(cloudpickle.dumps((*common, Lattice(pieces, counts.reshape(-1, 4)))))
     buckets = bucket_count(spark)
 
     def base(count: np.ndarray) -> np.ndarray:
@@ -139,8 +144,8 @@ def score_documents(docs: DataFrame, held_out: Column, pieces_path: str) -> Data
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        known, known_count, lattice = model.value
-        next_row = TaskContext.get().partitionId() << 36
+        known, known_count, lattice = cloudpickle.loads(model.value)
+        block = TaskContext.get().partitionId() << 36
         for batch in batches:
             for start, end in blocks(batch.column("text"), TEXT_BYTES):
                 part = batch.slice(start, end - start)
@@ -154,7 +159,7 @@ def score_documents(docs: DataFrame, held_out: Column, pieces_path: str) -> Data
                 row = np.repeat(np.arange(len(part)), length)
                 seen = count > 0
                 out = np.zeros(len(part), _RESULT)
-                out["row"] = next_row + np.arange(len(part))
+                out["block"] = block
                 out["doc_id"] = np.asarray(part.column("doc_id").fill_null(0))
                 out["has_id"] = np.asarray(part.column("doc_id").is_valid())
                 out["held_out"] = np.asarray(part.column("held_out"))
@@ -173,45 +178,54 @@ def score_documents(docs: DataFrame, held_out: Column, pieces_path: str) -> Data
                 pair, times = np.unique(row[rare] * len(hashes) + which[rare], return_counts=True)
                 word, row = pair % max(1, len(hashes)), pair // max(1, len(hashes))
                 entry = np.zeros(len(pair), _RARE)
-                entry["row"], entry["spelled"] = out["row"][row], spelled[word]
+                entry["block"], entry["row"], entry["spelled"] = block, row, spelled[word]
                 entry["times"] = np.where(out["held_out"][row] == 1, -times, times)
                 yield pack(hashes[word], entry, buckets)
-                next_row += len(part)
+                block += 1
 
     def rare(bucket: Bucket) -> Iterator[pa.RecordBatch]:
         keys, entry = bucket[ALONE]
         _, which = np.unique(keys, return_inverse=True)
         count = np.bincount(which, np.maximum(entry["times"], 0))[which]
         times = np.abs(entry["times"])
-        rows, at = np.unique(entry["row"], return_inverse=True)
-        yield pa.RecordBatch.from_arrays([pa.array(rows), *(
-            pa.array(np.bincount(at, value * times)) for value in
-            (count > 0, base(count), mixed(count, entry["spelled"].astype(np.float64))))],
-            ["row", "more_known", "more_base", "more_score"])
-
-    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, at = np.unique(entry[["block", "row"]], return_inverse=True)
+        answer = np.zeros(len(texts), _ANSWER)
+        answer["row"] = texts["row"]
+        for name, value in zip(_SUMS, (count > 0, base(count), mixed(count, entry["spelled"].astype(np.float64)))):
+            answer[name] = np.bincount(at, value * times)
+        yield packed(texts["block"], answer, DOCUMENTS + 1)
+
+    def packed(block: np.ndarray, rows: np.ndarray, kind: int) -> pa.RecordBatch:
+        """One row for each block; its rows stand together."""
+        cut = np.flatnonzero(np.r_[len(block) > 0, block[1:] != block[:-1]])
+        return pa.RecordBatch.from_arrays([
+            pa.array(block[cut]), pa.array(np.full(len(cut), kind, np.int32)),
+            pa.array([rows[a:b].tobytes() for a, b in zip(cut, np.r_[cut[1:], len(block)])], pa.binary())],
+            ["block", "kind", "data"])
+
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column("data").to_pylist():
                 out = np.frombuffer(data, _RESULT)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(out["row"]), pa.array(out["doc_id"], mask=out["has_id"] == 0),
-                    pa.array(out["held_out"] == 1),
-                    *(pa.array(out[c]) for c in ("n_tokens", "n_known", "base", "score"))],
-                    ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score"])
-
-    # one job numbers the rows and reports their rare words, so both agree after any retry
+                yield packed(out["block"], out, DOCUMENTS)
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        data = {True: [], False: []}
+        for kind, part in zip(rows["kind"].to_pylist(), rows["data"].to_pylist()):
+            data[kind == DOCUMENTS].append(part)
+        out = np.frombuffer(data[True][0], _RESULT)
+        answers = np.frombuffer(b"".join(data[False]), _ANSWER)
+        total = {c: out[c] + np.bincount(answers["row"], answers[c], len(out)) for c in _SUMS}
+        return pa.table([
+            pa.array(out["doc_id"], mask=out["has_id"] == 0), pa.array(out["held_out"] == 1),
+            pa.array(out["n_tokens"]), pa.array(np.rint(total["n_known"]).astype(np.int64)),
+            pa.array(np.full(len(out), tokens)), pa.array(total["base"]), pa.array(total["score"])],
+            ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    # one job numbers the blocks and reports their rare words, so both agree after any retry
     scored = materialize(rows.mapInArrow(score, BLOCK_SCHEMA), "scored-texts")
-    texts = scored.filter(F.col("kind") == DOCUMENTS).select("data").mapInArrow(
-        results, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, "
-                 "base double, score double")
-    added = meet(scored.filter(F.col("kind") == ALONE), rare, _RARE,
-                 "row long, more_known double, more_base double, more_score double") \
-        .groupBy("row").agg(*(F.sum(c).alias(c) for c in ("more_known", "more_base", "more_score")))
-
-    def plus(a: str, b: str) -> Column:
-        return F.col(a) + F.coalesce(F.col(b), F.lit(0.0))
-
-    return texts.join(added, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", plus("n_known", "more_known").cast("long").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), plus("base", "more_base").alias("base_score"),
-        plus("score", "more_score").alias("score"))
+    form = "block long, kind int, data binary"
+    texts = scored.filter(F.col("kind") == DOCUMENTS).select("data").mapInArrow(own, form)
+    return texts.union(meet(scored.filter(F.col("kind") == ALONE), rare, _RARE, form)).groupBy("block").applyInArrow(
+        add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                "base_score double, score double")

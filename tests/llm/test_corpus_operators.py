@@ -18,12 +18,14 @@ from platewise.llm.language import identify, learn_languages
 from platewise.llm.ngram_join import keep_one, near_duplicates
 from platewise.llm.packing import pack_documents
 from platewise.llm.quality import rate, train
+from platewise.llm.lattice import Lattice, Pieces
 from platewise.llm.scoring import score_documents
 from platewise.llm.substring_dedup import remove_repeats
 from platewise.llm.token_codes import Codes, encode_ids, read_tokens, write_tokens
 from platewise.llm.tokens import Encoder
 from platewise.llm.urls import judge_urls
 from platewise.llm.vector_search import nearest
+from platewise.llm.words import _BASE, _BYTE_CODES, _powers
 
 SCHEMA = "doc_id long, text string, n_words string, row string"
 
@@ -272,3 +274,21 @@ def test_empty_tables(spark, docs, tmp_path):
                    rate(none, train(none, labels, F.lit(True))), identify(none, {}), judge_urls(pages, []),
                    nearest(vectors, vectors), find_leaks(none, none.withColumnRenamed("doc_id", "item_id"))):
         assert result.count() == 0
+
+
+def test_lattice_sums_all_segmentations():
+    pieces = Pieces(vocabulary("piece_bpe_32k.model"))
+    lattice = Lattice(pieces, np.zeros_like(pieces.prior))
+    # Invented words; the longer ones would once have been cut.
+    for word in (b"a", b"restaurant", "ñandú".encode(), b"https://example.org/" + b"menu/today" * 9, b"x" * 300):
+        codes = np.frombuffer(word, np.uint8)
+        ways = np.array([1.0] + [0.0] * len(word), np.longdouble)
+        for j in range(1, len(word) + 1):
+            for i in range(max(0, j - pieces.longest), j):
+                key = (_BYTE_CODES[codes[i:j]] * _powers(_BASE, j - i)).sum(dtype=np.uint64) + np.uint64(j - i)
+                for entry in pieces.find(np.array([key]))[1]:
+                    ways[j] += ways[i] * np.exp(np.longdouble(lattice.weight[entry, 2 * (i > 0) + (j < len(word))]))
+        found = lattice.log_probability(codes, np.array([0]), np.array([len(word)]))[0]
+        assert np.isclose(found, float(np.log(ways[-1])))
+        spread = lattice.expected(codes, np.array([0]), np.array([len(word)]), np.ones(1))
+        assert spread[:, :2].sum() == pytest.approx(1) and spread[:, [0, 2]].sum() == pytest.approx(1)
