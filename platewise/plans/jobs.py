@@ -120,13 +120,18 @@ def ticket_results(run: Run, t: Tables) -> tuple[DataFrame, DataFrame, TreeModel
     return rows, daily, run.model("modelo_ticket", TreeModel, lambda: ticket_model.fit_ticket_tree(daily))
 
 
-def rotation_results(run: Run, t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(monthly rotation, ingredient classes, last known category per ingredient)."""
+def rotation_results(run: Run, t: Tables) -> tuple[DataFrame, DataFrame]:
+    """(monthly rotation, ingredient classes)."""
     monthly = run.table("kpi3_rotacion_mensual", lambda: rotation.rotation_monthly_table(t))
     classes = run.table("clases_insumos", lambda: rotation.class_table(
         rotation.rotation_classes(rotation.profile(monthly))))
-    return monthly, classes, run.table(
-        "categorias_insumos", lambda: rotation.ingredient_last_category(t.inventario_diario, t.insumos))
+    return monthly, classes
+
+
+def ingredient_categories(run: Run, t: Tables) -> DataFrame:
+    """The last known category of each ingredient."""
+    return run.table("categorias_insumos",
+                     lambda: rotation.ingredient_last_category(t.inventario_diario, t.insumos))
 
 
 def wide_results(run: Run, t: Tables) -> DataFrame:
@@ -223,7 +228,7 @@ def ticket_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def rotation_kpi_job(spark: SparkSession, base_dir: str, out_dir: str | Run | None = None) -> DataFrame:
     """Monthly rotation, ingredient profiles and k-means rotation classes."""
     run = open_run(spark, "rotation_kpi_job", out_dir)
-    monthly, classes, _ = rotation_results(run, Tables(spark, base_dir))
+    monthly, classes = rotation_results(run, Tables(spark, base_dir))
     _write_all(run, rotation_tables(monthly, classes))
     return classes
 
@@ -235,7 +240,8 @@ def rotation_report_job(spark: SparkSession, base_dir: str, categoria: str | Non
     Every text has report tables of its own in the run.
     """
     run = open_run(spark, "rotation_report_job", out_dir)
-    monthly, classes, categories = rotation_results(run, Tables(spark, base_dir))
+    t = Tables(spark, base_dir)
+    (monthly, classes), categories = rotation_results(run, t), ingredient_categories(run, t)
     kept = classes.join(categories, "id_insumo", "left")
     if categoria:
         kept = kept.filter(regex_contains_ci("categoria", categoria))
@@ -255,7 +261,7 @@ def dashboard_export_job(spark: SparkSession, base_dir: str, out_dir: str | Run
     """
     run = open_run(spark, "dashboard_export_job", out_dir)
     t = Tables(spark, base_dir)
-    monthly, classes, _ = rotation_results(run, t)
+    monthly, classes = rotation_results(run, t)
     tables = margin_tables(margin_results(run, t)[2]) | ticket_tables(*ticket_results(run, t)) \
         | rotation_tables(monthly, classes)
     found = []
@@ -268,10 +274,10 @@ def dashboard_export_job(spark: SparkSession, base_dir: str, out_dir: str | Run
 
 def export_rotation(run: Run, t: Tables) -> None:
     """Write the CSV files that the report on monthly rotation reads."""
-    monthly, _, categories = rotation_results(run, t)
+    monthly = run.table("kpi3_rotacion_mensual", lambda: rotation.rotation_monthly_table(t))
     run.csv("kpi3_rotacion_mensual", monthly, ["insumo", "mes"])
     run.csv("categorias_insumos", t.insumos.select("id_insumo", F.col("nombre").alias("insumo"))
-            .join(categories, "id_insumo").select("insumo", "categoria"), ["insumo"])
+            .join(ingredient_categories(run, t), "id_insumo").select("insumo", "categoria"), ["insumo"])
 
 
 # --- wide dataset and its model ------------------------------------------------------------
