@@ -37,7 +37,7 @@ from platewise.sources.sinks import materialize
 #: Upper end of a size band over its lower end.
 BAND_GROWTH = 1.25
 #: What one segment that agrees by chance costs, in index entries.
-CHANCE_COST = 16
+CHANCE_COST = 100
 #: Hash classes of a profile; 57 bits are shifted out to number them.
 PROFILE = 128
 #: Linked sets share at least this many keys. Sets below SMALL_SET elements have too few segments
@@ -81,28 +81,33 @@ def _set_ids(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(_sums(mix(values + _SALT), bounds) + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def _at_most(few: int, mean: float) -> float:
+    """Chance that a segment with `mean` elements on average holds `few` or less."""
+    return math.exp(-mean) * sum(mean ** i / math.factorial(i) for i in range(few + 1))
+
+
 def band(low: int, num: int, den: int) -> tuple[int, int, int, int, int]:
     """For the size band from `low`: both ends, segments, one-deletion and spare segments."""
     high = max(low, int(low * BAND_GROWTH))
     differences = (den - num) * (high + high * den // num) // (den + num)
     best: tuple = ()
-    for double in range(min(differences // 2 + 2, 16)):
+    for double in sorted({round((differences // 2 + 1) * part / 8) for part in range(9)}):
         # enough segments for LEAST_SHARED keys in common; a one-deletion segment may give one for two
         least = differences + 1 - double
         if low >= SMALL_SET:
             least += LEAST_SHARED - 1 if not double else 2 * LEAST_SHARED - 2
         for spared in (False, True):
             segments, spare = max(1, least), 0
-            for _ in range(4 * spared):  # more segments are smaller, which needs more spare ones
-                per = low / segments
-                small = max(0, segments - double) * math.exp(-per) * (1 + per)
+            for _ in range(6 * spared):  # more segments are smaller, which needs more spare ones
+                small = max(0, segments - double) * _at_most(1, low / segments)
                 spare = math.ceil(small + 2 * math.sqrt(small))
                 segments = max(1, least + spare)
             if segments < double:
                 continue
             per = low / segments
-            small = max(0, segments - double) * math.exp(-per) * (1 + per)
-            cost = segments + double * per + CHANCE_COST * small * (0.03 if spare else 1)
+            by_chance = max(0, segments - double) * _at_most(1, per) * (0.03 if spare else 1) \
+                + double * _at_most(2, per)  # with one element left out, two are as few as one
+            cost = segments + double * per + CHANCE_COST * by_chance
             if not best or cost < best[0]:
                 best = cost, segments, double, spare
     return low, high, *best[1:]
@@ -196,40 +201,49 @@ def _similar(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame
     return _joined(likely, sets, "shingles").mapInArrow(check, "a long, b long")
 
 
+def _samples(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, sample): the sets of up to SAMPLE_SETS members (a, b) of each group."""
+    drawn = members.select("a", "b").withColumn("place", F.row_number().over(
+        Window.partitionBy("a").orderBy(F.xxhash64("b")))).filter(f"place <= {SAMPLE_SETS}")
+    return drawn.join(sets, drawn.b == sets.node).groupBy("a") \
+        .agg(F.collect_list(F.struct("b", "shingles")).alias("sample"))
+
+
+def _agreed(sample: list[dict]) -> np.ndarray:
+    """The shingles that most sets of a sample share."""
+    shingle, n = np.unique(np.frombuffer(b"".join(s["shingles"] for s in sample), np.uint64),
+                           return_counts=True)
+    return shingle[2 * n > len(sample)]
+
+
 def _usual(members: DataFrame, sets: DataFrame) -> DataFrame:
     """(a, usual): the shingles that most of a sample of the members (a, b) share."""
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            usual = []
-            for sample in batch.column("sample").to_pylist():
-                shingle, n = np.unique(np.frombuffer(b"".join(sample), np.uint64), return_counts=True)
-                usual.append(shingle[2 * n > len(sample)].tobytes())
+            usual = [_agreed(sample.as_py()).tobytes() for sample in batch.column("sample")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("a"), pa.array(usual, pa.binary())], ["a", "usual"])
 
-    drawn = members.select("a", "b").withColumn("place", F.row_number().over(
-        Window.partitionBy("a").orderBy(F.xxhash64("b")))).filter(f"place <= {SAMPLE_SETS}")
-    return drawn.join(sets, drawn.b == sets.node).groupBy("a") \
-        .agg(F.collect_list("shingles").alias("sample")).mapInArrow(agree, "a long, usual binary")
+    return _samples(members, sets).mapInArrow(agree, "a long, usual binary")
 
 
 def _recentred(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """`members` (a, b, component) with `a` replaced by the member closest to what most share."""
+    """`members` (a, b, component) with `a` replaced by the sampled member closest to what most share."""
 
-    def distance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            apart = [len(np.setxor1d(np.frombuffer(x.as_buffer(), np.uint64),
-                                     np.frombuffer(y.as_buffer(), np.uint64), True))
-                     for x, y in zip(batch.column("usual"), batch.column("shingles"))]
+            centres = []
+            for sample in (group.as_py() for group in batch.column("sample")):
+                usual = _agreed(sample)
+                centres.append(min(
+                    (len(np.setxor1d(usual, np.frombuffer(s["shingles"], np.uint64), True)), s["b"])
+                    for s in sample)[1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(apart, pa.int64())], ["a", "b", "apart"])
+                [batch.column("a"), pa.array(centres, pa.int64())], ["a", "centre"])
 
-    closest = members.join(sets.select(F.col("node").alias("b"), "shingles"), "b") \
-        .join(_usual(members, sets), "a").select("a", "b", "usual", "shingles") \
-        .mapInArrow(distance, "a long, b long, apart long") \
-        .groupBy("a").agg(F.min(F.struct("apart", "b")).alias("best"))
-    return members.join(closest, "a").select(F.col("best.b").alias("a"), "b", "component").distinct()
+    centres = _samples(members, sets).mapInArrow(choose, "a long, centre long")
+    return members.join(centres, "a").select(F.col("centre").alias("a"), "b", "component").distinct()
 
 
 def _deviations(members: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
