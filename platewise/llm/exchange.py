@@ -96,6 +96,7 @@ def repeated_keys(table: DataFrame,
         rest = np.ones(len(keys), bool)
         rest[first] = False
         for kind, at in ((ALONE, first[~shared]), (SHARED, first[shared])):
+            at = at[np.argsort(owners[at], kind="stable")]  # equal owners in a row compress well
             yield pack(keys[at], owners[at], buckets, kind)
         yield pack(keys[rest], owners[rest], buckets, SETTLED,
                    mix(owners[rest].view(np.uint64)))

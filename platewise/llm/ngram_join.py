@@ -38,8 +38,8 @@ from platewise.sources.sinks import materialize
 BAND_GROWTH = 1.25
 #: What one segment that agrees by chance costs, in index entries.
 CHANCE_COST = 100
-#: Hash classes of a profile; 57 bits are shifted out to number them.
-PROFILE = 128
+#: Hash classes of a profile; 56 bits are shifted out to number them.
+PROFILE = 256
 #: Linked sets share at least this many keys. Sets below SMALL_SET elements have too few segments
 #: for that and repeat their keys instead.
 LEAST_SHARED = 3
@@ -163,7 +163,7 @@ def segment_keys(values: np.ndarray, bounds: np.ndarray, num: int, den: int
 def _profile(shingles: np.ndarray) -> np.ndarray:
     """How many elements fall in each of PROFILE hash classes: two sets differ in at least as
     many elements as their profiles differ in sum."""
-    return np.bincount((mix(shingles + _SALT) >> np.uint64(57)).astype(np.int64), minlength=PROFILE)
+    return np.bincount((mix(shingles + _SALT) >> np.uint64(56)).astype(np.int64), minlength=PROFILE)
 
 
 def _joined(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
