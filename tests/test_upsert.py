@@ -105,3 +105,21 @@ def test_merge_touches_only_ranges_of_its_lines(spark, tmp_path, monkeypatch):
     assert len(found) == 36 and {i for i, r in found.items() if r.monto_linea == 2.0} == {12, 13, 40}
     read = upsert.current_table(spark, path).inputFiles()
     assert not any("rango=1/" in f and row.entrega in f for row in upsert.committed_merges(spark, path)[:4] for f in read)
+
+
+def test_late_lines_are_added_without_rewriting_their_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "SPAN", 10)
+    days = [dt.datetime(2024, 1, d, 9, 0) for d in (1, 2, 3, 4)]
+    # every day brings lines for every range, as late lines do
+    delivery = spark.createDataFrame([line(i, 1.0 + i, days[i % 4]) for i in range(40)], SCHEMAS["ventas"])
+    path = str(tmp_path / "sales")
+    assert len(upsert.apply_batches(spark, delivery, path, lines_per_merge=10)) == 4
+    assert {i: r.monto_linea for i, r in current(spark, path).items()} == {i: 1.0 + i for i in range(40)}
+    assert len({r.orden for r in upsert.committed_merges(spark, path)}) == 4
+    assert spark.read.parquet(f"{path}/rangos").count() == 40      # each line was written once
+    correction = spark.createDataFrame([line(15, 99.0, days[3])], SCHEMAS["ventas"])
+    assert upsert.apply_batches(spark, correction, path) == [dt.date(2024, 1, 4)]
+    rows = current(spark, path)
+    assert len(rows) == 40 and rows[15].monto_linea == 99.0
+    assert upsert.current_table(spark, path).count() == 40
+    assert upsert.apply_batches(spark, delivery.filter("id_venta != 15"), path) == []
