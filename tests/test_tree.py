@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from platewise.operators.tree import fit_tree
+from platewise.operators.tree import Node, TreeModel, _value_sums, fit_tree
 
 
 def _data(spark, n=600, seed=3):
@@ -89,3 +89,30 @@ def test_text_names_both_branches_depth_first(spark):
     assert model.text() == [
         "|--- x <= 0.50", "|   |--- y <= 0.50", leaf.format(0), "|   |--- y >  0.50", leaf.format(1),
         "|--- x >  0.50", "|   |--- y <= 0.50", leaf.format(10), "|   |--- y >  0.50", leaf.format(11)]
+
+
+def test_tasks_hand_on_sums_per_value_not_per_row(spark):
+    rng = np.random.default_rng(1)
+    rows = [(float(rng.integers(0, 4)), float(rng.integers(0, 2)), int(rng.integers(0, 1000))) for _ in range(900)]
+    rows += [(float("nan"), 0.0, 7)] * 5
+    df = spark.createDataFrame(rows, "f0 double, f1 double, u0 long").coalesce(1)
+    model = TreeModel(["a", "b"], [], ["y"], {0: Node(0, None, 0, len(rows), [], 0, 1.5, 1.0, 1, 2),
+                                              1: Node(1, 0, 1, 0, []), 2: Node(2, 0, 1, 0, [])})
+    found = df.mapInArrow(_value_sums(model, [1, 2], ["f0", "f1"], ["n", "u0"]),
+                          "node long, feat long, x double, n long, u0 long").collect()
+    wanted = {}
+    for *features, units in rows:
+        node = 1 if features[0] <= 1.0 else 2
+        for feature, x in enumerate(features):
+            if x != 0:
+                n, total = wanted.get((node, feature, str(x)), (0, 0))
+                wanted[node, feature, str(x)] = n + 1, total + units
+    assert {(r.node, r.feat, str(r.x)): (r.n, r.u0) for r in found} == wanted
+    assert len(found) == len(wanted)
+
+
+def test_values_at_a_leaf_are_its_predictions(spark):
+    df = _data(spark, n=300)
+    model = fit_tree(df, [("a", F.col("a")), ("c", F.col("c"))], ["y1", "y2"], max_depth=3, min_leaf=10)
+    both = [model.predict(k) == model.values_at(model.leaf(), k) for k in range(2)]
+    assert df.filter(both[0] & both[1]).count() == 300
