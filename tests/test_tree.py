@@ -7,7 +7,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from platewise.operators.tree import Node, TreeModel, _value_sums, fit_tree
+from platewise.operators import tree
+from platewise.operators.tree import Node, TreeModel, _value_sums, columns_of, fit_tree, fit_tree_on
+from platewise.sources.sinks import materialize
 
 
 def _data(spark, n=600, seed=3):
@@ -116,3 +118,20 @@ def test_values_at_a_leaf_are_its_predictions(spark):
     model = fit_tree(df, [("a", F.col("a")), ("c", F.col("c"))], ["y1", "y2"], max_depth=3, min_leaf=10)
     both = [model.predict(k) == model.values_at(model.leaf(), k) for k in range(2)]
     assert df.filter(both[0] & both[1]).count() == 300
+
+
+def test_levels_sent_as_one_number_give_the_same_tree(spark):
+    rng = np.random.default_rng(5)
+    rows = [(float(rng.integers(0, 9)), ["a", "b", "c", None][rng.integers(0, 4)], float(rng.normal())) for _ in range(600)]
+    df = spark.createDataFrame([(x, c, y + x * (c == "b")) for x, c, y in rows], "x double, c string, y double")
+    joint = fit_tree_on(df, ["x"], ["c"], ["y"], F.lit(True), max_depth=3, min_leaf=5)
+    single = fit_tree(df, columns_of(joint.inputs), ["y"], max_depth=3, min_leaf=5)
+    assert joint.nodes == single.nodes and len(joint.nodes) > 7
+
+
+def test_training_rows_are_stored_in_blocks(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(tree, "materialize", lambda df, name: stored.append(materialize(df, name)) or stored[-1])
+    df = spark.range(50_000).selectExpr("CAST(id % 7 AS DOUBLE) AS x", "CAST(id % 5 AS DOUBLE) AS y").coalesce(1)
+    fit_tree(df, [("x", F.col("x"))], ["y"], max_depth=1, min_leaf=5)
+    assert stored[0].count() < 10 and stored[0].agg(F.sum("n")).first()[0] == 50_000
