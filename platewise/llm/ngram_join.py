@@ -10,12 +10,12 @@ every band three amounts: segments, "one-deletion" segments (indexed also with e
 element left out, so that they survive one difference and count double), and spare segments. The spare
 ones let a set leave out segments of no or one element, which agree by chance in many sets.
 
-Candidates are checked exactly on the full sets. Members of a group of candidates are first compared
-with one of them only, and the links found are joined into components. After that, members of small
-groups that are still in different components are compared one by one. Large groups are
-compared with their most typical member, and then indexed by where they deviate from it (see
-`_deviations`), which tells near copies with changes of their own apart. So a large group of near
-copies costs a few comparisons per member, and no link between components is lost.
+Candidates are checked exactly on the full sets. Every set is first compared with one other only, and
+the links found are joined into components. After that, members of small groups that are still in
+different components are compared one by one. Large groups that overlap are put together, compared with
+their most typical member, and then indexed by where they deviate from it (see `_meeting`), which
+tells near copies with changes of their own apart. So a large group of near copies costs a few
+comparisons per member, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from platewise.llm.exchange import repeated_keys
 from platewise.llm.graph import components
-from platewise.llm.tables import roughly_in, stored_by, wide_rows
+from platewise.llm.tables import WIDE_ROWS, roughly_in, stored_by, wide_rows
 from platewise.llm.words import Words, blocks, mix, windows
 from platewise.sources.sinks import materialize
 
@@ -216,16 +216,43 @@ def _agreed(sample: list[dict]) -> np.ndarray:
     return shingle[2 * n > len(sample)]
 
 
-def _usual(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, usual): the shingles that most of a sample of the members (a, b) share."""
+def _common(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, common, times, n): the shingles that several of a sample of the members (a, b) have, how many of
+    them each, and the size of the sample."""
 
-    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            usual = [_agreed(sample.as_py()).tobytes() for sample in batch.column("sample")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), pa.array(usual, pa.binary())], ["a", "usual"])
+            for a, sample in zip(batch.column("a"), batch.column("sample")):
+                found = [np.frombuffer(s["shingles"].as_buffer(), np.uint64) for s in sample]
+                shingle, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_pylist([{
+                    "a": a.as_py(), "common": shingle[n > 1].tobytes(), "times": n[n > 1].astype(np.uint8).tobytes(),
+                    "n": len(found)}])
+
+    return _samples(members, sets).mapInArrow(gather, "a long, common binary, times binary, n long")
+
+
+def _nearest(groups: DataFrame) -> DataFrame:
+    """(owner, other): each owner of `groups` (key, owner) with one that it shares a key with.
+
+    Every key names one of its owners; each gets the one that most of its keys name, where keys of few
+    owners count for more.
+    """
+    named = groups.groupBy("key").agg(F.min(F.struct(F.xxhash64("owner"), "owner")).alias("named"),
+                                      (1 / F.count("*")).alias("weight"))
+    return groups.join(named, "key").filter("owner != named.owner") \
+        .groupBy("owner", F.col("named.owner").alias("other")).agg(F.sum("weight").alias("weight")) \
+        .groupBy("owner").agg(F.max(F.struct("weight", "other")).alias("most")).select("owner", "most.other")
 
-    return _samples(members, sets).mapInArrow(agree, "a long, usual binary")
+
+def _merged(members: DataFrame) -> DataFrame:
+    """`members` (a, b, component) with the groups of those centres `a` put together that share a group.
+
+    A centre that is also in the group of another one hands its own members to the first of these.
+    """
+    first = members.groupBy("b").agg(F.min(F.struct(F.xxhash64("a"), "a")).alias("first"))
+    return members.join(first.select(F.col("b").alias("a"), F.col("first.a").alias("centre")), "a") \
+        .select(F.col("centre").alias("a"), "b", "component").distinct()
 
 
 def _recentred(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -246,11 +273,12 @@ def _recentred(members: DataFrame, sets: DataFrame) -> DataFrame:
     return members.join(centres, "a").select(F.col("centre").alias("a"), "b", "component").distinct()
 
 
-def _deviations(members: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
-    """Pairs of `members` (a, b, component) of the same centre `a` that can be similar.
+def _meeting(members: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
+    """Pairs of `members` (a, b, component) of the same centre `a` that can be similar, and how many of their
+    first deviations they share.
 
-    Each set b is described by where it deviates from a. What most members share comes last, so
-    changes of a set's own come first, and what a alone has or lacks does not matter. If two
+    Each set b is described by where it deviates from a. The deviations that fewest members of a sample
+    have come first, so that few sets meet in one, and what a alone has or lacks comes last. If two
     sets differ in at most h elements, but at least one isn't similar to a, then their
     deviations overlap so much that the first h / 2 + 1 of the set closer to a and the
     first h + 1 of the other have one in common.
@@ -259,12 +287,18 @@ def _deviations(members: DataFrame, sets: DataFrame, num: int, den: int) -> Data
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first, near, apart, size = [], [], [], []
-            for x, y, z in zip(batch.column("x"), batch.column("y"), batch.column("usual")):
-                centre, own, usual = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y, z))
+            for x, y, z, times, n in zip(*(batch.column(c) for c in ("x", "y", "common", "times", "n"))):
+                centre, own, common = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y, z))
                 most = (den - num) * len(own) // num
                 new, gone = np.setdiff1d(own, centre, True), np.setdiff1d(centre, own, True)
-                late = np.isin(new, usual), ~np.isin(gone, usual)
-                order = np.r_[new[~late[0]], gone[~late[1]], new[late[0]], gone[late[1]]]
+                order = np.r_[new, gone]
+                have = np.zeros(len(order), np.int64)
+                at = np.searchsorted(common, order)
+                at[at == len(common)] = 0
+                if len(common):
+                    have = np.where(common[at] == order, np.frombuffer(times.as_buffer(), np.uint8)[at], have)
+                have[len(new):] = n.as_py() - have[len(new):]
+                order = order[np.argsort(have, kind="stable")]
                 first.append(order[:most + 1].view(np.int64))
                 near.append(most // 2 + 1)
                 apart.append(len(order))
@@ -274,17 +308,19 @@ def _deviations(members: DataFrame, sets: DataFrame, num: int, den: int) -> Data
                  *(pa.array(v, pa.int64()) for v in (near, apart, size))],
                 ["a", "b", "first", "near", "apart", "size"])
 
-    index = _joined(members.select("a", "b"), sets, "shingles").join(_usual(members, sets), "a") \
+    index = _joined(members.select("a", "b"), sets, "shingles").join(_common(members, sets), "a") \
         .mapInArrow(describe, "a long, b long, first array<long>, near long, apart long, size long") \
         .join(members, ["a", "b"]) \
         .select("a", "b", "component", "near", "apart", "size", F.posexplode("first").alias("place", "element"))
-    index = materialize(index, "deviations")
+    with wide_rows(sets.sparkSession, WIDE_ROWS // SAMPLE_SETS):  # a sample is a row
+        index = materialize(index, "deviations")
     x, y = index.filter("place < near").alias("x"), index.alias("y")
     # what follows the first common element bounds how much the deviations overlap
     overlap = 2 * F.least(F.expr("x.apart - x.place"), F.expr("y.apart - y.place"))
     differ = F.floor((den - num) * F.expr("x.size + y.size") / (den + num))
     return x.join(y, F.expr("x.a = y.a AND x.element = y.element AND x.component != y.component")
-                  & (overlap >= F.expr("x.apart + y.apart") - differ)).select("x.b", "y.b")
+                  & (overlap >= F.expr("x.apart + y.apart") - differ)) \
+        .groupBy(F.least("x.b", "y.b"), F.greatest("x.b", "y.b")).count()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, num: int = 80, den: int = 100) -> DataFrame:
@@ -348,39 +384,56 @@ def _grouped(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
         .mapInArrow(load, "node long, profile binary, shingles binary")
         .join(holders.select("node"), "node").dropDuplicates(["node"]), "node", "candidate-sets")
 
-    def still_open(joined: DataFrame | None) -> DataFrame:
+    def placed(rows: DataFrame, joined: DataFrame, column: str) -> DataFrame:
+        """`rows` with the component that the set in `column` is in."""
+        return rows.join(joined.withColumnRenamed("node", column), column, "left") \
+            .withColumn("component", F.coalesce("component", column))
+
+    def still_open(joined: DataFrame) -> DataFrame:
         """Groups of candidates that lie in different components, with one member as the centre."""
-        placed = groups.withColumn("component", F.col("owner")) if joined is None else \
-            groups.join(joined, groups.owner == joined.node, "left") \
-            .select("key", "owner", F.coalesce("component", "owner").alias("component"))
-        mixed = placed.groupBy("key").agg(
+        open_ = placed(groups, joined, "owner")
+        # a linked pair in different components has all its shared keys in such groups
+        mixed = open_.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+            .filter("low != high").select("key")
+        open_ = materialize(open_.join(mixed, "key"), "open-groups")
+        often = open_.groupBy("owner").count().filter(F.col("count") >= LEAST_SHARED).select("owner")
+        open_ = open_.join(often, "owner")
+        mixed = open_.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64("owner"), "owner", "component")).alias("centre"),
+            F.min(F.struct(F.xxhash64("owner"), "owner")).alias("centre"),
             F.count("*").alias("members")).filter("low != high")
-        return placed.join(mixed, "key")
+        return open_.join(mixed, "key")
 
     def linked(pairs: DataFrame, links: DataFrame | None) -> DataFrame:
         ordered = pairs.toDF("x", "y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         found = _similar(ordered.filter("a != b").distinct(), sets, num, den)
         return materialize(found if links is None else found.union(links), "links")
 
-    links = linked(still_open(None).select("owner", "centre.owner"), None)
+    links = linked(_nearest(groups), None)
     joined = components(links)
 
     rest = materialize(still_open(joined), "open-groups")
     many = rest.filter(F.col("members") > FEW) \
         .select(F.col("centre.owner").alias("a"), F.col("owner").alias("b"), "component").distinct()
-    many = materialize(_recentred(materialize(many, "large-groups"), sets), "large-groups")
+    many = materialize(_merged(materialize(many, "large-groups")), "large-groups")
+    with wide_rows(sets.sparkSession, WIDE_ROWS // SAMPLE_SETS):
+        many = materialize(_recentred(many, sets), "large-groups")
     links = linked(many.select("a", "b"), links)
     joined = components(links)
 
-    apart = many.drop("component").join(joined, many.b == joined.node, "left") \
-        .select("a", "b", F.coalesce("component", "b").alias("component"))
-    few = rest.filter(F.col("members") <= FEW)
+    few = placed(rest.filter(F.col("members") <= FEW).select("key", "owner"), joined, "owner")
+    # a linked pair that shares fewer small groups also meets in a large one
     pairs = few.join(few.select("key", F.col("owner").alias("other"), F.col("component").alias("c")), "key") \
-        .filter("owner < other AND component != c").select("owner", "other") \
-        .union(_deviations(materialize(apart, "large-groups"), sets, num, den))
-    more = linked(pairs, links)
+        .filter("owner < other AND component != c").groupBy("owner", "other").count() \
+        .filter(F.col("count") >= LEAST_SHARED) \
+        .union(_meeting(placed(many.select("a", "b"), joined, "b"), sets, num, den))
+    pairs = materialize(pairs.toDF("a", "b", "shared"), "open-pairs")
+    # each set is compared with its likeliest partner first, which leaves few pairs in different components
+    likeliest = pairs.union(pairs.select("b", "a", "shared")).groupBy("a").agg(F.max(F.struct("shared", "b")).alias("most"))
+    links = linked(likeliest.select("a", "most.b"), links)
+    joined = components(links)
+    apart = placed(placed(pairs, joined, "a").withColumnRenamed("component", "c"), joined, "b").filter("component != c")
+    more = linked(apart.select("a", "b"), links)
     if more.count() > links.count():
         joined = components(more)
 

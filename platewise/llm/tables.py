@@ -49,11 +49,11 @@ WIDE_ROWS = 1000
 
 
 @contextmanager
-def wide_rows(spark: SparkSession) -> Iterator[None]:
-    """Hand at most WIDE_ROWS rows at a time to Python workers in what runs within this block."""
+def wide_rows(spark: SparkSession, rows: int = WIDE_ROWS) -> Iterator[None]:
+    """Hand at most `rows` rows at a time to Python workers in what runs within this block."""
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(name)
-    spark.conf.set(name, min(WIDE_ROWS, int(before)) if int(before) > 0 else WIDE_ROWS)
+    spark.conf.set(name, min(rows, int(before)) if int(before) > 0 else rows)
     try:
         yield
     finally:

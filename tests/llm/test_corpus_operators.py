@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from platewise.llm import ngram_join
 from platewise.llm.decontamination import find_leaks
 from platewise.llm.language import identify, learn_languages
 from platewise.llm.ngram_join import keep_one, near_duplicates
@@ -89,6 +90,29 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert sorted(kept) == sorted(set(group.values()))
 
 
+def test_a_large_group_of_near_copies_takes_few_comparisons_per_member(spark, monkeypatch):
+    """Invented copies of one text, each with some of the same changes."""
+    draw = random.Random(3)
+    base = [f"w{draw.randrange(900)}" for _ in range(150)]
+    changes = [(draw.randrange(150), f"edit{i}") for i in range(14)]
+    texts = []
+    for i in range(400):
+        copy = list(base)
+        for place, word in draw.sample(changes, 5):
+            copy[place] = word
+        texts.append((i, " ".join(copy)))
+    compared, similar = [], ngram_join._similar
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(ngram_join, "_similar", counted)
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {row["component_id"] for row in found} == {0}
+    assert sum(compared) < 12 * len(texts)
+
+
 @pytest.mark.parametrize("size", [4, 13])
 def test_repeated_passages_match_all_windows(docs, rows, size):
     first: dict[tuple, int] = {}
