@@ -16,6 +16,7 @@ from platewise.llm.packing import pack_documents
 from platewise.llm.quality import rate, train
 from platewise.llm.queries import vocabulary
 from platewise.llm.substring_dedup import remove_repeats
+from platewise.llm.tables import wide_rows
 from platewise.sources.sinks import materialize
 from platewise.sources.tables import read_table
 
@@ -24,10 +25,14 @@ LEAST_QUALITY = 0.3
 
 
 def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of low quality, as the quality labels mark it."""
-    model = train(docs, read_table(spark, sf_dir, "labels"), F.lit(True))
-    return rate(docs, model, "quality_score").filter(F.col("quality_score") >= LEAST_QUALITY) \
-        .select(*docs.columns)
+    """Drop documents of low quality, as the quality labels mark it.
+
+    The result is written here, so that tasks hold few whole texts at a time while they rate them.
+    """
+    with wide_rows(spark):
+        model = train(docs, read_table(spark, sf_dir, "labels"), F.lit(True))
+        good = rate(docs, model, "quality_score").filter(F.col("quality_score") >= LEAST_QUALITY)
+        return materialize(good.select(*docs.columns), "good-text")
 
 
 def distinct_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -63,10 +63,10 @@ def meet(blocks: DataFrame, handle: Callable[[Bucket], Iterator[pa.RecordBatch]]
                 for kind in {r[0] for r in rows}}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches
-                for row in zip(*(batch.column(c).to_pylist() for c in ("kind", "keys", "data")))]
-        if rows:
-            yield from handle(unpack(rows))
+        bucket = unpack([row for batch in batches
+                         for row in zip(*(batch.column(c).to_pylist() for c in ("kind", "keys", "data")))])
+        if bucket:
+            yield from handle(bucket)
 
     return blocks.repartitionById(bucket_count(blocks.sparkSession), "bucket").mapInArrow(run, schema)
 
@@ -122,13 +122,20 @@ def repeated_keys(table: DataFrame,
         if not bucket:
             return
         known = np.unique(bucket[SHARED][0]) if SHARED in bucket else np.empty(0, np.uint64)
-        keys, owners, first = _sorted_pairs(*map(np.concatenate, zip(*bucket.values())))
-        size = np.diff(np.r_[first, len(keys)])
-        if later_only:
-            keep = np.ones(len(keys), bool)
-            keep[first] = False
-        else:
-            keep = np.repeat((size > 1) | np.isin(keys[first], known), size)
-        yield rows(keys[keep], owners[keep])
+        # sorted in parts, which takes a fraction of the memory
+        parts = 1 + sum(len(keys) for keys, _ in bucket.values()) // BLOCK_KEYS
+        for part in range(parts):
+            chosen = []
+            for keys, owners in bucket.values():
+                of_part = (keys & np.uint64(0xFFFF)) % np.uint64(parts) == part
+                chosen.append((keys[of_part], owners[of_part]))
+            keys, owners, first = _sorted_pairs(*map(np.concatenate, zip(*chosen)))
+            size = np.diff(np.r_[first, len(keys)])
+            if later_only:
+                keep = np.ones(len(keys), bool)
+                keep[first] = False
+            else:
+                keep = np.repeat((size > 1) | np.isin(keys[first], known), size)
+            yield rows(keys[keep], owners[keep])
 
     return meet(table.mapInArrow(send, BLOCK_SCHEMA), handle, "<i8", "key long, owner long")
