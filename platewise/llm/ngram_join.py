@@ -429,7 +429,8 @@ def _grouped(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
         .union(_meeting(placed(many.select("a", "b"), joined, "b"), sets, num, den))
     pairs = materialize(pairs.toDF("a", "b", "shared"), "open-pairs")
     # each set is compared with its likeliest partner first, which leaves few pairs in different components
-    likeliest = pairs.union(pairs.select("b", "a", "shared")).groupBy("a").agg(F.max(F.struct("shared", "b")).alias("most"))
+    likeliest = pairs.union(pairs.select("b", "a", "shared")) \
+        .groupBy("a").agg(F.max(F.struct("shared", "b")).alias("most"))
     links = linked(likeliest.select("a", "most.b"), links)
     joined = components(links)
     apart = placed(placed(pairs, joined, "a").withColumnRenamed("component", "c"), joined, "b").filter("component != c")
