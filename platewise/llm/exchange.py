@@ -25,6 +25,8 @@ from platewise.llm.words import mix
 BLOCK_SCHEMA = "bucket int, kind int, keys binary, data binary"
 #: Keys that a task gathers before it packs them.
 BLOCK_KEYS = 1 << 19
+#: Rows that a task hands back to Spark at a time.
+SENT_ROWS = 1 << 16
 
 ALONE, SHARED, SETTLED = 0, 1, 2
 
@@ -112,13 +114,15 @@ def repeated_keys(table: DataFrame,
         if held:
             yield from settle(*map(np.concatenate, zip(*held)))
 
-    def rows(keys: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(keys.view(np.int64)), pa.array(owners)], ["key", "owner"])
+    def rows(keys: np.ndarray, owners: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(keys), SENT_ROWS):
+            part = slice(start, start + SENT_ROWS)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[part].view(np.int64)), pa.array(owners[part])], ["key", "owner"])
 
     def handle(bucket: Bucket) -> Iterator[pa.RecordBatch]:
         if SETTLED in bucket:
-            yield rows(*bucket.pop(SETTLED))
+            yield from rows(*bucket.pop(SETTLED))
         if not bucket:
             return
         known = np.unique(bucket[SHARED][0]) if SHARED in bucket else np.empty(0, np.uint64)
@@ -136,6 +140,6 @@ def repeated_keys(table: DataFrame,
                 keep[first] = False
             else:
                 keep = np.repeat((size > 1) | np.isin(keys[first], known), size)
-            yield rows(keys[keep], owners[keep])
+            yield from rows(keys[keep], owners[keep])
 
     return meet(table.mapInArrow(send, BLOCK_SCHEMA), handle, "<i8", "key long, owner long")

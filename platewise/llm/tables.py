@@ -46,15 +46,19 @@ def roughly_in(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
 
 #: Rows of texts or shingle sets that go to a Python worker at a time.
 WIDE_ROWS = 1000
+#: Bytes that go to a Python worker at a time; each task holds them outside the heap, and twice while they grow.
+WIDE_BYTES = 8 << 20
 
 
 @contextmanager
 def wide_rows(spark: SparkSession, rows: int = WIDE_ROWS) -> Iterator[None]:
-    """Hand at most `rows` rows at a time to Python workers in what runs within this block."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, min(rows, int(before)) if int(before) > 0 else rows)
+    """Hand at most `rows` rows and about WIDE_BYTES at a time to Python workers in what runs within this block."""
+    records, size = (f"spark.sql.execution.arrow.{name}" for name in ("maxRecordsPerBatch", "maxBytesPerBatch"))
+    before = {name: spark.conf.get(name) for name in (records, size)}
+    spark.conf.set(records, min(rows, int(before[records])) if int(before[records]) > 0 else rows)
+    spark.conf.set(size, WIDE_BYTES)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -22,6 +22,7 @@ from platewise.llm.quality import rate, train
 from platewise.llm.lattice import Lattice, Pieces
 from platewise.llm.scoring import score_documents
 from platewise.llm.substring_dedup import remove_repeats
+from platewise.llm.tables import WIDE_BYTES, wide_rows
 from platewise.llm.token_codes import Codes, encode_ids, read_tokens, write_tokens
 from platewise.llm.tokens import Encoder
 from platewise.llm.urls import judge_urls
@@ -316,3 +317,15 @@ def test_lattice_sums_all_segmentations():
         assert np.isclose(found, float(np.log(ways[-1])))
         spread = lattice.expected(codes, np.array([0]), np.array([len(word)]), np.ones(1))
         assert spread[:, :2].sum() == pytest.approx(1) and spread[:, [0, 2]].sum() == pytest.approx(1)
+
+
+def test_python_workers_get_few_bytes_of_wide_rows_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    wide = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    with wide_rows(spark):
+        sent = [r.bytes for r in wide.mapInArrow(sizes, "bytes long").collect()]
+    assert sum(sent) >= 300 * 100_000
+    assert max(sent) <= WIDE_BYTES + 200_000
