@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
@@ -135,3 +136,12 @@ def test_training_rows_are_stored_in_blocks(spark, monkeypatch):
     df = spark.range(50_000).selectExpr("CAST(id % 7 AS DOUBLE) AS x", "CAST(id % 5 AS DOUBLE) AS y").coalesce(1)
     fit_tree(df, [("x", F.col("x"))], ["y"], max_depth=1, min_leaf=5)
     assert stored[0].count() < 10 and stored[0].agg(F.sum("n")).first()[0] == 50_000
+
+
+def test_a_row_is_stored_with_one_number_for_all_levels(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(tree, "materialize", lambda df, name: stored.append(materialize(df, name)) or stored[-1])
+    df = spark.range(300).selectExpr("CAST(id % 7 AS DOUBLE) AS x", "CAST(id % 4 AS STRING) AS c", "CAST(id % 4 AS DOUBLE) AS y")
+    model = fit_tree_on(df, ["x"], ["c"], ["y"], F.lit(True), max_depth=3, min_leaf=5)
+    assert len(model.inputs) == 5
+    assert pa.ipc.open_stream(stored[0].first()["rows"]).schema.names == ["f0", "g0", "u0"]
