@@ -67,44 +67,34 @@ def describe_columns(df: DataFrame, columns: list[str], name_col: str = "variabl
 def pearson_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns`` over rows where both are set.
 
-    One aggregation computes, per unordered pair, the count, sums, sums of squares and cross
-    products and min/max; a pair with fewer than 2 rows or a constant side gives null.
+    Rows are first summed by which columns are set: all pairs within such a group have the same rows, so
+    every column needs its sums only once, and every pair one product. The groups are then added up
+    per pair. A pair with fewer than 2 rows or a constant side gives null.
     Output: var_a, var_b, pearson, n — one row per ordered pair.
     """
-    aggs = []
-    pairs = []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa = F.when(both, F.col(a).cast("double"))
-            xb = F.when(both, F.col(b).cast("double"))
-            tag = f"{i}_{columns.index(b)}"
-            aggs += [F.count(xa).alias(f"n_{tag}"), F.sum(xa).alias(f"sa_{tag}"),
-                     F.sum(xb).alias(f"sb_{tag}"), F.sum(xa * xa).alias(f"saa_{tag}"),
-                     F.sum(xb * xb).alias(f"sbb_{tag}"), F.sum(xa * xb).alias(f"sab_{tag}"),
-                     F.min(xa).alias(f"mina_{tag}"), F.max(xa).alias(f"maxa_{tag}"),
-                     F.min(xb).alias(f"minb_{tag}"), F.max(xb).alias(f"maxb_{tag}")]
-            pairs.append((a, b, tag))
-    moments = df.agg(*aggs)
-    entries = []
-    for a, b, tag in pairs:
-        n = F.col(f"n_{tag}")
-        cov = F.col(f"sab_{tag}") - F.col(f"sa_{tag}") * F.col(f"sb_{tag}") / n
-        va = F.col(f"saa_{tag}") - F.col(f"sa_{tag}") * F.col(f"sa_{tag}") / n
-        vb = F.col(f"sbb_{tag}") - F.col(f"sb_{tag}") * F.col(f"sb_{tag}") / n
-        constant = (F.col(f"mina_{tag}") == F.col(f"maxa_{tag}")) | \
-                   (F.col(f"minb_{tag}") == F.col(f"maxb_{tag}"))
-        r = F.when((n >= 2) & ~constant & (va > 0) & (vb > 0),
-                   F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb))))
-        if a == b:
-            r = F.when((n >= 2) & ~constant, F.lit(1.0))
-        entries.append(F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"),
-                                r.alias("pearson"), n.alias("n")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("var_a"), F.lit(a).alias("var_b"),
-                                    r.alias("pearson"), n.alias("n")))
-    return moments.select(F.explode(F.array(*entries)).alias("_e")).select(
-        "_e.var_a", "_e.var_b", "_e.pearson", F.col("_e.n").cast("long").alias("n"))
+    k = range(len(columns))
+    x = [F.col(c).cast("double") for c in columns]
+    groups = df.groupBy(*[F.col(c).isNotNull().alias(f"set_{i}") for i, c in enumerate(columns)]).agg(
+        F.count("*").alias("n"), *[F.sum(x[i]).alias(f"s_{i}") for i in k],
+        *[F.min(x[i]).alias(f"lo_{i}") for i in k], *[F.max(x[i]).alias(f"hi_{i}") for i in k],
+        *[F.sum(x[i] * x[j]).alias(f"p_{i}_{j}") for i in k for j in k if i <= j])
+    sums = groups.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"), (F.col(f"set_{i}") & F.col(f"set_{j}")).alias("both"), "n",
+                 *[F.col(f"{name}_{of}").alias(f"{name}_{side}") for side, of in (("a", i), ("b", j))
+                   for name in ("s", "lo", "hi")],
+                 F.col(f"p_{i}_{i}").alias("aa"), F.col(f"p_{j}_{j}").alias("bb"),
+                 F.col(f"p_{min(i, j)}_{max(i, j)}").alias("ab")) for i in k for j in k])).alias("_e")) \
+        .select("_e.*").filter("both").groupBy("a", "b").agg(
+            *[F.sum(c).alias(c) for c in ("n", "s_a", "s_b", "aa", "bb", "ab")],
+            *[F.min(c).alias(c) for c in ("lo_a", "lo_b")], *[F.max(c).alias(c) for c in ("hi_a", "hi_b")])
+    va, vb, cov = (F.expr(e) for e in ("aa - s_a * s_a / n", "bb - s_b * s_b / n", "ab - s_a * s_b / n"))
+    varies = F.expr("n >= 2 AND lo_a != hi_a AND lo_b != hi_b")
+    r = F.when(varies & (F.col("a") == F.col("b")), 1.0).when(
+        varies & (va > 0) & (vb > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb))))
+    pairs = df.sparkSession.createDataFrame([(i, j, columns[i], columns[j]) for i in k for j in k],
+                                            "a int, b int, var_a string, var_b string")
+    return pairs.join(sums, ["a", "b"], "left").select(
+        "var_a", "var_b", r.alias("pearson"), F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 def equal_width_histogram(df: DataFrame, value: str, bins: int = 20) -> DataFrame:

@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from platewise.functions.frames import numeric_or_null
 from platewise.functions.numeric import div_round_half_away
 from platewise.functions.rules import INGREDIENT_CATEGORY_RULES, first_matching_label
+from platewise.operators import stats
 from platewise.operators.stats import exact_percentiles, pearson_matrix, value_counts
 from platewise.operators.tree import one_hot
 from platewise.plans import catalogue, inventory, margin, rotation, ticket, ticketing
@@ -164,6 +166,22 @@ def test_constant_column_has_null_correlation(spark):
     assert r[("a", "a")] == 1.0 and 0.99 < r[("a", "c")] <= 1.0
 
 
+def test_correlations_need_one_sum_per_pair_and_skip_rows_with_a_null(spark, monkeypatch):
+    sums, add = [], stats.F.sum
+    monkeypatch.setattr(stats.F, "sum", lambda c: sums.append(c) or add(c))
+    rows = [(1.0, 2.0, None), (2.0, 1.0, 5.0), (4.0, None, 6.0), (7.0, 9.0, 1.0), (None, 3.0, 2.0), (3.0, 3.0, 8.0)]
+    found = {(r.var_a, r.var_b): r for r in pearson_matrix(
+        spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"]).collect()}
+    assert len(sums) <= 3 + 6 + 6 and len(found) == 9
+    for i, a in enumerate("abc"):
+        for j, b in enumerate("abc"):
+            both = np.array([(r[i], r[j]) for r in rows if r[i] is not None and r[j] is not None])
+            assert found[a, b].n == len(both)
+            assert abs(found[a, b].pearson - np.corrcoef(both.T)[0, 1]) < 1e-9
+    empty = pearson_matrix(spark.createDataFrame([], "a double, b double"), ["a", "b"]).collect()
+    assert [(r.pearson, r.n) for r in empty] == [(None, 0)] * 4
+
+
 def test_unseen_category_gets_all_zero_indicators(spark):
     train = spark.createDataFrame([("local",), ("pension",), (None,)], "m string")
     feats = one_hot(train, "m", "modalidad")
