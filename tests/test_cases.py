@@ -11,13 +11,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from platewise.functions.frames import numeric_or_null
+from platewise.functions.frames import numeric_or_null, same_rows
 from platewise.functions.numeric import div_round_half_away
 from platewise.functions.rules import INGREDIENT_CATEGORY_RULES, first_matching_label
 from platewise.operators import stats
 from platewise.operators.stats import exact_percentiles, pearson_matrix, value_counts
 from platewise.operators.tree import one_hot
-from platewise.plans import catalogue, inventory, margin, rotation, ticket, ticketing
+from platewise.plans import catalogue, inventory, jobs, margin, rotation, ticket, ticketing
+from platewise.plans.runs import Run
 from platewise.sources.tables import SCHEMAS, Tables
 
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)  # a Monday and a Tuesday
@@ -53,6 +54,23 @@ def test_drinks_drop_out_and_copies_count_once(spark, tables):
     assert r.dia_semana == "Mon"
 
 
+def test_jobs_of_a_run_use_the_sale_lines_that_it_loaded(spark, tables, tmp_path):
+    t = tables(
+        platos=[(1, "lomo_saltado", "carne", 20.0, 8.0)],
+        ventas=[sale(1, 10, D1, "lomo_saltado", 2, 40.0, 16.0), sale(1, 10, D1, "lomo_saltado", 2, 40.0, 16.0),
+                sale(2, 10, D1, "bebida_chicha", 1, 5.0, 1.0), sale(3, 11, D2, "lomo_saltado", 0, 20.0, 8.0)])
+    t.ventas.write.parquet(str(tmp_path / "ventas.parquet"))
+    run = Run(spark, str(tmp_path / "run"))
+    assert jobs.loaded_sales(run) is None
+    jobs.sales_load(spark, str(tmp_path), run)
+    wanted = ticket.daily_rows(t.ventas)
+    assert jobs.loaded_sales(run).count() == 3
+    assert same_rows(margin.daily_dish_rows(t.ventas, t.platos),
+                     margin.daily_dish_rows(jobs.loaded_sales(run), t.platos, once=True))
+    t._cache["ventas"] = None  # the raw lines are not read again
+    assert same_rows(wanted, jobs.ticket_results(run, t)[0])
+
+
 def test_ticket_average_is_per_ticket_and_global_day_is_mean_of_means(spark, tables):
     t = tables(ventas=[
         sale(1, 10, D1, "a", 1, 10.0, 1.0),
